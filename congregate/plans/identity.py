@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from congregate.functions.keys import digits_key, normalise
-from congregate.operators.joins import bounded_broadcast, salted_pair_join
+from congregate.operators.joins import salted_pair_join
 from congregate.operators.rows import greatest_per_key
 
 # Campus name to location name pairs (lower case) accepted besides equal names.
@@ -53,9 +53,6 @@ CUSTOM_FIELD_COLUMNS = (
     ("archived_campus", "archived_campus"),
 )
 
-# Reference tables are fixed-size; above this many rows they are joined by shuffle instead.
-SMALL_TABLE_ROWS = 100_000
-
 METHOD_RANK = {"email": 0, "name": 1}
 CONFIDENCE_RANK = {"exact": 0, "likely": 1, "ambiguous": 2}
 
@@ -77,7 +74,7 @@ def campus_dimension(
         F.lower(F.col("location_name")).alias("_key"), "es_location_id"
     )
     matches = (
-        campus_keys.join(bounded_broadcast(location_keys, SMALL_TABLE_ROWS), "_key", "inner")
+        campus_keys.join(location_keys, "_key", "inner")
         .select("pco_campus_id", "es_location_id")
         .distinct()
     )
@@ -90,7 +87,7 @@ def person_custom_fields(
     field_data: DataFrame, definitions: DataFrame, columns: Sequence[tuple[str, str]] = CUSTOM_FIELD_COLUMNS
 ) -> DataFrame:
     """One wide row per person over the listed slugs; repeated values resolve to the greatest string."""
-    defs = bounded_broadcast(definitions.select("pco_field_definition_id", "slug"), SMALL_TABLE_ROWS)
+    defs = definitions.select("pco_field_definition_id", "slug")
     joined = field_data.select("pco_person_id", "pco_field_definition_id", "field_value").join(
         defs, "pco_field_definition_id", "inner"
     )

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from congregate.functions.keys import week_start
-from congregate.operators.joins import escape_like, first_list_item, split_list
+from congregate.operators.joins import bounded_broadcast, escape_like, first_list_item, split_list
+
+# Group names are broadcast to the substring join up to this many groups.
+GROUP_NAMES_BROADCAST_ROWS = 1_000_000
 
 
 def _date(value: dt.date | str) -> Column:
@@ -86,7 +89,9 @@ def group_summary(groups: DataFrame, campus_dim: DataFrame, users: DataFrame) ->
     distinct_texts = texts.select("current_groups").distinct()
     names = groups.select("es_group_id", "group_name").filter(F.col("group_name").isNotNull())
     pattern = F.concat(F.lit("%"), escape_like(F.col("group_name")), F.lit("%"))
-    text_matches = distinct_texts.join(F.broadcast(names), F.col("current_groups").like(pattern), "inner").select(
+    text_matches = distinct_texts.join(
+        bounded_broadcast(names, GROUP_NAMES_BROADCAST_ROWS), F.like(F.col("current_groups"), pattern), "inner"
+    ).select(
         "current_groups", "es_group_id"
     )
     members = (

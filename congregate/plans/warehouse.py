@@ -7,6 +7,13 @@ result is used.  Within one warehouse object each model is planned once, so
 a build that writes several tables reuses the same plan fragments; models
 that many others depend on can be pinned with :meth:`Warehouse.persist_core`,
 which writes them to the shared checkpoint folder and reads them back.
+
+Input tables (each record type parsed and reduced to its newest landing, each
+workbook tab typed) feed several models at once.  With ``materialize=True``
+(the default) each is checkpointed once, to the shared checkpoint folder, on
+first use: the JSON is parsed and the newest landing chosen once per build, not
+once per consumer, and a lost executor re-reads the checkpoint instead of
+re-running the parse.
 """
 
 from __future__ import annotations
@@ -21,21 +28,35 @@ from congregate.functions import cells
 from congregate.operators.rows import ENVELOPE_ORDER, EXPORT_ORDER, newest_landing
 from congregate.plans import attendance, identity, marts
 from congregate.plans.staging import ENVELOPE_SPECS, clean_sheet, conform_export, flatten_envelope
-from congregate.session import configure
+from congregate.session import checkpoint_root, configure
 from congregate.sources.landing import Landing
 
 AS_OF_ZONE = "America/Los_Angeles"
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", zone: str = cells.DEFAULT_ZONE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        fmt: str = "parquet",
+        zone: str = cells.DEFAULT_ZONE,
+        materialize: bool = True,
+    ):
         self.spark = configure(spark)
+        self.materialize = materialize
+        if materialize:
+            checkpoint_root(spark)
         self.landing = Landing(spark, root, fmt)
         self.zone = zone
         self._staged: dict[str, DataFrame] = {}
         self._current: dict[str, DataFrame] = {}
         self._sheets: dict[str, DataFrame] = {}
 
+    def _pin(self, df: DataFrame) -> DataFrame:
+        """Checkpoint an input table that several models read (see the module notes)."""
+        return df.checkpoint(eager=True) if self.materialize else df
+
     # ------------------------------------------------------------ staging
 
     def staged(self, record_type: str) -> DataFrame:
@@ -50,7 +71,7 @@ class Warehouse:
         """Each record of one type once, as its newest landing, strictly typed."""
         if record_type not in self._current:
             newest = newest_landing(self.landing.records(record_type), "id", ENVELOPE_ORDER)
-            self._current[record_type] = flatten_envelope(newest, ENVELOPE_SPECS[record_type])
+            self._current[record_type] = self._pin(flatten_envelope(newest, ENVELOPE_SPECS[record_type]))
         return self._current[record_type]
 
     def export(self, name: str) -> DataFrame:
@@ -61,13 +82,17 @@ class Warehouse:
         """Each exported id once, as its newest landing, conformed."""
         key = f"export:{name}"
         if key not in self._current:
-            self._current[key] = conform_export(newest_landing(self.landing.flat(name), "ID", EXPORT_ORDER), name)
+            self._current[key] = self._pin(
+                conform_export(newest_landing(self.landing.flat(name), "ID", EXPORT_ORDER), name)
+            )
         return self._current[key]
 
     def sheet(self, tab: str) -> DataFrame:
         """A workbook tab typed leniently, rows with a blank key dropped."""
         if tab not in self._sheets:
-            self._sheets[tab] = clean_sheet(self.landing.sheet(tab), tab, self.zone, keep_line=(tab == "shep_roster"))
+            self._sheets[tab] = self._pin(
+                clean_sheet(self.landing.sheet(tab), tab, self.zone, keep_line=(tab == "shep_roster"))
+            )
         return self._sheets[tab]
 
     # ------------------------------------------------------------ identity
