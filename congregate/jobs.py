@@ -22,6 +22,7 @@ from congregate.plans.warehouse import Warehouse
 from congregate.session import run_folder
 from congregate.sources.landing import ENVELOPE_TABLES
 from congregate.sources.tables import VersionedTable, publish_views, write_table
+from congregate.streaming import ingest
 
 # ---------------------------------------------------------------- staging
 
@@ -609,3 +610,27 @@ def daily_refresh(spark: SparkSession, source_dir: str, target_dir: str | None =
         )
     )
 
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_record_upsert(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Stream landed person records into a current-state table keyed by record id."""
+    target = target_dir or run_folder(spark, "stream_record_upsert")
+    return ingest.record_upsert(spark, source_dir, "pco_people", target).select(
+        "id", "_raw_id", "_extracted_at", "attributes"
+    )
+
+
+def stream_check_in_daily(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Streaming per-campus daily check-in counts as check-in records land."""
+    return ingest.check_in_daily(spark, source_dir, target_dir or run_folder(spark, "stream_check_in_daily"))
+
+
+def stream_gathering_attendance(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Streaming attendee counts per gathering, re-submissions unioned."""
+    submissions = Warehouse(spark, source_dir).sheet("shep_submissions")
+    return ingest.gathering_attendance(
+        spark, submissions, source_dir, target_dir or run_folder(spark, "stream_gathering_attendance")
+    )

@@ -163,3 +163,20 @@ class Landing:
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of an instant (the session zone is UTC)."""
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
+
+
+def read_stream(spark: SparkSession, root: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """A landed table read as a stream of newly arriving files.
+
+    ``root/name`` may be a folder of files, or (as in a flat landing folder) one
+    or more files named ``name.parquet*`` directly under ``root``.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.option("pathGlobFilter", f"{name}.parquet*").parquet(root.rstrip("/"))
+
+
+def sheet_schema(name: str) -> T.StructType:
+    """All-text schema of a workbook tab in its declared column order."""
+    return T.StructType([T.StructField(c, T.StringType()) for c in SHEET_COLUMNS[name]])
