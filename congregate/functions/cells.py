@@ -59,15 +59,15 @@ def _number(t: Column) -> Column:
     return F.when(t.rlike(_NUMBER), t.try_cast("double"))
 
 
-def integer(c: Column | str) -> Column:
+def integer(c: Column | str, trimmed: bool = False) -> Column:
     """The cell as a number, floored: ``35.0`` is 35, ``-1.5`` is -2, anything else NULL."""
-    d = _number(text(c))
+    d = _number(_col(c) if trimmed else text(c))
     return F.when(F.abs(d) < 9.0e18, F.floor(d).cast("bigint"))
 
 
-def flag(c: Column | str) -> Column:
+def flag(c: Column | str, trimmed: bool = False) -> Column:
     """True exactly when the cell reads as the integer 1 (``1``, ``1.0``); never NULL."""
-    return F.coalesce(integer(c) == F.lit(1), F.lit(False))
+    return F.coalesce(integer(c, trimmed) == F.lit(1), F.lit(False))
 
 
 def _expand_short_year(t: Column) -> Column:
@@ -83,14 +83,15 @@ def _serial_day(t: Column) -> Column:
     return F.when(days <= _MAX_SERIAL_DAY, F.date_add(F.lit(SERIAL_EPOCH).cast("date"), days.cast("int")))
 
 
-def date(c: Column | str) -> Column:
+def date(c: Column | str, trimmed: bool = False) -> Column:
     """A cell as a date.
 
     Shapes, first match decides: ``yyyy-MM-dd`` prefix; ``M/d/yyyy`` prefix;
     ``M/d/yy`` followed by whitespace or the end; an unsigned number, floored,
-    as days after 1899-12-30 (NULL past year 9999).
+    as days after 1899-12-30 (NULL past year 9999).  ``trimmed`` says the
+    column already went through :func:`text`, so it is not trimmed again.
     """
-    t = text(c)
+    t = _col(c) if trimmed else text(c)
     return (
         F.when(t.rlike(_ISO_DATE), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
         .when(t.rlike(_US_DATE), F.try_to_date(F.regexp_extract(t, _US_DATE, 0), "M/d/yyyy"))
@@ -104,7 +105,7 @@ def _wall_clock(t: Column, pattern: str) -> Column:
     return F.try_to_timestamp(t, F.lit(pattern))
 
 
-def timestamp(c: Column | str, zone: str = DEFAULT_ZONE) -> Column:
+def timestamp(c: Column | str, zone: str = DEFAULT_ZONE, trimmed: bool = False) -> Column:
     """A cell holding a wall-clock time in ``zone``, as a UTC instant.
 
     Shapes, first match decides: ISO date, ``T`` or blank, ``H:mm:ss``; ISO date;
@@ -112,7 +113,7 @@ def timestamp(c: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     fraction, rounded to the second.  A time without seconds, with a fraction of a
     second or with a zone suffix matches a shape but fails to parse: NULL.
     """
-    t = text(c)
+    t = _col(c) if trimmed else text(c)
     spaced = F.regexp_replace(t, r"\s+", " ")
     serial_seconds = F.round(t.try_cast("double") * 86400)
     wall = (
@@ -132,11 +133,21 @@ def timestamp(c: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     return F.to_utc_timestamp(wall, zone)
 
 
-CELL_KINDS = {
-    "string": text,
-    "lower": lower_text,
-    "int": integer,
-    "flag": flag,
-    "date": date,
-    "timestamp": timestamp,
-}
+def typed(kind: str, trimmed_cell: Column, zone: str = DEFAULT_ZONE) -> Column:
+    """Type an already-trimmed cell (see :func:`text`) as ``kind``."""
+    if kind == "string":
+        return trimmed_cell
+    if kind == "lower":
+        return F.lower(trimmed_cell)
+    if kind == "int":
+        return integer(trimmed_cell, trimmed=True)
+    if kind == "flag":
+        return flag(trimmed_cell, trimmed=True)
+    if kind == "date":
+        return date(trimmed_cell, trimmed=True)
+    if kind == "timestamp":
+        return timestamp(trimmed_cell, zone, trimmed=True)
+    raise ValueError(f"unknown cell kind {kind!r}")
+
+
+CELL_KINDS = ("string", "lower", "int", "flag", "date", "timestamp")

@@ -105,7 +105,7 @@ def pco_raw_load(spark: SparkSession, source_dir: str, target_dir: str | None =
     target = target_dir or run_folder(spark, "pco_raw_load")
     for record_type in ENVELOPE_SPECS:
         staged = wh.staged(record_type).withColumn("extract_date", F.to_date("extracted_at"))
-        write_table(staged, f"{target}/{record_type}", ["extract_date"])
+        write_table(staged, f"{target}/{record_type}", ["extract_date"], ["raw_id"])
     landed = None
     for table in ENVELOPE_TABLES:
         part = wh.landing.envelope(table).select("type", "id", "_extracted_at")
@@ -124,7 +124,12 @@ def es_raw_load(spark: SparkSession, source_dir: str, target_dir: str | None = N
     target = target_dir or run_folder(spark, "es_raw_load")
     counts = None
     for name, label in ES_SOURCES.items():
-        write_table(wh.export(name).withColumn("extract_date", F.to_date("extracted_at")), f"{target}/{label}", ["extract_date"])
+        write_table(
+            wh.export(name).withColumn("extract_date", F.to_date("extracted_at")),
+            f"{target}/{label}",
+            ["extract_date"],
+            ["raw_id"],
+        )
         part = wh.landing.flat(name).select(F.lit(label).alias("source"), "ID", "_extracted_at")
         counts = part if counts is None else counts.unionByName(part)
     return counts.groupBy("source", F.to_date("_extracted_at").alias("extract_date")).agg(

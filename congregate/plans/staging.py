@@ -327,12 +327,14 @@ def keys_present(tab: str) -> Column:
 
 
 def clean_sheet(raw: DataFrame, tab: str, zone: str = cells.DEFAULT_ZONE, keep_line: bool = False) -> DataFrame:
-    """Type a whole tab leniently and drop rows with a blank key."""
-    _, columns = SHEET_SPECS[tab]
-    typed = []
-    for src, out, kind in columns:
-        fn = cells.CELL_KINDS[kind]
-        typed.append((fn(src, zone) if kind == "timestamp" else fn(src)).alias(out))
-    if keep_line:
-        typed.append(F.col("_line"))
-    return raw.filter(keys_present(tab)).select(*typed)
+    """Type a whole tab leniently and drop rows with a blank key.
+
+    Cells are trimmed once, in a first projection that also drops blank keys;
+    the typing rules then work on the trimmed text.
+    """
+    keys, columns = SHEET_SPECS[tab]
+    sources = list(dict.fromkeys(src for src, _, _ in columns))
+    extra = ["_line"] if keep_line else []
+    trimmed = raw.select(*[cells.text(c).alias(c) for c in sources], *extra)
+    kept = trimmed.filter(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
+    return kept.select(*[cells.typed(kind, F.col(src), zone).alias(out) for src, out, kind in columns], *extra)

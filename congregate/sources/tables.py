@@ -21,8 +21,22 @@ from pyspark.sql import types as T
 from congregate.operators.rows import greatest_per_key
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> str:
-    """Replace the table at ``path`` in full (optionally partitioned)."""
+def write_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] | None = None, spread_by: Sequence[str] = ()
+) -> str:
+    """Replace the table at ``path`` in full (optionally partitioned by columns such as a day).
+
+    Before a partitioned write the rows are range-partitioned on the partition
+    columns and then ``spread_by`` (a high-cardinality column): small days share
+    a task and a file, while a day holding a large share of the rows is still
+    split across several tasks.  Without this every task would write one small
+    file per day it happens to hold.  The partition count is the session's
+    shuffle partition count, given explicitly so that adaptive execution keeps
+    the writers parallel instead of coalescing a small table into one task.
+    """
+    if partition_by:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(n, *partition_by, *spread_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
