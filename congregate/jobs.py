@@ -316,9 +316,9 @@ def attendance_build(spark: SparkSession, source_dir: str, target_dir: str | Non
     target = target_dir or run_folder(spark, "attendance_build")
     written = {}
     for tab, label in SHEET_TAB_NAMES.items():
-        staged = wh.sheet(tab)
-        written[f"stage_{label}"] = write_table(staged.drop("_line") if "_line" in staged.columns else staged,
-                                                f"{target}/stage_{label}")
+        path = write_table(wh.sheet(tab), f"{target}/stage_{label}")
+        wh.use_table(tab, spark.read.parquet(path))
+        written[f"stage_{label}"] = path
     written.update(wh.persist_core(target))
     for name in ("village_dimension", "village_member_dimension", "submission_facts", "gathering_facts",
                  "attendance_facts"):

@@ -8,12 +8,14 @@ a build that writes several tables reuses the same plan fragments; models
 that many others depend on can be pinned with :meth:`Warehouse.persist_core`,
 which writes them to the shared checkpoint folder and reads them back.
 
-Input tables (each record type parsed and reduced to its newest landing, each
-workbook tab typed) feed several models at once.  With ``materialize=True``
-(the default) each is checkpointed once, to the shared checkpoint folder, on
-first use: the JSON is parsed and the newest landing chosen once per build, not
-once per consumer, and a lost executor re-reads the checkpoint instead of
-re-running the parse.
+Current input tables (each record type parsed and reduced to its newest
+landing) feed several identity models at once.  With ``materialize=True`` (the
+default) each is checkpointed once, to the shared checkpoint folder, on first
+use: the JSON is parsed and the newest landing chosen once per build, not once
+per consumer, and a lost executor re-reads the checkpoint instead of re-running
+the parse.  Typed workbook tabs are usually read once per query and are not
+pinned; build jobs write them and then read the written tables instead
+(:meth:`Warehouse.use_table`).
 """
 
 from __future__ import annotations
@@ -90,11 +92,22 @@ class Warehouse:
     def sheet(self, tab: str) -> DataFrame:
         """A workbook tab typed leniently, rows with a blank key dropped."""
         if tab not in self._sheets:
-            self._sheets[tab] = self._pin(
-                clean_sheet(self.landing.sheet(tab), tab, self.zone, keep_line=(tab == "shep_roster"))
+            first_occurrence = tab == "shep_roster"
+            self._sheets[tab] = clean_sheet(
+                self.landing.sheet(tab, with_line=first_occurrence), tab, self.zone, keep_line=first_occurrence
             )
         return self._sheets[tab]
 
+    def use_table(self, name: str, df: DataFrame) -> None:
+        """Make later models read ``df`` (typically a table just written) for ``name``.
+
+        ``name`` is a workbook tab (``shep_roster``) or a model property name.
+        """
+        if name.startswith("shep_"):
+            self._sheets[name] = df
+        else:
+            self.__dict__[name] = df
+
     # ------------------------------------------------------------ identity
 
     @cached_property
@@ -214,6 +227,6 @@ class Warehouse:
         for name in ("roster_chains", "attendance_resolved", "membership_windows"):
             path = f"{folder}/{name}"
             getattr(self, name).write.mode("overwrite").parquet(path)
-            self.__dict__[name] = self.spark.read.parquet(path)
+            self.use_table(name, self.spark.read.parquet(path))
             paths[name] = path
         return paths

@@ -115,19 +115,22 @@ def read_flat(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "
     return reader.format(fmt).load(path)
 
 
-def read_sheet(spark: SparkSession, path: str, columns: list[str], fmt: str = "parquet") -> DataFrame:
+def read_sheet(
+    spark: SparkSession, path: str, columns: list[str], fmt: str = "parquet", with_line: bool = False
+) -> DataFrame:
     """A workbook tab as all-text columns in the declared order.
 
     CSV exports are bound by position (the header row is skipped, not trusted);
-    Parquet exports by name.  ``_line`` numbers the lines in file order so that
-    "first occurrence" rules have a meaning.
+    Parquet exports by name.  With ``with_line``, ``_line`` numbers the lines in
+    file order so that "first occurrence" rules have a meaning.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     if fmt == "csv":
         df = spark.read.schema(schema).option("header", True).option("enforceSchema", True).csv(path)
     else:
         df = spark.read.schema(schema).format(fmt).load(path)
-    return df.select(*columns, F.monotonically_increasing_id().alias(LINE_COLUMN))
+    line = [F.monotonically_increasing_id().alias(LINE_COLUMN)] if with_line else []
+    return df.select(*columns, *line)
 
 
 class Landing:
@@ -156,8 +159,8 @@ class Landing:
     def flat(self, name: str) -> DataFrame:
         return read_flat(self.spark, self.path(name), FLAT_SCHEMAS[name], self.fmt)
 
-    def sheet(self, name: str) -> DataFrame:
-        return read_sheet(self.spark, self.path(name), SHEET_COLUMNS[name], self.fmt)
+    def sheet(self, name: str, with_line: bool = False) -> DataFrame:
+        return read_sheet(self.spark, self.path(name), SHEET_COLUMNS[name], self.fmt, with_line)
 
 
 def utc_date(ts: Column | str) -> Column:
