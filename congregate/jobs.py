@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from congregate.functions.cells import text
-from congregate.plans import history, identity, marts, quality, reports
+from congregate.plans import forecast, history, identity, marts, quality, reports
 from congregate.plans.staging import ENVELOPE_SPECS, SHEET_TAB_NAMES, keys_present
 from congregate.plans.warehouse import Warehouse
 from congregate.session import run_folder
@@ -459,6 +459,13 @@ def villages_without_gatherings(spark: SparkSession, source_dir: str) -> DataFra
     return reports.villages_without_gatherings(wh.sheet("shep_villages"), wh.sheet("shep_submissions"))
 
 
+def member_drift_forecast(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Probability that each current member will be drifting within four weeks, learnt from past periods."""
+    wh = Warehouse(spark, source_dir)
+    as_of = as_of or wh.attendance_as_of()
+    return forecast.drift_forecast(wh.attendance_facts, wh.roster_chains, as_of)
+
+
 def roster_chain_depth_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per village: roster rows, superseded rows, longest chain and unresolved pointers."""
     chains = Warehouse(spark, source_dir).roster_chains
