@@ -181,8 +181,14 @@ def person_links(
     users: DataFrame,
     campus_dim: DataFrame,
     rows_per_salt: int | None = None,
+    site_match: str = "substring",
 ) -> DataFrame:
-    """Candidate person-user links with method, confidence, campus flag and name frequencies."""
+    """Candidate person-user links with method, confidence, campus flag and name frequencies.
+
+    The campus flag asks whether the user's site text contains the person's
+    location id: as a substring by default (so site ``170`` contains ``70``), or
+    with ``site_match="token"`` as one whole comma-separated item.
+    """
     person_keys = persons.select(
         "pco_person_id",
         "pco_campus_id",
@@ -231,9 +237,12 @@ def person_links(
 
     locations = _person_locations(campus_dim)
     with_campus = pairs.join(locations, "pco_campus_id", "left")
-    campus_match = F.coalesce(
-        F.exists(F.col("_locations"), lambda loc: F.col("site").contains(loc)), F.lit(False)
-    )
+    sites = F.transform(F.split(F.col("site"), ","), lambda item: F.trim(item))
+
+    def contains(loc: Column) -> Column:
+        return F.array_contains(sites, loc) if site_match == "token" else F.col("site").contains(loc)
+
+    campus_match = F.coalesce(F.exists(F.col("_locations"), contains), F.lit(False))
     unique_pco = F.col("pco_count") == 1
     unique_es = F.col("es_count") == 1
     confidence = (

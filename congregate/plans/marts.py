@@ -70,14 +70,16 @@ def campus_group_summary(campus_dim: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def group_summary(groups: DataFrame, campus_dim: DataFrame, users: DataFrame) -> DataFrame:
+def group_summary(groups: DataFrame, campus_dim: DataFrame, users: DataFrame, mode: str = "like") -> DataFrame:
     """Per group: campus of its first listed site, and users whose group list mentions its name.
 
-    Membership is SQL ``LIKE '%name%'`` on the users' group text, so ``Village A``
-    also matches ``Village A2`` and ``_``/``%`` in a name are wildcards.  The
-    theta join runs over *distinct* group texts (users share a handful of group
-    combinations), with the group names broadcast when they fit; distinct users
-    are then counted per matching text.
+    ``mode="like"`` (default) is SQL ``LIKE '%name%'`` on the users' group text,
+    so ``Village A`` also matches ``Village A2`` and ``_``/``%`` in a name are
+    wildcards.  That theta join runs over *distinct* group texts (users share a
+    handful of group combinations), with the group names broadcast when they
+    fit; distinct users are then counted per matching text.
+    ``mode="token"`` splits each user's list on commas and equi-joins whole,
+    trimmed names: exact membership, and a plain hash join on both sides.
     """
     campus_of_location = campus_dim.filter(F.col("es_location_id").isNotNull()).select(
         F.col("es_location_id").alias("_first_site"), "campus_name"
@@ -86,19 +88,27 @@ def group_summary(groups: DataFrame, campus_dim: DataFrame, users: DataFrame) ->
         campus_of_location, "_first_site", "left"
     )
     texts = users.filter(F.col("current_groups").isNotNull()).select("es_user_id", "current_groups")
-    distinct_texts = texts.select("current_groups").distinct()
     names = groups.select("es_group_id", "group_name").filter(F.col("group_name").isNotNull())
-    pattern = F.concat(F.lit("%"), escape_like(F.col("group_name")), F.lit("%"))
-    text_matches = distinct_texts.join(
-        bounded_broadcast(names, GROUP_NAMES_BROADCAST_ROWS), F.like(F.col("current_groups"), pattern), "inner"
-    ).select(
-        "current_groups", "es_group_id"
-    )
-    members = (
-        texts.join(text_matches, "current_groups", "inner")
-        .groupBy("es_group_id")
-        .agg(F.count_distinct("es_user_id").alias("member_count"))
-    )
+    if mode == "token":
+        tokens = texts.select("es_user_id", F.explode(split_list(F.col("current_groups"))).alias("group_name"))
+        members = (
+            tokens.join(names, "group_name", "inner")
+            .groupBy("es_group_id")
+            .agg(F.count_distinct("es_user_id").alias("member_count"))
+        )
+    elif mode == "like":
+        distinct_texts = texts.select("current_groups").distinct()
+        pattern = F.concat(F.lit("%"), escape_like(F.col("group_name")), F.lit("%"))
+        text_matches = distinct_texts.join(
+            bounded_broadcast(names, GROUP_NAMES_BROADCAST_ROWS), F.like(F.col("current_groups"), pattern), "inner"
+        ).select("current_groups", "es_group_id")
+        members = (
+            texts.join(text_matches, "current_groups", "inner")
+            .groupBy("es_group_id")
+            .agg(F.count_distinct("es_user_id").alias("member_count"))
+        )
+    else:
+        raise ValueError(f"unknown membership mode {mode!r}")
     return base.join(members, "es_group_id", "left").select(
         "es_group_id",
         "group_name",

@@ -140,3 +140,29 @@ def test_fuzzy_candidates_match_brute_force(spark):
                 want.add((p[0], u[0]))
     assert got == want
     assert ("1", "11") in got and ("3", "12") in got and ("2", "13") in got
+
+
+def test_token_site_match_does_not_match_inside_numbers(inputs):
+    persons, emails, users, campus_dim = inputs
+    links = identity.person_links(persons, emails, users, campus_dim, site_match="token")
+    got = {(r["pco_person_id"], r["es_user_id"]): (r["match_confidence"], r["campus_match"]) for r in links.collect()}
+    assert got[("4", "15")] == ("ambiguous", False)
+    assert got[("3", "13")] == ("exact", True)
+
+
+def test_group_membership_like_and_token(spark):
+    from congregate.plans import marts
+
+    groups = spark.createDataFrame(
+        [("1", "Village A", "7"), ("2", "Village A2", None), ("3", "V_llage B", "8, 7")],
+        "es_group_id string, group_name string, sites string",
+    )
+    campus_dim = spark.createDataFrame([("c7", "Seven", "7")], "pco_campus_id string, campus_name string, es_location_id string")
+    users = spark.createDataFrame(
+        [("u1", "Village A2, Other"), ("u2", "Village A"), ("u3", "Village B"), ("u4", None)],
+        "es_user_id string, current_groups string",
+    )
+    like = {r[0]: (r[2], r[3]) for r in marts.group_summary(groups, campus_dim, users).collect()}
+    assert like == {"1": ("Seven", 2), "2": (None, 1), "3": (None, 1)}
+    token = {r[0]: r[3] for r in marts.group_summary(groups, campus_dim, users, mode="token").collect()}
+    assert token == {"1": 1, "2": 1, "3": 0}
