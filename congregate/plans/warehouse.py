@@ -13,7 +13,9 @@ landing) feed several identity models at once.  With ``materialize=True`` (the
 default) each is checkpointed once, to the shared checkpoint folder, on first
 use: the JSON is parsed and the newest landing chosen once per build, not once
 per consumer, and a lost executor re-reads the checkpoint instead of re-running
-the parse.  Typed workbook tabs are usually read once per query and are not
+the parse.  The same holds for the three attendance models that every other
+attendance model reads (resolved chains, resolved attendance, membership
+windows).  Typed workbook tabs are usually read once per query and are not
 pinned; build jobs write them and then read the written tables instead
 (:meth:`Warehouse.use_table`).
 """
@@ -146,17 +148,19 @@ class Warehouse:
 
     @cached_property
     def roster_chains(self) -> DataFrame:
-        return attendance.roster_chains(self.sheet("shep_roster"))
+        return self._pin(attendance.roster_chains(self.sheet("shep_roster")))
 
     @cached_property
     def attendance_resolved(self) -> DataFrame:
-        return attendance.attendance_resolved(
-            self.sheet("shep_attendance_log"), self.sheet("shep_submissions"), self.roster_chains
+        return self._pin(
+            attendance.attendance_resolved(
+                self.sheet("shep_attendance_log"), self.sheet("shep_submissions"), self.roster_chains
+            )
         )
 
     @cached_property
     def membership_windows(self) -> DataFrame:
-        return attendance.membership_windows(self.roster_chains, self.attendance_resolved)
+        return self._pin(attendance.membership_windows(self.roster_chains, self.attendance_resolved))
 
     @cached_property
     def village_dimension(self) -> DataFrame:
