@@ -37,6 +37,7 @@ def salted_pair_join(
     key_stats: DataFrame,
     left_count: str,
     rows_per_salt: int = ROWS_PER_SALT,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Inner equi-join on ``keys`` where one key value may hold a large share of both sides.
 
@@ -46,30 +47,23 @@ def salted_pair_join(
     bucket by a hash of its id, each right row is copied into every bucket of
     its key.  The join output is unchanged; the work for one hot key is spread
     over many tasks instead of one.  Copies grow with the output, never beyond it.
+    ``carry`` names columns of ``key_stats`` to attach to the output (through the
+    left side), so the pairs need no further join on the hot key.
     """
     salts = key_stats.select(
-        *keys, F.greatest(F.lit(1), F.ceil(F.col(left_count) / F.lit(rows_per_salt))).cast("int").alias("_salts")
+        *keys,
+        *carry,
+        F.greatest(F.lit(1), F.ceil(F.col(left_count) / F.lit(rows_per_salt))).cast("int").alias("_salts"),
     )
     left_salted = left.join(salts, list(keys), "inner").withColumn(
         "_salt", F.pmod(F.xxhash64(F.col(left_id)), F.col("_salts").cast("long")).cast("int")
     )
-    right_salted = right.join(salts, list(keys), "inner").withColumn(
+    right_salted = right.join(salts.select(*keys, "_salts"), list(keys), "inner").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     )
     return left_salted.drop("_salts").join(right_salted.drop("_salts"), [*keys, "_salt"], "inner").drop("_salt")
 
 
-def join_in_window(
-    points: DataFrame,
-    windows: DataFrame,
-    key: str,
-    date: Column,
-    start: Column,
-    end: Column,
-) -> DataFrame:
-    """Interval join: same ``key`` and ``start <= date <= end``; NULL end is open, NULL start never matches."""
-    cond = (date >= start) & (end.isNull() | (date <= end))
-    return points.join(windows, on=key, how="inner").filter(cond)
 
 
 def split_list(text: Column, sep: str = ",") -> Column:

@@ -232,8 +232,10 @@ def person_links(
     left = person_keys.join(email_links.select("pco_person_id"), "pco_person_id", "left_anti")
     right = user_keys.join(email_links.select("es_user_id"), "es_user_id", "left_anti")
     extra = {"rows_per_salt": rows_per_salt} if rows_per_salt else {}
-    pairs = salted_pair_join(left, right.drop("email_key"), name, "pco_person_id", key_stats, "pco_count", **extra)
-    pairs = pairs.join(key_stats, name, "inner")
+    pairs = salted_pair_join(
+        left, right.drop("email_key"), name, "pco_person_id", key_stats, "pco_count",
+        carry=["pco_count", "es_count"], **extra,
+    )
 
     locations = _person_locations(campus_dim)
     with_campus = pairs.join(locations, "pco_campus_id", "left")

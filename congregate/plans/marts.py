@@ -203,9 +203,6 @@ def village_trends(gathering_rows: DataFrame, as_of: dt.date | str) -> DataFrame
     )
 
 
-ENGAGEMENT_STATUSES = ("retired", "no_data", "drifting", "watch", "engaged")
-
-
 def member_engagement(
     facts: DataFrame,
     chains: DataFrame,

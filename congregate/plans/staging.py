@@ -174,9 +174,6 @@ def flatten_envelope(records: DataFrame, spec: EnvelopeSpec) -> DataFrame:
     return parsed.select(*columns)
 
 
-def stage_records(envelope: DataFrame, record_type: str) -> DataFrame:
-    """Envelope rows of ``record_type`` flattened by its spec."""
-    return flatten_envelope(envelope.filter(F.col("type") == record_type), ENVELOPE_SPECS[record_type])
 
 
 # ---------------------------------------------------------------- flat exports
