@@ -244,9 +244,14 @@ def approx_name_frequency_top(spark: SparkSession, source_dir: str, k: int = 100
     return identity.name_frequency_top(wh.persons, wh.users, k)
 
 
-def identity_build(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Build staging, link and person tables from raw person, contact, field and user records."""
-    wh = Warehouse(spark, source_dir)
+def identity_build(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Build staging, link and person tables from raw person, contact, field and user records.
+
+    With a shared ``warehouse`` later steps read the written link and person tables.
+    """
+    wh = warehouse or Warehouse(spark, source_dir)
     target = target_dir or run_folder(spark, "identity_build")
     written = {}
     for name, df in {
@@ -267,6 +272,8 @@ def identity_build(spark: SparkSession, source_dir: str, target_dir: str | None
         spark.read.parquet(written["person_custom_fields"]),
     )
     written["person_dimension"] = write_table(dim, f"{target}/person_dimension")
+    wh.use_table("person_links", links)
+    wh.use_table("person_dimension", spark.read.parquet(written["person_dimension"]))
     return _report_of(written, spark)
 
 
@@ -310,9 +317,14 @@ def attendance_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return Warehouse(spark, source_dir).attendance_facts
 
 
-def attendance_build(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Build from workbook tabs to member-level attendance, writing every intermediate table."""
-    wh = Warehouse(spark, source_dir)
+def attendance_build(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Build from workbook tabs to member-level attendance, writing every intermediate table.
+
+    With a shared ``warehouse`` later steps read the written tables.
+    """
+    wh = warehouse or Warehouse(spark, source_dir)
     target = target_dir or run_folder(spark, "attendance_build")
     written = {}
     for tab, label in SHEET_TAB_NAMES.items():
@@ -323,6 +335,7 @@ def attendance_build(spark: SparkSession, source_dir: str, target_dir: str | Non
     for name in ("village_dimension", "village_member_dimension", "submission_facts", "gathering_facts",
                  "attendance_facts"):
         written[name] = write_table(getattr(wh, name), f"{target}/{name}")
+        wh.use_table(name, spark.read.parquet(written[name]))
     return _report_of(written, spark)
 
 
@@ -373,13 +386,18 @@ def activity_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.activity_totals(wh.current("Headcount"), wh.current("CheckIn"))
 
 
-def engagement_marts_build(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Rebuild every engagement, trend and summary mart in one run."""
-    wh = Warehouse(spark, source_dir)
+def engagement_marts_build(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Rebuild every engagement, trend and summary mart in one run.
+
+    The core models come from the warehouse, which checkpoints them once (or, when
+    shared with the builds, reads the tables they wrote).
+    """
+    wh = warehouse or Warehouse(spark, source_dir)
     target = target_dir or run_folder(spark, "engagement_marts_build")
-    wh.persist_core(f"{target}/core")
-    gath = spark.read.parquet(write_table(wh.gathering_facts, f"{target}/core/gathering_facts"))
-    facts = spark.read.parquet(write_table(wh.attendance_facts, f"{target}/core/attendance_facts"))
+    gath = wh.gathering_facts
+    facts = wh.attendance_facts
     as_of = wh.attendance_as_of()
     written = {
         "village_trends": write_table(marts.village_trends(gath, as_of), f"{target}/village_trends"),
@@ -552,9 +570,9 @@ def _check_tables(wh: Warehouse) -> dict[str, DataFrame]:
     return tables
 
 
-def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+def quality_suite(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every declared check plus the custom ones: failing values and counts per check."""
-    wh = Warehouse(spark, source_dir)
+    wh = warehouse or Warehouse(spark, source_dir)
     extra = {
         "campus_resolved": lambda: quality.check_campus_resolved(wh.village_dimension),
         "within_window": lambda: quality.check_within_window(wh.attendance_resolved, wh.membership_windows),
@@ -603,15 +621,16 @@ def report_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """End to end: merge landed batches, load sources, rebuild identity, attendance and marts, run checks."""
     target = target_dir or run_folder(spark, "daily_refresh")
+    wh = Warehouse(spark, source_dir)
     reports_ = [
         raw_incremental_merge(spark, source_dir, target_dir=f"{target}/raw_people").agg(
             F.count(F.lit(1)).alias("rows")
         ).select(F.lit("raw_people").alias("table_name"), "rows", F.lit(f"{target}/raw_people").alias("path")),
-        identity_build(spark, source_dir, f"{target}/identity"),
-        attendance_build(spark, source_dir, f"{target}/attendance"),
-        engagement_marts_build(spark, source_dir, f"{target}/marts"),
+        identity_build(spark, source_dir, f"{target}/identity", wh),
+        attendance_build(spark, source_dir, f"{target}/attendance", wh),
+        engagement_marts_build(spark, source_dir, f"{target}/marts", wh),
     ]
-    checks = quality_suite(spark, source_dir)
+    checks = quality_suite(spark, source_dir, wh)
     checks_path = write_table(checks, f"{target}/quality")
     out = reports_[0]
     for r in reports_[1:]:

@@ -61,3 +61,22 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     plain = ldf.join(rdf, "key")
     cols = ["pid", "uid", "key"]
     assert sorted(map(tuple, salted.select(*cols).collect())) == sorted(map(tuple, plain.select(*cols).collect()))
+
+
+def test_daily_refresh_tables_equal_standalone_jobs(spark, data_dir, tmp_path):
+    from congregate import jobs
+    from congregate.compare import differences
+
+    folder = os.path.join(data_dir, "sf0.001")
+    target = str(tmp_path / "refresh")
+    jobs.daily_refresh(spark, folder, target).collect()
+    for name, path in [
+        ("member_engagement", "marts/member_engagement"),
+        ("person_engagement", "marts/person_engagement"),
+        ("attendance_facts", "attendance/attendance_facts"),
+        ("person_dimension", "identity/person_dimension"),
+    ]:
+        direct = getattr(jobs, name)(spark, folder)
+        built = spark.read.parquet(os.path.join(target, path)).select(*direct.columns)
+        problems = differences(built.columns, built.collect(), direct.columns, direct.collect())
+        assert not problems, (name, problems)
