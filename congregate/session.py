@@ -74,7 +74,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="congregate-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
 
