@@ -15,22 +15,29 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: A single space with other characters on both sides; \S leaves out all that any tokenizer takes for white space.
 CUT = re.compile(r"(?<=\S)(?= \S)")
+#: Letters whose kind all versions of Unicode agree on, with marks behind them that begin no contraction.
+LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?*#%&$|()]*)")
+#: Begins the key of a word that is written out; any other key stands for a blank and itself.
+LITERAL = "\x00"
 ID_TYPE = np.dtype("<u4")
 #: Compressed transport of documents and words between tasks.
 PACKED = pa.ipc.IpcWriteOptions(compression="zstd")
 #: UTF-8 bytes of text per block of documents; a block's distinct words fit in a task's memory.
 BLOCK_BYTES = 24 << 20
-#: Characters handled at once within a task.
-SLICE_CHARS = 1 << 20
+#: UTF-8 bytes of text handled at once within a task.
+SLICE_BYTES = 8 << 20
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -38,81 +45,144 @@ def tokenizer_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def split_words(text: str) -> list[str]:
-    """The words of a text; joined together they are the text again."""
-    first, *rest = text.split(" ")
-    if all(rest) and not any(w[0].isspace() or w[-1].isspace() for w in rest) and not first[-1:].isspace():
-        return [first, *[" " + w for w in rest]]
-    return CUT.split(text)
-
-
-def slices(texts: list[str | None]) -> Iterator[list[str | None]]:
-    """Runs of consecutive texts of about SLICE_CHARS characters, or one longer text."""
-    run, size = [], 0
-    for text in texts:
-        run.append(text)
-        size += len(text or "")
-        if size >= SLICE_CHARS:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
+def irregular(word: str) -> bool:
+    """Whether a text can't be cut at the blanks around ``word``, or the word would look like a literal key."""
+    return not word or word[0].isspace() or word[-1].isspace() or word[0] == LITERAL
+
+
+@dataclass(frozen=True)
+class Words:
+    """The words of some texts: distinct keys, each word's position among them, and each text's first word."""
+
+    keys: list[str]
+    codes: np.ndarray
+    starts: np.ndarray
+
+
+def split_words(texts: pa.Array) -> Words:
+    """The words of texts without nulls; joined together, a text's words are the text again."""
+    chunks = pc.split_pattern(texts, " ")
+    starts = chunks.offsets.to_numpy().astype(np.int64)
+    coded = chunks.flatten().dictionary_encode()
+    keys, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+    literal: dict[str, int] = {}
+    heads = [keys[c] for c in codes[starts[:-1]]]
+    odd = np.fromiter(map(irregular, keys), bool, len(keys))[codes]
+    odd[starts[:-1]] = [h[-1:].isspace() for h in heads]
+    odd_texts = np.flatnonzero(np.add.reduceat(odd, starts[:-1])) if len(heads) else []
+    codes[starts[:-1]] = [len(keys) + literal.setdefault(LITERAL + h, len(literal)) for h in heads]
+    if len(odd_texts):
+        runs = np.split(codes, starts[1:-1])
+        for i in odd_texts:
+            runs[i] = np.array([len(keys) + literal.setdefault(LITERAL + w, len(literal)) for w in CUT.split(texts[i].as_py())], np.int64)
+        codes, starts = np.concatenate(runs), np.cumsum([0, *map(len, runs)])
+    return Words([*keys, *literal], codes, starts)
+
+
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of consecutive texts, null ones empty, of up to SLICE_BYTES, or one longer text."""
+    texts = texts.fill_null("")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64))
+    at = 0
+    while at < len(texts):
+        until = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES, "right"))
+        yield texts[at : max(until, at + 1)]
+        at = max(until, at + 1)
+
+
+def place_ids(words: Words, ids: dict[str, bytes]) -> pa.LargeBinaryArray:
+    """The ids of each text, from those of its words in order of position."""
+    table = pa.array([ids.get(k, b"") for k in words.keys], pa.large_binary())
+    placed = table.take(pa.array(words.codes))
+    _, offsets, data = placed.buffers()
+    ends = np.frombuffer(offsets, np.int64)[words.starts]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), data])
 
 
 class WordEncoder:
-    """Ids of texts, keeping the ids of words seen before (up to ``capacity`` words)."""
+    """Ids of words and texts, keeping those of words seen before (up to ``capacity`` words)."""
 
-    def __init__(self, tokenizer_json: str, capacity: int = 600_000):
+    def __init__(self, tokenizer_json: str, capacity: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.printed = {byte: printed for printed, byte in printed_bytes().items()}
         self.capacity = capacity
         self.ids: dict[str, bytes] = {}
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
-        """A mapping that holds at least ``words``, with their ids as little-endian 32-bit integers."""
-        words = set(words)
-        if len(self.ids) + len(words) > self.capacity:
+    def encode_keys(self, keys: list[str]) -> dict[str, bytes]:
+        """A mapping that holds at least the ids of ``keys``, as little-endian 32-bit integers."""
+        if len(self.ids) + len(keys) > self.capacity:
             self.ids = {}
-        new = [w for w in words if w not in self.ids]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.ids[word] = np.array(found.ids, ID_TYPE).tobytes()
-        return self.ids
-
-    def encode_texts(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; a null text has none."""
-        out = []
-        for part in slices(texts):
-            words = [split_words(t) if t else [] for t in part]
-            ids = self.encode_words(w for ws in words for w in ws)
-            out += [b"".join(map(ids.__getitem__, ws)) for ws in words]
-        return out
+        ids, other = self.ids, []
+        for key in [k for k in keys if k not in ids]:
+            if found := LETTERS.fullmatch(key):
+                stem, marks = found.groups()
+                if stem not in ids:
+                    ids[stem] = self.run_of_letters(stem)
+                if marks:
+                    ids[key] = ids[stem] + self.run_of_marks(marks)
+            elif key[:1] == LITERAL or not irregular(key):
+                other.append(key)
+        texts = [k[1:] if k[:1] == LITERAL else " " + k for k in other]
+        ids.update(zip(other, self.encode(texts), strict=True))
+        return ids
+
+    def run_of_letters(self, word: str) -> bytes:
+        """Ids of a blank and letters, which the tokenizer hands to its model as one piece."""
+        piece = "\u0120" + (word if word.isascii() else word.encode().decode("latin-1").translate(self.printed))
+        return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+
+    def run_of_marks(self, marks: str) -> bytes:
+        key = LITERAL + marks
+        if key not in self.ids:
+            self.ids[key] = self.encode([marks])[0]
+        return self.ids[key]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_texts(self, texts: pa.Array) -> pa.LargeBinaryArray:
+        """The ids of each text of one slice (see :func:`slices`)."""
+        words = split_words(texts)
+        return place_ids(words, self.encode_keys(words.keys))
+
+
+def printed_bytes() -> dict[str, int]:
+    """The characters that byte-level vocabularies write for bytes, with the byte each stands for.
+
+    A byte is written as itself if Latin-1 prints it, else as the next free character from U+0100 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
 def byte_pieces(tokenizer_json: str) -> pa.Array:
-    """The bytes that each id stands for, by id.
-
-    Byte-level vocabularies write each byte as one printable character: the byte itself if Latin-1
-    prints it, else the next free character from U+0100 on.
-    """
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    to_byte = {chr(b): b for b in printable}
-    to_byte |= {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in set(printable))}
+    """The bytes that each id stands for, by id."""
+    to_byte = printed_bytes()
     file = json.loads(tokenizer_json)
     ids = {i: piece for piece, i in file["model"]["vocab"].items()} | {t["id"]: t["content"] for t in file["added_tokens"]}
     pieces = [ids.get(i, "") for i in range(max(ids) + 1)]
     return pa.array([bytes(to_byte[c] for c in p) if all(c in to_byte for c in p) else p.encode() for p in pieces], pa.large_binary())
 
 
-def decode_ids(ids: np.ndarray, pieces: pa.Array) -> str:
-    """The text of a row of ids; bytes that are no UTF-8 become replacement characters."""
-    found = pieces.take(pa.array(ids, pa.uint32()))
+def decode_ids(ids: pa.LargeBinaryArray, pieces: pa.Array) -> pa.Array:
+    """The text of each row of ids; bytes that are no UTF-8 become replacement characters."""
+    _, offsets, data = ids.buffers()
+    starts = np.frombuffer(offsets, np.int64)[ids.offset : ids.offset + len(ids) + 1] // ID_TYPE.itemsize
+    found = pieces.take(pa.array(np.frombuffer(data, ID_TYPE)[starts[0] : starts[-1]] if data else np.zeros(0, ID_TYPE)))
     _, offsets, data = found.buffers()
-    ends = np.frombuffer(offsets, np.int64)[found.offset : found.offset + len(found) + 1]
-    return data.to_pybytes()[ends[0] : ends[-1]].decode("utf-8", "replace") if len(found) and data else ""
+    ends = np.frombuffer(offsets, np.int64)[starts - starts[0]] if len(found) else np.zeros(len(ids) + 1, np.int64)
+    texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), data or pa.py_buffer(b"")])
+    try:
+        return texts.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return pa.array([t.as_py().decode("utf-8", "replace") for t in texts], pa.large_string())
 
 
 def pack(table: pa.Table) -> bytes:
@@ -127,15 +197,14 @@ def unpack(data: bytes) -> pa.Table:
 
 
 def owned_words(payloads: Iterable[bytes], owners: int) -> list[list[str]]:
-    """The distinct words of a block's documents by owner, each owner's in ascending order."""
-    words: set[str] = set()
+    """Keys of the distinct words of a block's documents by owner, each owner's in ascending order."""
+    keys: set[str] = set()
     for data in payloads:
-        for text in unpack(data)["text"].to_pylist():
-            if text:
-                words.update(split_words(text))
+        for texts in slices(unpack(data)["text"].combine_chunks()):
+            keys.update(split_words(texts).keys)
     owned: list[list[str]] = [[] for _ in range(owners)]
-    for word in sorted(words):
-        owned[zlib.crc32(word.encode()) % owners].append(word)
+    for key in sorted(keys):
+        owned[zlib.crc32(key.encode()) % owners].append(key)
     return owned
 
 
@@ -157,7 +226,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
         for batch in batches:
             table = pa.Table.from_batches([batch])
             for block in table["block"].unique().to_pylist():
-                own = table.filter(pa.compute.equal(table["block"], block)).select(["doc_id", "text"])
+                own = table.filter(pc.equal(table["block"], block)).select(["doc_id", "text"])
                 yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "docs": [pack(own)]})
 
     def list_words(table: pa.Table) -> pa.Table:
@@ -173,8 +242,8 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
         encoder, coded = WordEncoder(tokenizer_json, capacity=1 << 62), []
         for data in table["words"].to_pylist():
             words = unpack(data)["word"].to_pylist()
-            ids = encoder.encode_words(words)
-            coded.append(pack(pa.table({"ids": pa.array([ids[w] for w in words], pa.binary())})))
+            ids = encoder.encode_keys(words)
+            coded.append(pack(pa.table({"ids": pa.array([ids.get(w, b"") for w in words], pa.binary())})))
         return pa.table({"owner": table["owner"], "block": table["block"], "ids": pa.array(coded, pa.binary())})
 
     def put_in_place(documents: pa.Table, coded: pa.Table) -> pa.Table:
@@ -185,10 +254,12 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
         out = []
         for data in payloads:
             table = unpack(data)
-            found = [b"".join(map(ids.__getitem__, split_words(t))) if t else b"" for t in table["text"].to_pylist()]
-            decoded = [decode_ids(np.frombuffer(f, ID_TYPE), pieces) for f in found]
-            out.append(pa.table({"doc_id": table["doc_id"], "ids": pa.array(found, pa.binary()), "decoded": pa.array(decoded, pa.string())}))
-        return pa.concat_tables(out)
+            for texts in slices(table["text"].combine_chunks()):
+                found = place_ids(split_words(texts), ids)
+                out.append((found, decode_ids(found, pieces)))
+        columns = [pa.chunked_array(c) for c in zip(*out, strict=True)]
+        doc_ids = pa.concat_tables([unpack(d).select(["doc_id"]) for d in payloads])["doc_id"]
+        return pa.table({"doc_id": doc_ids, "ids": columns[0].cast(pa.binary()), "decoded": columns[1].cast(pa.string())})
 
     packed = keyed.mapInArrow(pack_blocks, "block int, docs binary").groupBy("block")
     words = packed.applyInArrow(list_words, "owner int, block int, words binary")

@@ -113,16 +113,15 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str | None = None, end_
 
         size = 0
         for batch in batches:
-            at = 0
-            for texts in slices(batch.column("text").to_pylist()):
-                for key, ids in zip(batch.column("doc_id")[at : at + len(texts)].to_pylist(), encoder.encode_texts(texts), strict=True):
-                    keys.append(key)
+            doc_ids = iter(batch.column("doc_id").to_pylist())
+            for texts in slices(batch.column("text")):
+                for ids in encoder.encode_texts(texts).to_pylist():
+                    keys.append(next(doc_ids))
                     coded.append(ids + end)
                     size += len(coded[-1]) // ID_TYPE.itemsize
                     if size >= BLOCK_IDS or len(keys) >= BLOCK_DOCS:
                         yield block()
                         before, size, keys, coded = before + size, 0, [], []
-                at += len(texts)
         if keys:
             yield block()
 

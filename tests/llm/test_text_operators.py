@@ -3,12 +3,12 @@
 All texts, credentials included, are made up for these tests.
 """
 
-import hashlib
 import re
 import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -64,8 +64,11 @@ def test_bpe_equals_the_tokenizer(docs, no_docs, tokenizer):
 
 
 def test_words_join_to_the_text():
-    for text in filter(None, ODD_TEXTS):
-        assert "".join(bpe.split_words(text)) == text
+    texts = [t or "" for t in ODD_TEXTS]
+    words = bpe.split_words(pa.array(texts))
+    said = [k[1:] if k[:1] == bpe.LITERAL else " " + k for k in words.keys]
+    runs = np.split(words.codes, words.starts[1:-1])
+    assert ["".join(said[c] for c in run) for run in runs] == texts
 
 
 def test_token_store_keeps_every_document(spark, docs, no_docs, tokenizer, tmp_path):
@@ -279,5 +282,9 @@ def test_languages_are_told_apart(spark, data_dir, no_docs):
     assert {r.lang_pred for r in language.identify(odd, None).collect()} == {"und"}
 
 
-def test_digests_are_of_whole_texts():
-    assert hashlib.sha256(bpe.decode_ids(np.zeros(0, "<u4"), bpe.byte_pieces(open(bpe.tokenizer_file()).read())).encode()).hexdigest().startswith("e3b0c442")
+def test_ids_that_are_no_text_decode_to_replacement_characters(tokenizer):
+    with open(bpe.tokenizer_file(), encoding="utf-8") as file:
+        pieces = bpe.byte_pieces(file.read())
+    rows = [[], list(range(120, 260)), [50256], tokenizer.encode("東").ids[:1]]
+    ids = pa.array([np.array(r, "<u4").tobytes() for r in rows], pa.large_binary())
+    assert bpe.decode_ids(ids, pieces).to_pylist() == [tokenizer.decode(r, skip_special_tokens=False) for r in rows]
