@@ -18,6 +18,7 @@ import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -152,6 +153,12 @@ class WordEncoder:
         return place_ids(words, self.encode_keys(words.keys))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """An encoder that the tasks of a Python worker hand on, with the words it has seen."""
+    return WordEncoder(tokenizer_json)
+
+
 def printed_bytes() -> dict[str, int]:
     """The characters that byte-level vocabularies write for bytes, with the byte each stands for.
 

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from congregate.llm.bpe import ID_TYPE, WordEncoder, slices, tokenizer_file
+from congregate.llm.bpe import ID_TYPE, shared_encoder, slices, tokenizer_file
 from congregate.llm.stored import part_offsets
 
 #: A block is closed at this many ids or documents.
@@ -96,7 +96,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str | None = None, end_
         tokenizer_json = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer_json), np.array([end_id], ID_TYPE).tobytes()
+        encoder, end = shared_encoder(tokenizer_json), np.array([end_id], ID_TYPE).tobytes()
         narrow = np.dtype("<u2") if encoder.tokenizer.get_vocab_size() <= 1 << 16 else ID_TYPE
         part, before, keys, coded = TaskContext.get().partitionId(), 0, [], []
 
