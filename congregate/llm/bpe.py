@@ -16,7 +16,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -32,6 +32,9 @@ CUT = re.compile(r"(?<=\S)(?= \S)")
 LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?*#%&$|()]*)")
 #: Begins the key of a word that is written out; any other key stands for a blank and itself.
 LITERAL = "\x00"
+#: Texts that can't simply be cut at every blank: one is next to other white space or ends the text, or a key would look literal.
+SPACES = r"\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+IRREGULAR = rf" [{SPACES}]|[{SPACES}] | \z|\x00"
 ID_TYPE = np.dtype("<u4")
 #: Compressed transport of documents and words between tasks.
 PACKED = pa.ipc.IpcWriteOptions(compression="zstd")
@@ -46,11 +49,6 @@ def tokenizer_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def irregular(word: str) -> bool:
-    """Whether a text can't be cut at the blanks around ``word``, or the word would look like a literal key."""
-    return not word or word[0].isspace() or word[-1].isspace() or word[0] == LITERAL
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of some texts: distinct keys, each word's position among them, and each text's first word."""
@@ -68,9 +66,7 @@ def split_words(texts: pa.Array) -> Words:
     keys, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
     literal: dict[str, int] = {}
     heads = [keys[c] for c in codes[starts[:-1]]]
-    odd = np.fromiter(map(irregular, keys), bool, len(keys))[codes]
-    odd[starts[:-1]] = [h[-1:].isspace() for h in heads]
-    odd_texts = np.flatnonzero(np.add.reduceat(odd, starts[:-1])) if len(heads) else []
+    odd_texts = np.flatnonzero(pc.match_substring_regex(texts, IRREGULAR).to_numpy(zero_copy_only=False))
     codes[starts[:-1]] = [len(keys) + literal.setdefault(LITERAL + h, len(literal)) for h in heads]
     if len(odd_texts):
         runs = np.split(codes, starts[1:-1])
@@ -127,7 +123,7 @@ class WordEncoder:
                     ids[stem] = self.run_of_letters(stem)
                 if marks:
                     ids[key] = ids[stem] + self.run_of_marks(marks)
-            elif key[:1] == LITERAL or not irregular(key):
+            else:
                 other.append(key)
         texts = [k[1:] if k[:1] == LITERAL else " " + k for k in other]
         ids.update(zip(other, self.encode(texts), strict=True))
@@ -203,14 +199,16 @@ def unpack(data: bytes) -> pa.Table:
     return pa.ipc.open_stream(data).read_all()
 
 
-def owned_words(payloads: Iterable[bytes], owners: int) -> list[list[str]]:
-    """Keys of the distinct words of a block's documents by owner, each owner's in ascending order."""
-    keys: set[str] = set()
-    for data in payloads:
-        for texts in slices(unpack(data)["text"].combine_chunks()):
-            keys.update(split_words(texts).keys)
+def block_words(payloads: list[bytes]) -> tuple[pa.ChunkedArray, list[Words]]:
+    """Ids of a block's documents, and the words of its texts by slice."""
+    docs = pa.concat_tables([unpack(data) for data in payloads]).combine_chunks()
+    return docs["doc_id"], [split_words(texts) for column in docs["text"].chunks for texts in slices(column)]
+
+
+def owned_keys(words: list[Words], owners: int) -> list[list[str]]:
+    """Distinct keys by owner, each owner's in ascending order."""
     owned: list[list[str]] = [[] for _ in range(owners)]
-    for key in sorted(keys):
+    for key in sorted({k for w in words for k in w.keys}):
         owned[zlib.crc32(key.encode()) % owners].append(key)
     return owned
 
@@ -237,7 +235,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
                 yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "docs": [pack(own)]})
 
     def list_words(table: pa.Table) -> pa.Table:
-        owned = owned_words(table["docs"].to_pylist(), owners)
+        owned = owned_keys(block_words(table["docs"].to_pylist())[1], owners)
         rows = [(k, pack(pa.table({"word": pa.array(words, pa.string())}))) for k, words in enumerate(owned) if words]
         return pa.table({
             "owner": pa.array([k for k, _ in rows], pa.int32()),
@@ -254,19 +252,13 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
         return pa.table({"owner": table["owner"], "block": table["block"], "ids": pa.array(coded, pa.binary())})
 
     def put_in_place(documents: pa.Table, coded: pa.Table) -> pa.Table:
-        payloads = documents["docs"].to_pylist()
-        owned, ids, pieces = owned_words(payloads, owners), {}, byte_pieces(tokenizer_json)
+        doc_ids, words = block_words(documents["docs"].to_pylist())
+        owned, ids, pieces = owned_keys(words, owners), {}, byte_pieces(tokenizer_json)
         for owner, data in zip(coded["owner"].to_pylist(), coded["ids"].to_pylist(), strict=True):
             ids.update(zip(owned[owner], unpack(data)["ids"].to_pylist(), strict=True))
-        out = []
-        for data in payloads:
-            table = unpack(data)
-            for texts in slices(table["text"].combine_chunks()):
-                found = place_ids(split_words(texts), ids)
-                out.append((found, decode_ids(found, pieces)))
-        columns = [pa.chunked_array(c) for c in zip(*out, strict=True)]
-        doc_ids = pa.concat_tables([unpack(d).select(["doc_id"]) for d in payloads])["doc_id"]
-        return pa.table({"doc_id": doc_ids, "ids": columns[0].cast(pa.binary()), "decoded": columns[1].cast(pa.string())})
+        found = [place_ids(w, ids) for w in words]
+        decoded = pa.chunked_array([decode_ids(f, pieces) for f in found])
+        return pa.table({"doc_id": doc_ids, "ids": pa.chunked_array(found).cast(pa.binary()), "decoded": decoded.cast(pa.string())})
 
     packed = keyed.mapInArrow(pack_blocks, "block int, docs binary").groupBy("block")
     words = packed.applyInArrow(list_words, "owner int, block int, words binary")
