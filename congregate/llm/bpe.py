@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 
 #: A single space with other characters on both sides; \S leaves out all that any tokenizer takes for white space.
 CUT = re.compile(r"(?<=\S)(?= \S)")
-#: Letters whose kind all versions of Unicode agree on, with marks behind them that begin no contraction.
-LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?*#%&$|()]*)")
+#: Letters whose kind all versions of Unicode agree on, and marks behind them that begin no contraction; perhaps the same on a new line.
+LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?*#%&$|()]*)(?:\n([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?*#%&$|()]*))?")
 #: Begins the key of a word that is written out; any other key stands for a blank and itself.
 LITERAL = "\x00"
+BLANK = " "
 #: Texts that can't simply be cut at every blank: one is next to other white space or ends the text, or a key would look literal.
 SPACES = r"\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 IRREGULAR = rf" [{SPACES}]|[{SPACES}] | \z|\x00"
@@ -63,7 +64,7 @@ def split_words(texts: pa.Array) -> Words:
     chunks = pc.split_pattern(texts, " ")
     starts = chunks.offsets.to_numpy().astype(np.int64)
     coded = chunks.flatten().dictionary_encode()
-    keys, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+    keys, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
     literal: dict[str, int] = {}
     heads = [keys[c] for c in codes[starts[:-1]]]
     odd_texts = np.flatnonzero(pc.match_substring_regex(texts, IRREGULAR).to_numpy(zero_copy_only=False))
@@ -71,7 +72,7 @@ def split_words(texts: pa.Array) -> Words:
     if len(odd_texts):
         runs = np.split(codes, starts[1:-1])
         for i in odd_texts:
-            runs[i] = np.array([len(keys) + literal.setdefault(LITERAL + w, len(literal)) for w in CUT.split(texts[i].as_py())], np.int64)
+            runs[i] = np.array([len(keys) + literal.setdefault(LITERAL + w, len(literal)) for w in CUT.split(texts[i].as_py())], np.int32)
         codes, starts = np.concatenate(runs), np.cumsum([0, *map(len, runs)])
     return Words([*keys, *literal], codes, starts)
 
@@ -108,6 +109,7 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.printed = {byte: printed for printed, byte in printed_bytes().items()}
+        self.blank = self.printed[ord(BLANK)]
         self.capacity = capacity
         self.ids: dict[str, bytes] = {}
 
@@ -117,24 +119,32 @@ class WordEncoder:
             self.ids = {}
         ids, other = self.ids, []
         for key in [k for k in keys if k not in ids]:
-            if found := LETTERS.fullmatch(key):
-                stem, marks = found.groups()
-                if stem not in ids:
-                    ids[stem] = self.run_of_letters(stem)
-                if marks:
-                    ids[key] = ids[stem] + self.run_of_marks(marks)
+            if key.isascii() and key.isalpha():
+                ids[key] = self.letters(BLANK + key)
+            elif found := LETTERS.fullmatch(key):
+                word, marks, line, more = found.groups()
+                if word not in ids:
+                    ids[word] = self.letters(BLANK + word)
+                if marks or line:
+                    ids[key] = ids[word] + self.marks(marks) + (self.marks("\n") + self.line_start(line) + self.marks(more) if line else b"")
             else:
                 other.append(key)
         texts = [k[1:] if k[:1] == LITERAL else " " + k for k in other]
         ids.update(zip(other, self.encode(texts), strict=True))
         return ids
 
-    def run_of_letters(self, word: str) -> bytes:
-        """Ids of a blank and letters, which the tokenizer hands to its model as one piece."""
-        piece = "\u0120" + (word if word.isascii() else word.encode().decode("latin-1").translate(self.printed))
+    def letters(self, piece: str) -> bytes:
+        """Ids of letters, with or without a blank before them, which the tokenizer hands to its model as one piece."""
+        piece = piece.replace(BLANK, self.blank) if piece.isascii() else piece.encode().decode("latin-1").translate(self.printed)
         return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
 
-    def run_of_marks(self, marks: str) -> bytes:
+    def line_start(self, word: str) -> bytes:
+        key = LITERAL + word
+        if key not in self.ids:
+            self.ids[key] = self.letters(word)
+        return self.ids[key]
+
+    def marks(self, marks: str) -> bytes:
         key = LITERAL + marks
         if key not in self.ids:
             self.ids[key] = self.encode([marks])[0]
