@@ -42,7 +42,7 @@ PACKED = pa.ipc.IpcWriteOptions(compression="zstd")
 #: UTF-8 bytes of text per block of documents; a block's distinct words fit in a task's memory.
 BLOCK_BYTES = 24 << 20
 #: UTF-8 bytes of text handled at once within a task.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 16 << 20
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -88,9 +88,9 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
         at = max(until, at + 1)
 
 
-def place_ids(words: Words, ids: dict[str, bytes]) -> pa.LargeBinaryArray:
-    """The ids of each text, from those of its words in order of position."""
-    table = pa.array([ids.get(k, b"") for k in words.keys], pa.large_binary())
+def place_ids(words: Words, ids: list[bytes]) -> pa.LargeBinaryArray:
+    """The ids of each text, from those of each distinct word, in order of position."""
+    table = pa.array(ids, pa.large_binary())
     placed = table.take(pa.array(words.codes))
     _, offsets, data = placed.buffers()
     ends = np.frombuffer(offsets, np.int64)[words.starts]
@@ -100,7 +100,7 @@ def place_ids(words: Words, ids: dict[str, bytes]) -> pa.LargeBinaryArray:
 class WordEncoder:
     """Ids of words and texts, keeping those of words seen before (up to ``capacity`` words)."""
 
-    def __init__(self, tokenizer_json: str, capacity: int = 1_500_000):
+    def __init__(self, tokenizer_json: str, capacity: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -113,25 +113,28 @@ class WordEncoder:
         self.capacity = capacity
         self.ids: dict[str, bytes] = {}
 
-    def encode_keys(self, keys: list[str]) -> dict[str, bytes]:
-        """A mapping that holds at least the ids of ``keys``, as little-endian 32-bit integers."""
+    def encode_keys(self, keys: list[str]) -> list[bytes]:
+        """The ids of each word, as little-endian 32-bit integers."""
         if len(self.ids) + len(keys) > self.capacity:
             self.ids = {}
         ids, other = self.ids, []
-        for key in [k for k in keys if k not in ids]:
+        found = [*map(ids.get, keys)]
+        for at in [i for i, f in enumerate(found) if f is None]:
+            key = keys[at]
             if key.isascii() and key.isalpha():
-                ids[key] = self.letters(BLANK + key)
-            elif found := LETTERS.fullmatch(key):
-                word, marks, line, more = found.groups()
+                found[at] = ids[key] = self.letters(BLANK + key)
+            elif parts := LETTERS.fullmatch(key):
+                word, marks, line, more = parts.groups()
                 if word not in ids:
                     ids[word] = self.letters(BLANK + word)
-                if marks or line:
-                    ids[key] = ids[word] + self.marks(marks) + (self.marks("\n") + self.line_start(line) + self.marks(more) if line else b"")
+                after = self.marks("\n") + self.line_start(line) + self.marks(more) if line else b""
+                found[at] = ids[key] = ids[word] + self.marks(marks) + after
             else:
-                other.append(key)
-        texts = [k[1:] if k[:1] == LITERAL else " " + k for k in other]
-        ids.update(zip(other, self.encode(texts), strict=True))
-        return ids
+                other.append(at)
+        texts = [keys[i][1:] if keys[i][:1] == LITERAL else BLANK + keys[i] for i in other]
+        for at, coded in zip(other, self.encode(texts), strict=True):
+            found[at] = ids[keys[at]] = coded
+        return found
 
     def letters(self, piece: str) -> bytes:
         """Ids of letters, with or without a blank before them, which the tokenizer hands to its model as one piece."""
@@ -257,8 +260,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
         encoder, coded = WordEncoder(tokenizer_json, capacity=1 << 62), []
         for data in table["words"].to_pylist():
             words = unpack(data)["word"].to_pylist()
-            ids = encoder.encode_keys(words)
-            coded.append(pack(pa.table({"ids": pa.array([ids.get(w, b"") for w in words], pa.binary())})))
+            coded.append(pack(pa.table({"ids": pa.array(encoder.encode_keys(words), pa.binary())})))
         return pa.table({"owner": table["owner"], "block": table["block"], "ids": pa.array(coded, pa.binary())})
 
     def put_in_place(documents: pa.Table, coded: pa.Table) -> pa.Table:
@@ -266,7 +268,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
         owned, ids, pieces = owned_keys(words, owners), {}, byte_pieces(tokenizer_json)
         for owner, data in zip(coded["owner"].to_pylist(), coded["ids"].to_pylist(), strict=True):
             ids.update(zip(owned[owner], unpack(data)["ids"].to_pylist(), strict=True))
-        found = [place_ids(w, ids) for w in words]
+        found = [place_ids(w, [ids[k] for k in w.keys]) for w in words]
         decoded = pa.chunked_array([decode_ids(f, pieces) for f in found])
         return pa.table({"doc_id": doc_ids, "ids": pa.chunked_array(found).cast(pa.binary()), "decoded": decoded.cast(pa.string())})
 

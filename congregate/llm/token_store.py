@@ -27,6 +27,7 @@ from congregate.llm.stored import part_offsets
 #: A block is closed at this many ids or documents.
 BLOCK_IDS, BLOCK_DOCS = 1 << 20, 1 << 12
 KEYS_PER_PILOT = 4
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 BLOCK_SCHEMA = (
     "part int, first_key bigint, last_key bigint, keys array<bigint>, n_ids array<bigint>, ids_before bigint,"
@@ -127,7 +128,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str | None = None, end_
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     ranged = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ranged.mapInArrow(encode, BLOCK_SCHEMA).write.option("compression", "zstd").parquet(folder)
+    ranged.mapInArrow(encode, BLOCK_SCHEMA).write.options(**COMPRESSION).parquet(folder)
 
 
 BLOCK_ARROW = pa.schema([
