@@ -565,6 +565,9 @@ def _check_tables(wh: Warehouse) -> dict[str, DataFrame]:
             "membership_windows": wh.membership_windows,
             "roster_chains": wh.roster_chains,
             "submission_facts": wh.submission_facts,
+            "member_engagement": wh.member_engagement(),
+            "campuses": wh.campus_dimension,
+            "person_links": wh.person_links,
         }
     )
     return tables
@@ -610,9 +613,14 @@ def approx_weekly_distinct_people(spark: SparkSession, source_dir: str) -> DataF
 
 
 def report_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the staged villages and the village dimension as SQL views; list the views with row counts."""
+    """Publish built tables as SQL views; list the views with row counts."""
     wh = Warehouse(spark, source_dir)
-    names = publish_views(spark, {"villages": wh.sheet("shep_villages")})
+    names = publish_views(spark, {
+        "villages": wh.sheet("shep_villages"),
+        "village_dimension": wh.village_dimension,
+        "gathering_facts": wh.gathering_facts,
+        "membership_windows": wh.membership_windows,
+    })
     return spark.sql(
         " UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS rows FROM {n}" for n in names)
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from congregate.session import checkpoint_root
 
 
-def resolve_chains(nodes: DataFrame, id_col: str, next_col: str, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(nodes: DataFrame, id_col: str, next_col: str) -> DataFrame:
     """``(id, current_id, hops)`` for every distinct ``id`` in ``nodes``.
 
     ``nodes`` must have one row per id; ``next_col`` is NULL at the end of a chain.
@@ -36,7 +36,7 @@ def resolve_chains(nodes: DataFrame, id_col: str, next_col: str, max_rounds: int
     ).checkpoint()
 
     resolved = state.filter("_done").count()
-    for _ in range(max_rounds):
+    while True:
         pending = state.filter(~F.col("_done") & ~F.col("_dead")).alias("u")
         target = state.alias("t")
         stepped = pending.join(target, F.col("u._target") == F.col("t._id"), "left").select(

@@ -17,18 +17,6 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 4096
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only if it provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the frame is
-    returned unchanged and the planner (with adaptive execution) picks a
-    shuffle join from real sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def salted_pair_join(
     left: DataFrame,
     right: DataFrame,

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from congregate.session import checkpoint_root
+
 PERIOD_DAYS = 28
 FEATURES = ["eligible", "attended", "rate", "miss_streak", "days_since_attended", "period_rate"]
 
@@ -37,8 +39,8 @@ def period_states(facts: DataFrame, as_of: dt.date | str, drifting: int = 3) ->
     """State of each (member, village) at the end of every 28-day period in which it had a gathering.
 
     ``period`` 0 ends on the as-of date, 1 ends 28 days earlier, and so on.
-    ``drifting_next`` is the state one period later (unchanged if the member had
-    no gathering then).
+    ``drifting_next`` tells whether the member is drifting exactly one period
+    later; a period without a gathering leaves the state as it was.
     """
     end = _date(as_of)
     rows = facts.filter(F.col("gathering_date") <= end).select(
@@ -85,8 +87,9 @@ def period_states(facts: DataFrame, as_of: dt.date | str, drifting: int = 3) ->
             (F.col("period_hits") / F.col("period_rows")).alias("period_rate"),
         )
     )
-    following = Window.partitionBy("person_local_id", "village_id").orderBy(F.col("period").desc())
-    next_streak = F.lag("miss_streak").over(following)
+    # Periods count backwards, so one period later is the number before.
+    later = Window.partitionBy("person_local_id", "village_id").orderBy("period").rangeBetween(-1, -1)
+    next_streak = F.max("miss_streak").over(later)
     return states.withColumn(
         "drifting_next", (F.coalesce(next_streak, F.col("miss_streak")) >= drifting).cast("double")
     )
@@ -106,7 +109,8 @@ def drift_forecast(
     facts: DataFrame, chains: DataFrame, as_of: dt.date | str, drifting: int = 3, threshold: float = 0.5
 ) -> DataFrame:
     """Probability that each current, unretired member not yet drifting is drifting four weeks on."""
-    states = period_states(facts, as_of, drifting).cache()
+    checkpoint_root(facts.sparkSession)
+    states = period_states(facts, as_of, drifting).checkpoint()
     train = states.filter((F.col("period") >= 1) & (F.col("miss_streak") < drifting))
     model = _model().fit(train)
     members = chains.filter(F.col("is_current") & F.col("retired_date").isNull()).select("person_local_id")
@@ -129,12 +133,15 @@ def drift_forecast(
     )
 
 
-def held_out_auc(facts: DataFrame, as_of: dt.date | str, drifting: int = 3) -> tuple[float, int]:
-    """Area under ROC on the most recent labelled period, training on the periods before it."""
-    states = period_states(facts, as_of, drifting).filter(F.col("miss_streak") < drifting).cache()
+def held_out_auc(facts: DataFrame, as_of: dt.date | str, drifting: int = 3) -> tuple[float, float, int]:
+    """Area under ROC on the most recent labelled period, training on the periods before it.
+
+    Returned for the model and for ranking members by their current streak alone, with the rows scored.
+    """
+    checkpoint_root(facts.sparkSession)
+    states = period_states(facts, as_of, drifting).filter(F.col("miss_streak") < drifting).checkpoint()
     model = _model().fit(states.filter(F.col("period") >= 2))
-    test = states.filter(F.col("period") == 1)
-    auc = BinaryClassificationEvaluator(
-        rawPredictionCol="rawPrediction", labelCol="drifting_next", metricName="areaUnderROC"
-    ).evaluate(model.transform(test))
-    return auc, test.count()
+    test = model.transform(states.filter(F.col("period") == 1))
+    by_model = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="drifting_next")
+    by_streak = BinaryClassificationEvaluator(rawPredictionCol="miss_streak", labelCol="drifting_next")
+    return by_model.evaluate(test), by_streak.evaluate(test), test.count()

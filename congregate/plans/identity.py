@@ -362,7 +362,7 @@ def _one_deletions(s: Column) -> Column:
     """The string itself and every string with one character (code point) removed."""
     dels = F.transform(
         F.sequence(F.lit(1), F.length(s)),
-        lambda i: F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.lit(1 << 20))),
+        lambda i: F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.length(s))),
     )
     return F.array_union(F.array(s), dels)
 

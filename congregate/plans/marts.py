@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from congregate.functions.keys import week_start
-from congregate.operators.joins import bounded_broadcast, escape_like, first_list_item, split_list
-
-# Group names are broadcast to the substring join up to this many groups.
-GROUP_NAMES_BROADCAST_ROWS = 1_000_000
+from congregate.operators.joins import escape_like, first_list_item, split_list
 
 
 def _date(value: dt.date | str) -> Column:
@@ -75,9 +72,10 @@ def group_summary(groups: DataFrame, campus_dim: DataFrame, users: DataFrame, mo
 
     ``mode="like"`` (default) is SQL ``LIKE '%name%'`` on the users' group text,
     so ``Village A`` also matches ``Village A2`` and ``_``/``%`` in a name are
-    wildcards.  That theta join runs over *distinct* group texts (users share a
-    handful of group combinations), with the group names broadcast when they
-    fit; distinct users are then counted per matching text.
+    wildcards.  A name without a comma or wildcard lies within one item of the
+    list, so the substrings of each *distinct* item, of the lengths that names
+    have, are joined to the names by equality; only the other names are matched
+    as patterns.
     ``mode="token"`` splits each user's list on commas and equi-joins whole,
     trimmed names: exact membership, and a plain hash join on both sides.
     """
@@ -98,10 +96,23 @@ def group_summary(groups: DataFrame, campus_dim: DataFrame, users: DataFrame, mo
         )
     elif mode == "like":
         distinct_texts = texts.select("current_groups").distinct()
+        as_pattern = F.col("group_name").rlike("[,%_]") | (F.col("group_name") == "")
+        plain, patterns = names.filter(~as_pattern), names.filter(as_pattern)
+        items = distinct_texts.select("current_groups", F.explode(F.array_distinct(F.split("current_groups", ","))).alias("item"))
+        lengths = plain.select(F.length("group_name").alias("n")).distinct()
+        pieces = (
+            items.select("item").distinct().select("item", F.explode(F.sequence(F.lit(1), F.length("item") + 1)).alias("n"))
+            .filter(F.col("n") <= F.length("item")).join(lengths, "n")
+            .select("item", F.explode(F.transform(F.sequence(F.lit(1), F.length("item") - F.col("n") + 1),
+                                                  lambda at: F.substring("item", at, F.col("n")))).alias("group_name"))
+        )
+        by_item = pieces.join(plain, "group_name").select("item", "es_group_id").distinct()
         pattern = F.concat(F.lit("%"), escape_like(F.col("group_name")), F.lit("%"))
-        text_matches = distinct_texts.join(
-            bounded_broadcast(names, GROUP_NAMES_BROADCAST_ROWS), F.like(F.col("current_groups"), pattern), "inner"
-        ).select("current_groups", "es_group_id")
+        text_matches = (
+            items.join(by_item, "item").select("current_groups", "es_group_id")
+            .unionByName(distinct_texts.join(patterns, F.like(F.col("current_groups"), pattern)).select("current_groups", "es_group_id"))
+            .distinct()
+        )
         members = (
             texts.join(text_matches, "current_groups", "inner")
             .groupBy("es_group_id")

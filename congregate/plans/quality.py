@@ -123,6 +123,8 @@ class Check:
 DECLARED_CHECKS = (
     Check("unique", "churches", "church_code"),
     Check("not_null", "churches", "church_code"),
+    Check("unique", "churches", "church_sk"),
+    Check("not_null", "churches", "church_sk"),
     Check("accepted", "churches", "status", ("not_built", "active", "paused", "closed")),
     Check("unique", "villages", "village_id"),
     Check("not_null", "villages", "village_id"),
@@ -131,6 +133,7 @@ DECLARED_CHECKS = (
     Check("unique", "roster", "person_local_id"),
     Check("not_null", "roster", "person_local_id"),
     Check("not_null", "roster", "village_id"),
+    Check("not_null", "roster", "choice_label"),
     Check("accepted", "roster", "name_completeness", ("full", "partial")),
     Check("references", "roster", "village_id", parent="villages", parent_key="village_id"),
     Check("references", "roster", "superseded_by", parent="roster", parent_key="person_local_id"),
@@ -151,6 +154,13 @@ DECLARED_CHECKS = (
     Check("unique", "membership_windows", "person_local_id"),
     Check("unique", "roster_chains", "person_local_id"),
     Check("unique", "submission_facts", "submission_id"),
+    Check("unique", "campuses", "pco_campus_id"),
+    Check("not_null", "campuses", "pco_campus_id"),
+    Check("not_null", "person_links", "pco_person_id"),
+    Check("not_null", "person_links", "es_user_id"),
+    Check("not_null", "member_engagement", "person_local_id"),
+    Check("not_null", "member_engagement", "village_id"),
+    Check("not_null", "member_engagement", "status"),
     Check("accepted", "member_engagement", "status", ("retired", "no_data", "drifting", "watch", "engaged")),
 )
 
@@ -176,15 +186,13 @@ def run_checks(
     checks: Sequence[Check] = DECLARED_CHECKS,
     extra: dict[str, Callable[[], DataFrame]] | None = None,
 ) -> DataFrame:
-    """Every failing value of every check: (check, value, occurrences).
+    """Every failing value of every check, and one row with 0 occurrences for each check that passes.
 
-    ``extra`` adds named custom checks whose failing rows are counted.
-    Checks on tables not in ``tables`` are skipped.
+    ``extra`` adds named custom checks whose failing rows are counted.  A check
+    on a table that is not in ``tables`` is an error.
     """
     parts = []
     for check in checks:
-        if check.table not in tables or (check.parent and check.parent not in tables):
-            continue
         parts.append(_failures(check, tables).select(F.lit(check.label).alias("check"), "value", "occurrences"))
     for name, build in (extra or {}).items():
         parts.append(
@@ -193,7 +201,11 @@ def run_checks(
             .filter(F.col("occurrences") > 0)
             .select(F.lit(name).alias("check"), F.lit(None).cast("string").alias("value"), "occurrences")
         )
-    out = parts[0]
+    failed = parts[0]
     for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select("check", "value", F.col("occurrences").cast("bigint").alias("occurrences"))
+        failed = failed.unionByName(part)
+    names = [(name,) for name in dict.fromkeys([*[c.label for c in checks], *(extra or {})])]
+    every = failed.sparkSession.createDataFrame(names, "check string")
+    return every.join(failed, "check", "left").select(
+        "check", "value", F.coalesce("occurrences", F.lit(0)).cast("bigint").alias("occurrences")
+    )

@@ -129,7 +129,9 @@ def read_sheet(
         df = spark.read.schema(schema).option("header", True).option("enforceSchema", True).csv(path)
     else:
         df = spark.read.schema(schema).format(fmt).load(path)
-    line = [F.monotonically_increasing_id().alias(LINE_COLUMN)] if with_line else []
+    # Spark reads large files first, so a line's number alone is not its place in the tab.
+    within = F.col("_metadata.row_index") if fmt == "parquet" else F.monotonically_increasing_id()
+    line = [F.struct(F.col("_metadata.file_path"), within.alias("row")).alias(LINE_COLUMN)] if with_line else []
     return df.select(*columns, *line)
 
 
@@ -168,13 +170,13 @@ class Landing:
 def read_stream(spark: SparkSession, root: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """A landed table read as a stream of newly arriving files.
 
-    ``root/name`` may be a folder of files, or (as in a flat landing folder) one
-    or more files named ``name.parquet*`` directly under ``root``.
+    The table is everything named ``name.parquet*`` under ``root``: single files,
+    or folders of part files.
     """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("pathGlobFilter", f"{name}.parquet*").parquet(root.rstrip("/"))
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet*")
 
 
 def sheet_schema(name: str) -> T.StructType:
