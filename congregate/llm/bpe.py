@@ -40,7 +40,7 @@ ID_TYPE = np.dtype("<u4")
 #: Compressed transport of documents and words between tasks.
 PACKED = pa.ipc.IpcWriteOptions(compression="zstd")
 #: UTF-8 bytes of text per block of documents; a block's distinct words fit in a task's memory.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 20 << 20
 #: UTF-8 bytes of text handled at once within a task.
 SLICE_BYTES = 16 << 20
 
@@ -100,7 +100,7 @@ def place_ids(words: Words, ids: list[bytes]) -> pa.LargeBinaryArray:
 class WordEncoder:
     """Ids of words and texts, keeping those of words seen before (up to ``capacity`` words)."""
 
-    def __init__(self, tokenizer_json: str, capacity: int = 2_000_000):
+    def __init__(self, tokenizer_json: str, capacity: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

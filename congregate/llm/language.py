@@ -4,7 +4,8 @@ A text is the average of the embeddings of its byte 2- and 3-grams, hashed to bu
 takes part, so grams at word edges differ from those inside.  Embeddings and the softmax are trained
 together by stochastic gradient descent on a bounded sample of labelled documents.  A part of the sample
 is kept out of training: it sets the temperature that makes scores match how often they are right,
-and the score under which a prediction is rejected: half the lowest score among the texts kept out.
+and the score under which a prediction is rejected: half the lowest score among the texts kept out, or
+a little over chance if that is less, so that short texts of known languages stay.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ BUCKETS, DIMENSIONS = 1 << 13, 16
 #: Labelled documents per language to learn from, at most.
 SAMPLE_PER_LANGUAGE = 500
 EPOCHS, BATCH, RATE = 15, 64, 8.0
+#: A score this many times that of a blind guess is always accepted.
+NEAR_CHANCE = 1.1
 UNKNOWN = "und"
 
 
@@ -80,7 +83,7 @@ def fit(counts: np.ndarray, labels: np.ndarray, languages: tuple[str, ...], seed
     scaled = {t: softmax(logits / t)[np.arange(len(right)), right] for t in np.geomspace(0.05, 5, 41)}
     temperature = min(scaled, key=lambda t: -np.log(np.maximum(scaled[t], 1e-9)).mean())
     sure = softmax(logits / temperature).max(axis=1)
-    return LanguageModel(languages, weights / temperature, float(sure.min() / 2))
+    return LanguageModel(languages, weights / temperature, min(float(sure.min() / 2), NEAR_CHANCE / len(languages)))
 
 
 def train(labelled: DataFrame) -> LanguageModel | None:
