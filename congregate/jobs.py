@@ -644,7 +644,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, target_dir: str | None =
     for r in reports_[1:]:
         out = out.unionByName(r)
     return out.unionByName(
-        spark.read.parquet(checks_path).agg(F.count(F.lit(1)).alias("rows")).select(
+        spark.read.parquet(checks_path).filter("occurrences > 0").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit("quality_failures").alias("table_name"), "rows", F.lit(checks_path).alias("path")
         )
     )
