@@ -11,16 +11,17 @@ their tables under a fresh folder in the shared checkpoint folder
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from congregate.functions.cells import text
-from congregate.plans import forecast, history, identity, marts, quality, reports
-from congregate.plans.staging import ENVELOPE_SPECS, SHEET_TAB_NAMES, keys_present
+from congregate.plans import followup, forecast, history, identity, marts, quality, reports
+from congregate.plans.staging import SHEET_TAB_NAMES, clean_sheet, keys_present
 from congregate.plans.warehouse import Warehouse
 from congregate.session import run_folder
-from congregate.sources.landing import ENVELOPE_TABLES
+from congregate.sources.landing import ENVELOPE_TABLES, Landing
 from congregate.sources.tables import VersionedTable, publish_views, write_table
 from congregate.streaming import ingest
 
@@ -48,6 +49,47 @@ stage_pco_check_ins = _staged("CheckIn")
 stage_pco_headcounts = _staged("Headcount")
 
 
+def _stored(df: DataFrame, name: str, target_dir: str | None = None) -> DataFrame:
+    """Write a job's table (to a new folder unless one is given) and read it back."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(write_table(df, target_dir or run_folder(spark, name)))
+
+
+def stage_pco_households(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The household dimension: every landed Household record, typed and written."""
+    return _stored(Warehouse(spark, source_dir).staged("Household"), "households", target_dir)
+
+
+def stage_pco_plans(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The service-plan dimension: every landed Plan record, typed and written."""
+    return _stored(Warehouse(spark, source_dir).staged("Plan"), "plans", target_dir)
+
+
+def stage_pco_service_teams(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The service-team dimension: every landed Team record, typed and written."""
+    return _stored(Warehouse(spark, source_dir).staged("Team"), "service_teams", target_dir)
+
+
+def stage_pco_service_types(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The service-type dimension: every landed ServiceType record, typed and written."""
+    return _stored(Warehouse(spark, source_dir).staged("ServiceType"), "service_types", target_dir)
+
+
+def stage_es_teams(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The team dimension: exported teams conformed and written."""
+    return _stored(Warehouse(spark, source_dir).export("es_teams"), "teams", target_dir)
+
+
+def stage_es_courses(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The course dimension: exported courses conformed and written."""
+    return _stored(Warehouse(spark, source_dir).export("es_courses"), "courses", target_dir)
+
+
+def stage_es_events(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The event fact table: exported events with their attendance, conformed and written."""
+    return _stored(Warehouse(spark, source_dir).export("es_events"), "events", target_dir)
+
+
 def stage_es_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exported users conformed to snake-case staging rows."""
     return Warehouse(spark, source_dir).export("es_users")
@@ -95,19 +137,22 @@ def _report_of(written: dict[str, str], spark: SparkSession) -> DataFrame:
     return out
 
 
+# Tables of people and their activity; service plans and households are loaded as dimensions.
+PEOPLE_TABLES = ("pco_reference", "pco_people", "pco_person_details", "pco_checkin_records")
+
+
 def pco_raw_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Stage every primary-system record type into its own table, partitioned by extraction day.
 
-    Returns rows read and distinct ids per record type and UTC extraction date
-    (types without a staging spec are counted but not staged).
+    Returns rows read and distinct ids per record type and UTC extraction date.
     """
     wh = Warehouse(spark, source_dir)
     target = target_dir or run_folder(spark, "pco_raw_load")
-    for record_type in ENVELOPE_SPECS:
+    for record_type in (t for table in PEOPLE_TABLES for t in ENVELOPE_TABLES[table]):
         staged = wh.staged(record_type).withColumn("extract_date", F.to_date("extracted_at"))
         write_table(staged, f"{target}/{record_type}", ["extract_date"], ["raw_id"])
     landed = None
-    for table in ENVELOPE_TABLES:
+    for table in PEOPLE_TABLES:
         part = wh.landing.envelope(table).select("type", "id", "_extracted_at")
         landed = part if landed is None else landed.unionByName(part)
     return landed.groupBy(F.col("type").alias("record_type"), F.to_date("_extracted_at").alias("extract_date")).agg(
@@ -162,15 +207,41 @@ def raw_incremental_merge(
     """
     wh = Warehouse(spark, source_dir)
     records = wh.landing.envelope("pco_people").select("id", "_raw_id", "_extracted_at", "_generation_id")
-    if cutoff is None:
-        bounds = records.agg(F.min("_extracted_at"), F.max("_extracted_at")).first()
-        cutoff = bounds[0] + (bounds[1] - bounds[0]) / 2
-    current, batch = history.split_at(records, cutoff)
+    current, batch = history.split_at(records, cutoff or _midpoint(records))
     table = VersionedTable(spark, target_dir or run_folder(spark, "raw_incremental_merge"), ["id"],
                            ["_extracted_at", "_generation_id", "_raw_id"])
     return history.incremental_merge(table, current, [batch])
 
 
+def _midpoint(records: DataFrame) -> dt.datetime | None:
+    """Halfway between the first and the last landing."""
+    first, last = records.agg(F.min("_extracted_at"), F.max("_extracted_at")).first()
+    return first and first + (last - first) / 2
+
+
+def _merge_sources(wh: Warehouse, cutoff: str | dt.datetime | None, target: str) -> DataFrame:
+    """Merge all API sources under ``target``, let ``wh`` read the merged tables and report on them."""
+    landed = Landing(wh.spark, wh.landing.root, wh.landing.fmt)
+    tables = history.merge_current_state(landed, cutoff or _midpoint(landed.envelope("pco_people")), target)
+    wh.landing.elsewhere = {name: table.latest_commit()["path"] for name, table in tables.items()}
+    return history.current_state_report(landed, tables)
+
+
+def current_state_load(
+    spark: SparkSession, source_dir: str, cutoff: str | dt.datetime | None = None, target_dir: str | None = None
+) -> DataFrame:
+    """Merge the landings of every API source into current-state tables and rebuild the person dimension from them.
+
+    What landed before ``cutoff`` (by default the midpoint of the person landings) is merged first, the
+    rest as the new batch.  Run again on the same ``target_dir`` it resumes from the saved cursors.
+    """
+    wh = Warehouse(spark, source_dir)
+    target = target_dir or run_folder(spark, "current_state_load")
+    report = _merge_sources(wh, cutoff, f"{target}/current")
+    wh.store("person_dimension", f"{target}/person_dimension")
+    return report
+
+
 # ---------------------------------------------------------------- identity
 
 
@@ -202,7 +273,7 @@ def person_links(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def best_link_per_person(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each linked person's single best user match."""
-    return identity.best_link_per_person(Warehouse(spark, source_dir).person_links)
+    return Warehouse(spark, source_dir).best_links
 
 
 def person_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -244,6 +315,28 @@ def approx_name_frequency_top(spark: SparkSession, source_dir: str, k: int = 100
     return identity.name_frequency_top(wh.persons, wh.users, k)
 
 
+# Table name to the warehouse model it holds, in the order in which they build on each other.
+IDENTITY_TABLES = {
+    "people": "Person",
+    "emails": "Email",
+    "phone_numbers": "PhoneNumber",
+    "addresses": "Address",
+    "users": "es_users",
+    "campus_dimension": "campus_dimension",
+    "person_custom_fields": "person_custom_fields",
+    "latest_contacts": "latest_contacts",
+    "person_links": "person_links",
+    "person_dimension": "person_dimension",
+}
+ATTENDANCE_TABLES = {f"stage_{label}": tab for tab, label in SHEET_TAB_NAMES.items()} | {
+    name: name
+    for name in (
+        "roster_chains attendance_resolved membership_windows village_dimension village_member_dimension "
+        "submission_facts gathering_facts attendance_facts"
+    ).split()
+}
+
+
 def identity_build(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -253,28 +346,7 @@ def identity_build(
     """
     wh = warehouse or Warehouse(spark, source_dir)
     target = target_dir or run_folder(spark, "identity_build")
-    written = {}
-    for name, df in {
-        "people": wh.persons,
-        "emails": wh.current("Email"),
-        "users": wh.users,
-        "campus_dimension": wh.campus_dimension,
-        "person_custom_fields": wh.person_custom_fields,
-        "latest_contacts": wh.latest_contacts,
-    }.items():
-        written[name] = write_table(df, f"{target}/{name}")
-    links = spark.read.parquet(write_table(wh.person_links, f"{target}/person_links"))
-    written["person_links"] = f"{target}/person_links"
-    people = spark.read.parquet(written["people"])
-    users = spark.read.parquet(written["users"])
-    dim = identity.person_dimension(
-        people, users, links, spark.read.parquet(written["latest_contacts"]),
-        spark.read.parquet(written["person_custom_fields"]),
-    )
-    written["person_dimension"] = write_table(dim, f"{target}/person_dimension")
-    wh.use_table("person_links", links)
-    wh.use_table("person_dimension", spark.read.parquet(written["person_dimension"]))
-    return _report_of(written, spark)
+    return _report_of({table: wh.store(model, f"{target}/{table}") for table, model in IDENTITY_TABLES.items()}, spark)
 
 
 # ---------------------------------------------------------------- attendance
@@ -326,17 +398,7 @@ def attendance_build(
     """
     wh = warehouse or Warehouse(spark, source_dir)
     target = target_dir or run_folder(spark, "attendance_build")
-    written = {}
-    for tab, label in SHEET_TAB_NAMES.items():
-        path = write_table(wh.sheet(tab), f"{target}/stage_{label}")
-        wh.use_table(tab, spark.read.parquet(path))
-        written[f"stage_{label}"] = path
-    written.update(wh.persist_core(target))
-    for name in ("village_dimension", "village_member_dimension", "submission_facts", "gathering_facts",
-                 "attendance_facts"):
-        written[name] = write_table(getattr(wh, name), f"{target}/{name}")
-        wh.use_table(name, spark.read.parquet(written[name]))
-    return _report_of(written, spark)
+    return _report_of({table: wh.store(model, f"{target}/{table}") for table, model in ATTENDANCE_TABLES.items()}, spark)
 
 
 # ---------------------------------------------------------------- marts
@@ -350,13 +412,13 @@ def person_engagement(spark: SparkSession, source_dir: str, as_of: dt.date | str
 def campus_group_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per campus: distinct groups meeting at its location."""
     wh = Warehouse(spark, source_dir)
-    return marts.campus_group_summary(wh.campus_dimension, wh.current_export("es_groups"))
+    return marts.campus_group_summary(wh.campus_dimension, wh.current("es_groups"))
 
 
 def group_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per group: campus of its first site and users whose group list mentions it."""
     wh = Warehouse(spark, source_dir)
-    return marts.group_summary(wh.current_export("es_groups"), wh.campus_dimension, wh.users)
+    return marts.group_summary(wh.current("es_groups"), wh.campus_dimension, wh.users)
 
 
 def weekly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -367,11 +429,7 @@ def weekly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def village_trends(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Per gathering: its place in the village's series."""
-    return Warehouse(spark, source_dir).village_trends(as_of).select(
-        "gathering_key", "village_id", "gathering_date", "attendee_count", "gathering_number", "previous_date",
-        "previous_count", "days_since_previous", "attendee_change", "trailing_avg", "is_latest",
-        "days_since_village_met", "differs_from_reported",
-    )
+    return Warehouse(spark, source_dir).village_trends(as_of).select(marts.VILLAGE_TREND_COLUMNS)
 
 
 def member_engagement(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
@@ -386,21 +444,51 @@ def activity_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.activity_totals(wh.current("Headcount"), wh.current("CheckIn"))
 
 
+def newcomer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's first-time visitors and how many of them check in again in every later month."""
+    return followup.newcomer_retention(Warehouse(spark, source_dir).current("CheckIn"))
+
+
+def person_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each person's first visit, first service, baptism and ownership as a dated series."""
+    wh = Warehouse(spark, source_dir)
+    return followup.person_milestones(wh.persons, wh.current("CheckIn"), wh.person_custom_fields)
+
+
+def duplicate_person_clusters(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Review table of people who were probably entered more than once."""
+    wh = Warehouse(spark, source_dir)
+    clusters = followup.duplicate_person_clusters(wh.persons, wh.current("Email"), wh.current("PhoneNumber"))
+    return _stored(clusters, "duplicate_person_clusters", target_dir)
+
+
+def service_staffing_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People scheduled to serve and positions still open, per service type and week."""
+    wh = Warehouse(spark, source_dir)
+    return followup.service_staffing_weekly(wh.current("Plan"), wh.current("ServiceType"))
+
+
 def engagement_marts_build(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Rebuild every engagement, trend and summary mart in one run.
 
-    The core models come from the warehouse, which checkpoints them once (or, when
-    shared with the builds, reads the tables they wrote).
+    With a ``warehouse`` that other builds share, the marts read the tables these wrote.
     """
     wh = warehouse or Warehouse(spark, source_dir)
     target = target_dir or run_folder(spark, "engagement_marts_build")
+    core = ["CheckIn", "Headcount"]
+    if warehouse is None:
+        core += ["roster_chains", "attendance_resolved", "membership_windows", "gathering_facts", "attendance_facts"]
+    for model in core:
+        wh.store(model, f"{target}/core/{model}")
     gath = wh.gathering_facts
     facts = wh.attendance_facts
     as_of = wh.attendance_as_of()
     written = {
-        "village_trends": write_table(marts.village_trends(gath, as_of), f"{target}/village_trends"),
+        "village_trends": write_table(
+            marts.village_trends(gath, as_of).select(marts.VILLAGE_TREND_COLUMNS), f"{target}/village_trends"
+        ),
         "member_engagement": write_table(
             marts.member_engagement(facts, wh.roster_chains, as_of), f"{target}/member_engagement"
         ),
@@ -409,11 +497,11 @@ def engagement_marts_build(
             marts.weekly_trends(wh.current("Headcount"), wh.current("CheckIn")), f"{target}/weekly_trends"
         ),
         "campus_group_summary": write_table(
-            marts.campus_group_summary(wh.campus_dimension, wh.current_export("es_groups")),
+            marts.campus_group_summary(wh.campus_dimension, wh.current("es_groups")),
             f"{target}/campus_group_summary",
         ),
         "group_summary": write_table(
-            marts.group_summary(wh.current_export("es_groups"), wh.campus_dimension, wh.users),
+            marts.group_summary(wh.current("es_groups"), wh.campus_dimension, wh.users),
             f"{target}/group_summary",
         ),
         "activity_totals": write_table(
@@ -477,6 +565,22 @@ def villages_without_gatherings(spark: SparkSession, source_dir: str) -> DataFra
     return reports.villages_without_gatherings(wh.sheet("shep_villages"), wh.sheet("shep_submissions"))
 
 
+def villages_never_met_by_church(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Villages that have not met since they were created, church by church, lines added later included."""
+    wh = Warehouse(spark, source_dir)
+    added = {tab: clean_sheet(wh.landing.added_lines(tab), tab, wh.zone) for tab in ("shep_villages", "shep_submissions")}
+    return followup.villages_never_met_by_church(
+        followup.with_added_villages(wh.sheet("shep_villages"), added["shep_villages"]),
+        wh.sheet("shep_submissions").unionByName(added["shep_submissions"]),
+        wh.sheet("shep_churches"),
+    )
+
+
+def error_log_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of the workbook's error tab per week, church and severity."""
+    return followup.error_log_review(Warehouse(spark, source_dir).landing.sheet("shep_errors"))
+
+
 def member_drift_forecast(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Probability that each current member will be drifting within four weeks, learnt from past periods."""
     wh = Warehouse(spark, source_dir)
@@ -576,6 +680,8 @@ def _check_tables(wh: Warehouse) -> dict[str, DataFrame]:
 def quality_suite(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every declared check plus the custom ones: failing values and counts per check."""
     wh = warehouse or Warehouse(spark, source_dir)
+    if warehouse is None:
+        attendance_build(spark, source_dir, warehouse=wh)
     extra = {
         "campus_resolved": lambda: quality.check_campus_resolved(wh.village_dimension),
         "within_window": lambda: quality.check_within_window(wh.attendance_resolved, wh.membership_windows),
@@ -612,44 +718,78 @@ def approx_weekly_distinct_people(spark: SparkSession, source_dir: str) -> DataF
     return history.approx_weekly_distinct_people(Warehouse(spark, source_dir).current("CheckIn"))
 
 
-def report_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish built tables as SQL views; list the views with row counts."""
-    wh = Warehouse(spark, source_dir)
-    names = publish_views(spark, {
-        "villages": wh.sheet("shep_villages"),
-        "village_dimension": wh.village_dimension,
-        "gathering_facts": wh.gathering_facts,
-        "membership_windows": wh.membership_windows,
-    })
-    return spark.sql(
-        " UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS rows FROM {n}" for n in names)
-    )
+def _row_counts(spark: SparkSession, names: list[str], name_column: str, count_column: str) -> DataFrame:
+    counts = [spark.table(n).agg(F.count(F.lit(1)).alias(count_column)).select(F.lit(n).alias(name_column), count_column) for n in names]
+    return reduce(DataFrame.unionByName, counts)
 
 
-def daily_refresh(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """End to end: merge landed batches, load sources, rebuild identity, attendance and marts, run checks."""
-    target = target_dir or run_folder(spark, "daily_refresh")
+def report_views_publish(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Store the typed villages tab and the village dimension and publish them as views; list these with row counts."""
     wh = Warehouse(spark, source_dir)
-    reports_ = [
-        raw_incremental_merge(spark, source_dir, target_dir=f"{target}/raw_people").agg(
-            F.count(F.lit(1)).alias("rows")
-        ).select(F.lit("raw_people").alias("table_name"), "rows", F.lit(f"{target}/raw_people").alias("path")),
+    target = target_dir or run_folder(spark, "report_views_publish")
+    models = {"villages": "shep_villages", "village_dimension": "village_dimension"}
+    names = publish_views(spark, {name: wh.store(model, f"{target}/{name}") for name, model in models.items()})
+    return _row_counts(spark, names, "view_name", "rows")
+
+
+def _build_all(spark: SparkSession, source_dir: str, wh: Warehouse, target: str) -> list[DataFrame]:
+    """Build identity, attendance and marts on one warehouse, each reading what the ones before it wrote."""
+    return [
         identity_build(spark, source_dir, f"{target}/identity", wh),
         attendance_build(spark, source_dir, f"{target}/attendance", wh),
         engagement_marts_build(spark, source_dir, f"{target}/marts", wh),
     ]
-    checks = quality_suite(spark, source_dir, wh)
-    checks_path = write_table(checks, f"{target}/quality")
-    out = reports_[0]
-    for r in reports_[1:]:
-        out = out.unionByName(r)
-    return out.unionByName(
-        spark.read.parquet(checks_path).filter("occurrences > 0").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("quality_failures").alias("table_name"), "rows", F.lit(checks_path).alias("path")
-        )
-    )
 
 
+# Folder of a full build to the tables that analysts query from it.
+PUBLISHED = {
+    "identity": ["campus_dimension", "person_links", "person_dimension"],
+    "attendance": ["village_dimension", "village_member_dimension", "submission_facts", "gathering_facts", "attendance_facts"],
+    "marts": ["person_engagement", "campus_group_summary", "group_summary", "weekly_trends", "village_trends", "member_engagement"],
+}
+
+
+def core_tables_publish(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Build every dimension, fact and mart and publish each under its own name for SQL, with its row count.
+
+    The names are views over the written tables.  The member dimension is published but not counted.
+    """
+    target = target_dir or run_folder(spark, "core_tables_publish")
+    _build_all(spark, source_dir, Warehouse(spark, source_dir), target)
+    names = publish_views(spark, {t: f"{target}/{folder}/{t}" for folder, tables in PUBLISHED.items() for t in tables})
+    return _row_counts(spark, [n for n in names if n != "village_member_dimension"], "table_name", "row_count")
+
+
+def warehouse_table_checks(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Build all tables, run the checks declared on them and report every check with its number of failures."""
+    target = target_dir or run_folder(spark, "warehouse_table_checks")
+    _build_all(spark, source_dir, Warehouse(spark, source_dir), target)
+    folders = PUBLISHED | {"attendance": [*PUBLISHED["attendance"], "roster_chains", "membership_windows"]}
+    tables = {t: spark.read.parquet(f"{target}/{folder}/{t}") for folder, names in folders.items() for t in names}
+    return quality.count_failures(tables)
+
+
+# Sources that no build reads, loaded as dimensions and facts of their own.
+OTHER_SOURCES = ("CheckInEvent", "Household", "ServiceType", "Team", "Plan", "es_groups", "es_locations", "es_teams", "es_courses", "es_events")
+
+
+def daily_refresh(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """End to end: merge landed batches, load all sources from the merged tables, rebuild, publish and check.
+
+    Reports each table with its rows and path; the last row counts failing checks.
+    """
+    target = target_dir or run_folder(spark, "daily_refresh")
+    wh = Warehouse(spark, source_dir)
+    _merge_sources(wh, None, f"{target}/current")
+    loaded = _report_of({name: wh.store(name, f"{target}/sources/{name}") for name in OTHER_SOURCES}, spark)
+    built = _build_all(spark, source_dir, wh, target)
+    publish_views(spark, {t: f"{target}/{folder}/{t}" for folder, tables in PUBLISHED.items() for t in tables})
+    checks = write_table(quality_suite(spark, source_dir, wh), f"{target}/quality")
+    failures = spark.read.parquet(checks).filter("occurrences > 0").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("quality_failures").alias("table_name"), "rows", F.lit(checks).alias("path")
+    )
+    return reduce(DataFrame.unionByName, [loaded, *built, failures])
+
 
 # ---------------------------------------------------------------- streams
 

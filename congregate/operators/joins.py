@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of the left side per salt bucket when a hot key is split across tasks.
+# Rows of one side per salt bucket when a hot key is split across tasks.
 ROWS_PER_SALT = 4096
 
 
@@ -22,36 +22,49 @@ def salted_pair_join(
     right: DataFrame,
     keys: Sequence[str],
     left_id: str,
-    key_stats: DataFrame,
-    left_count: str,
+    right_id: str,
     rows_per_salt: int = ROWS_PER_SALT,
-    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Inner equi-join on ``keys`` where one key value may hold a large share of both sides.
-
-    ``key_stats`` has one row per key value with ``left_count`` (rows of that key
-    on the left).  A key with many left rows is split into
-    ``ceil(left_count / rows_per_salt)`` buckets: each left row goes to one
-    bucket by a hash of its id, each right row is copied into every bucket of
-    its key.  The join output is unchanged; the work for one hot key is spread
-    over many tasks instead of one.  Copies grow with the output, never beyond it.
-    ``carry`` names columns of ``key_stats`` to attach to the output (through the
-    left side), so the pairs need no further join on the hot key.
+    """Inner equi-join on ``keys`` where one key value may hold a large share of either side.
+
+    A key's rows are split into ``ceil(rows / rows_per_salt)`` buckets on each side, by a hash of the
+    row's id, and every left bucket meets every right bucket in a task of its own.  The output is that
+    of a plain join; the copies made are fewer than the pairs put out.
     """
-    salts = key_stats.select(
-        *keys,
-        *carry,
-        F.greatest(F.lit(1), F.ceil(F.col(left_count) / F.lit(rows_per_salt))).cast("int").alias("_salts"),
-    )
-    left_salted = left.join(salts, list(keys), "inner").withColumn(
-        "_salt", F.pmod(F.xxhash64(F.col(left_id)), F.col("_salts").cast("long")).cast("int")
-    )
-    right_salted = right.join(salts.select(*keys, "_salts"), list(keys), "inner").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    keys = list(keys)
+
+    def buckets(count: str):
+        return F.ceil(F.col(count) / F.lit(rows_per_salt)).cast("int")
+
+    def bucket_of(row_id: str, count: str):
+        return F.pmod(F.xxhash64(row_id), buckets(count).cast("long")).cast("int")
+
+    def each_bucket(count: str):
+        return F.explode(F.sequence(F.lit(0), buckets(count) - 1))
+
+    sizes = (
+        left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_left"))
+        .join(right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_right")), keys, "inner")
     )
-    return left_salted.drop("_salts").join(right_salted.drop("_salts"), [*keys, "_salt"], "inner").drop("_salt")
+    spread_left = left.join(sizes, keys, "inner").withColumn("_l", bucket_of(left_id, "_left")).withColumn("_r", each_bucket("_right"))
+    spread_right = right.join(sizes, keys, "inner").withColumn("_r", bucket_of(right_id, "_right")).withColumn("_l", each_bucket("_left"))
+    return spread_left.drop("_left", "_right").join(spread_right.drop("_left", "_right"), [*keys, "_l", "_r"], "inner").drop("_l", "_r")
+
 
+def containing(texts: DataFrame, text: str, words: DataFrame, word: str) -> DataFrame:
+    """Distinct (text, word) pairs where the text contains the word; empty words match nothing.
 
+    Only substrings as long as some word are formed, so the join is on equality.
+    """
+    lengths = words.select(F.length(word).alias("_n")).distinct()
+    sized = (
+        texts.filter(F.col(text) != "").select(text).distinct()
+        .select(text, F.explode(F.sequence(F.lit(1), F.length(text))).alias("_n"))
+        .join(lengths, "_n")
+    )
+    starts = F.sequence(F.lit(1), F.length(text) - F.col("_n") + 1)
+    pieces = sized.select(text, F.explode(F.transform(starts, lambda at: F.substring(text, at, F.col("_n")))).alias(word))
+    return pieces.distinct().join(words.select(word).distinct(), word).select(text, word)
 
 
 def split_list(text: Column, sep: str = ",") -> Column:

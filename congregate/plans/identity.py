@@ -10,7 +10,8 @@ Inputs are *current* rows (each record once, as its newest landing):
 Links are made by an email pass, then a name pass for whoever is left.  Name
 pairs grow as the product of how common a name is on each side, so the name
 join is salted by key frequency (:func:`congregate.operators.joins.salted_pair_join`)
-and never caps or samples pairs.
+and never caps or samples pairs.  Whoever needs only the best user of each person
+gets it from users folded by name and campus (:func:`best_links`), without pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from congregate.functions.keys import digits_key, normalise
-from congregate.operators.joins import salted_pair_join
+from congregate.operators.joins import ROWS_PER_SALT, containing, salted_pair_join, split_list
 from congregate.operators.rows import greatest_per_key
 
 # Campus name to location name pairs (lower case) accepted besides equal names.
@@ -166,12 +167,58 @@ def latest_contact_per_person(emails: DataFrame, phones: DataFrame, addresses: D
     )
 
 
-def _person_locations(campus_dim: DataFrame) -> DataFrame:
-    """Location ids of each person campus (a campus may map to several)."""
+NAME = ["first_key", "last_key"]
+
+
+def _person_keys(persons: DataFrame) -> DataFrame:
+    return persons.select(
+        "pco_person_id", "pco_campus_id", normalise("first_name").alias("first_key"), normalise("last_name").alias("last_key")
+    )
+
+
+def _user_keys(users: DataFrame) -> DataFrame:
+    return users.select(
+        "es_user_id",
+        "site",
+        normalise("first_name").alias("first_key"),
+        normalise("last_name").alias("last_key"),
+        normalise("username").alias("email_key"),
+    )
+
+
+def _person_emails(persons: DataFrame, emails: DataFrame) -> DataFrame:
+    """Qualifying emails of persons that exist."""
     return (
-        campus_dim.filter(F.col("es_location_id").isNotNull())
-        .groupBy("pco_campus_id")
-        .agg(F.collect_set("es_location_id").alias("_locations"))
+        qualifying_emails(emails)
+        .select("pco_person_id", "email_key")
+        .distinct()
+        .join(persons.select("pco_person_id"), "pco_person_id", "left_semi")
+    )
+
+
+def _for_name_pass(people: DataFrame, accounts: DataFrame, person_emails: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Persons and users without an email link."""
+    linked = person_emails.join(accounts.select("email_key"), "email_key", "left_semi")
+    return (
+        people.join(linked.select("pco_person_id"), "pco_person_id", "left_anti"),
+        accounts.join(person_emails.select("email_key"), "email_key", "left_anti"),
+    )
+
+
+def _name_counts(people: DataFrame, accounts: DataFrame) -> DataFrame:
+    """How many persons and how many users bear each name found on both sides."""
+    return (
+        people.groupBy(*NAME).agg(F.count(F.lit(1)).alias("pco_count"))
+        .join(accounts.groupBy(*NAME).agg(F.count(F.lit(1)).alias("es_count")), NAME, "inner")
+    )
+
+
+def _name_confidence() -> Column:
+    unique_pco, unique_es = F.col("pco_count") == 1, F.col("es_count") == 1
+    return (
+        F.when(unique_pco & unique_es, F.lit("exact"))
+        .when(unique_pco | unique_es, F.when(F.col("campus_match"), "exact").otherwise("likely"))
+        .otherwise(F.when(F.col("campus_match"), "likely").otherwise("ambiguous"))
     )
 
 
@@ -180,7 +227,7 @@ def person_links(
     emails: DataFrame,
     users: DataFrame,
     campus_dim: DataFrame,
-    rows_per_salt: int | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
     site_match: str = "substring",
 ) -> DataFrame:
     """Candidate person-user links with method, confidence, campus flag and name frequencies.
@@ -189,28 +236,11 @@ def person_links(
     location id: as a substring by default (so site ``170`` contains ``70``), or
     with ``site_match="token"`` as one whole comma-separated item.
     """
-    person_keys = persons.select(
-        "pco_person_id",
-        "pco_campus_id",
-        normalise("first_name").alias("first_key"),
-        normalise("last_name").alias("last_key"),
-    )
-    user_keys = users.select(
-        "es_user_id",
-        F.col("site"),
-        normalise("first_name").alias("first_key"),
-        normalise("last_name").alias("last_key"),
-        normalise("username").alias("email_key"),
-    )
-
-    # Email pass: any qualifying email equal to the username, for persons that exist.
-    person_emails = (
-        qualifying_emails(emails)
-        .select("pco_person_id", "email_key")
-        .join(persons.select("pco_person_id"), "pco_person_id", "left_semi")
-    )
+    people, accounts = _person_keys(persons), _user_keys(users)
+    person_emails = _person_emails(persons, emails)
+    by_email = accounts.filter(F.col("email_key").isNotNull()).select("es_user_id", "email_key")
     email_links = (
-        person_emails.join(user_keys.select("es_user_id", "email_key"), "email_key", "inner")
+        salted_pair_join(person_emails, by_email, ["email_key"], "pco_person_id", "es_user_id", rows_per_salt)
         .select("pco_person_id", "es_user_id")
         .distinct()
         .select(
@@ -224,48 +254,84 @@ def person_links(
         )
     )
 
-    # Name pass, for persons and users with no email link.  Frequencies count everyone.
-    name = ["first_key", "last_key"]
-    pco_counts = person_keys.groupBy(*name).agg(F.count(F.lit(1)).alias("pco_count"))
-    es_counts = user_keys.groupBy(*name).agg(F.count(F.lit(1)).alias("es_count"))
-    key_stats = pco_counts.join(es_counts, name, "inner")
-    left = person_keys.join(email_links.select("pco_person_id"), "pco_person_id", "left_anti")
-    right = user_keys.join(email_links.select("es_user_id"), "es_user_id", "left_anti")
-    extra = {"rows_per_salt": rows_per_salt} if rows_per_salt else {}
-    pairs = salted_pair_join(
-        left, right.drop("email_key"), name, "pco_person_id", key_stats, "pco_count",
-        carry=["pco_count", "es_count"], **extra,
+    # Name pass.  Frequencies count everyone, and each person brings its campus's locations along.
+    left, right = _for_name_pass(people, accounts, person_emails)
+    locations = (
+        campus_dim.filter(F.col("es_location_id").isNotNull())
+        .groupBy("pco_campus_id")
+        .agg(F.collect_set("es_location_id").alias("locations"))
     )
-
-    locations = _person_locations(campus_dim)
-    with_campus = pairs.join(locations, "pco_campus_id", "left")
-    sites = F.transform(F.split(F.col("site"), ","), lambda item: F.trim(item))
+    left = left.join(_name_counts(people, accounts), NAME, "inner").join(locations, "pco_campus_id", "left")
+    pairs = salted_pair_join(left, right.drop("email_key"), NAME, "pco_person_id", "es_user_id", rows_per_salt)
+    sites = split_list(F.col("site"))
 
     def contains(loc: Column) -> Column:
         return F.array_contains(sites, loc) if site_match == "token" else F.col("site").contains(loc)
 
-    campus_match = F.coalesce(F.exists(F.col("_locations"), contains), F.lit(False))
-    unique_pco = F.col("pco_count") == 1
-    unique_es = F.col("es_count") == 1
-    confidence = (
-        F.when(unique_pco & unique_es, F.lit("exact"))
-        .when(unique_pco | unique_es, F.when(F.col("campus_match"), "exact").otherwise("likely"))
-        .otherwise(F.when(F.col("campus_match"), "likely").otherwise("ambiguous"))
+    name_links = pairs.withColumn(
+        "campus_match", F.coalesce(F.exists(F.col("locations"), contains), F.lit(False))
+    ).select(
+        "pco_person_id",
+        "es_user_id",
+        F.lit("name").alias("match_method"),
+        _name_confidence().alias("match_confidence"),
+        "campus_match",
+        "pco_count",
+        "es_count",
     )
-    name_links = (
-        with_campus.withColumn("campus_match", campus_match)
-        .withColumn("match_confidence", confidence)
+    return email_links.unionByName(name_links)
+
+
+def best_links(persons: DataFrame, emails: DataFrame, users: DataFrame, campus_dim: DataFrame) -> DataFrame:
+    """What :func:`best_link_per_person` picks from all links, without forming them.
+
+    All links of one name share its frequencies, so a user at the person's campus always ranks before
+    one elsewhere.  It is enough to know the greatest user id per name and per name and campus.
+    """
+    people, accounts = _person_keys(persons), _user_keys(users)
+    person_emails = _person_emails(persons, emails)
+    by_email = (
+        person_emails.join(accounts.groupBy("email_key").agg(F.max("es_user_id").alias("user")), "email_key", "inner")
+        .groupBy("pco_person_id")
+        .agg(F.max("user").alias("es_user_id"))
         .select(
             "pco_person_id",
             "es_user_id",
+            F.lit("email").alias("match_method"),
+            F.lit("exact").alias("match_confidence"),
+            F.lit(None).cast("boolean").alias("campus_match"),
+        )
+    )
+    left, right = _for_name_pass(people, accounts, person_emails)
+    anywhere = right.groupBy(*NAME).agg(F.max("es_user_id").alias("any_user"))
+    places = campus_dim.filter(F.col("es_location_id").isNotNull()).select("pco_campus_id", "es_location_id")
+    site_campus = containing(accounts, "site", places, "es_location_id").join(places, "es_location_id").select("site", "pco_campus_id").distinct()
+    at_campus = (
+        right.groupBy(*NAME, "site").agg(F.max("es_user_id").alias("user"))
+        .join(site_campus, "site", "inner")
+        .groupBy(*NAME, "pco_campus_id")
+        .agg(F.max("user").alias("campus_user"))
+    )
+    by_name = (
+        left.join(anywhere.join(_name_counts(people, accounts), NAME, "inner"), NAME, "inner")
+        .join(at_campus, [*NAME, "pco_campus_id"], "left")
+        .withColumn("campus_match", F.col("campus_user").isNotNull())
+        .select(
+            "pco_person_id",
+            F.coalesce("campus_user", "any_user").alias("es_user_id"),
             F.lit("name").alias("match_method"),
-            "match_confidence",
+            _name_confidence().alias("match_confidence"),
             "campus_match",
-            "pco_count",
-            "es_count",
         )
     )
-    return email_links.unionByName(name_links)
+    return by_email.unionByName(by_name)
+
+
+def unlinked_users(persons: DataFrame, emails: DataFrame, users: DataFrame) -> DataFrame:
+    """Users that :func:`person_links` links to nobody."""
+    left, right = _for_name_pass(_person_keys(persons), _user_keys(users), _person_emails(persons, emails))
+    alone = right.join(left.select(*NAME), NAME, "left_anti")
+    return users.join(alone.select("es_user_id"), "es_user_id", "left_semi")
 
 
 def _rank(column: str, ranks: dict[str, int]) -> Column:
@@ -293,13 +359,13 @@ def best_link_per_person(links: DataFrame) -> DataFrame:
 
 def person_dimension(
     persons: DataFrame,
-    users: DataFrame,
-    links: DataFrame,
+    best: DataFrame,
+    unlinked: DataFrame,
     contacts: DataFrame,
     custom_fields: DataFrame,
 ) -> DataFrame:
-    """Every person with contacts and best match, plus users that appear in no link at all."""
-    best = best_link_per_person(links).select("pco_person_id", "es_user_id", "match_method", "match_confidence")
+    """Every person with contacts and best match, plus the users linked to nobody."""
+    best = best.select("pco_person_id", "es_user_id", "match_method", "match_confidence")
     pco = (
         persons.select("pco_person_id", "first_name", "last_name", "full_name", "pco_campus_id")
         .join(best, "pco_person_id", "left")
@@ -307,7 +373,7 @@ def person_dimension(
         .join(custom_fields.select("pco_person_id", "baptism_site"), "pco_person_id", "left")
         .withColumn("primary_source", F.lit("pco"))
     )
-    es_only = users.join(links.select("es_user_id"), "es_user_id", "left_anti").select(
+    es_only = unlinked.select(
         F.lit("es_only").alias("primary_source"),
         F.lit(None).cast("string").alias("pco_person_id"),
         "es_user_id",
@@ -392,10 +458,9 @@ def fuzzy_name_candidates(persons: DataFrame, users: DataFrame) -> DataFrame:
         .distinct()
         .filter(F.levenshtein("pco_first_key", "es_first_key") == 1)
     )
-    return (
-        triples.join(p, ["last_key", "pco_first_key"], "inner")
-        .join(u, ["last_key", "es_first_key"], "inner")
-        .select("pco_person_id", "es_user_id", "pco_first_key", "es_first_key", "last_key")
+    people = triples.join(p, ["last_key", "pco_first_key"], "inner")
+    return salted_pair_join(people, u, ["last_key", "es_first_key"], "pco_person_id", "es_user_id").select(
+        "pco_person_id", "es_user_id", "pco_first_key", "es_first_key", "last_key"
     )
 
 
@@ -415,7 +480,9 @@ def phone_match_candidates(phones: DataFrame, users: DataFrame) -> DataFrame:
         .filter(F.col("phone_key").isNotNull())
         .distinct()
     )
-    return person_keys.join(user_keys, "phone_key", "inner").select("pco_person_id", "es_user_id", "phone_key")
+    return salted_pair_join(person_keys, user_keys, ["phone_key"], "pco_person_id", "es_user_id").select(
+        "pco_person_id", "es_user_id", "phone_key"
+    )
 
 
 def name_frequency_top(persons: DataFrame, users: DataFrame, k: int = 100) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from congregate.functions.keys import week_start
-from congregate.operators.joins import escape_like, first_list_item, split_list
+from congregate.operators.joins import containing, escape_like, first_list_item, split_list
 
 
 def _date(value: dt.date | str) -> Column:
@@ -99,14 +99,7 @@ def group_summary(groups: DataFrame, campus_dim: DataFrame, users: DataFrame, mo
         as_pattern = F.col("group_name").rlike("[,%_]") | (F.col("group_name") == "")
         plain, patterns = names.filter(~as_pattern), names.filter(as_pattern)
         items = distinct_texts.select("current_groups", F.explode(F.array_distinct(F.split("current_groups", ","))).alias("item"))
-        lengths = plain.select(F.length("group_name").alias("n")).distinct()
-        pieces = (
-            items.select("item").distinct().select("item", F.explode(F.sequence(F.lit(1), F.length("item") + 1)).alias("n"))
-            .filter(F.col("n") <= F.length("item")).join(lengths, "n")
-            .select("item", F.explode(F.transform(F.sequence(F.lit(1), F.length("item") - F.col("n") + 1),
-                                                  lambda at: F.substring("item", at, F.col("n")))).alias("group_name"))
-        )
-        by_item = pieces.join(plain, "group_name").select("item", "es_group_id").distinct()
+        by_item = containing(items, "item", plain, "group_name").join(plain, "group_name").select("item", "es_group_id").distinct()
         pattern = F.concat(F.lit("%"), escape_like(F.col("group_name")), F.lit("%"))
         text_matches = (
             items.join(by_item, "item").select("current_groups", "es_group_id")
@@ -183,6 +176,13 @@ def activity_totals(headcounts: DataFrame, check_ins: DataFrame) -> DataFrame:
     )
 
 
+# What the published series of a village holds; reports read further columns of the gathering.
+VILLAGE_TREND_COLUMNS = (
+    "gathering_key village_id gathering_date attendee_count gathering_number previous_date previous_count "
+    "days_since_previous attendee_change trailing_avg is_latest days_since_village_met differs_from_reported"
+).split()
+
+
 def village_trends(gathering_rows: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Each gathering's place in its village's series (one partitioning, one sort)."""
     by_village = Window.partitionBy("village_id")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -209,3 +210,51 @@ def run_checks(
     return every.join(failed, "check", "left").select(
         "check", "value", F.coalesce("occurrences", F.lit(0)).cast("bigint").alias("occurrences")
     )
+
+
+def _core_checks(spec: str, kinds: tuple[str, ...]) -> list[Check]:
+    return [Check(kind, *item.split(".")) for item in spec.split() for kind in kinds]
+
+
+# The declared checks on identity tables, core tables and marts.
+TABLE_CHECKS = (
+    *_core_checks(
+        "campus_dimension.pco_campus_id campus_group_summary.pco_campus_id group_summary.es_group_id "
+        "weekly_trends.week_start roster_chains.person_local_id membership_windows.person_local_id "
+        "village_dimension.village_id submission_facts.submission_id gathering_facts.gathering_key "
+        "attendance_facts.attendance_key village_trends.gathering_key member_engagement.person_local_id",
+        ("unique", "not_null"),
+    ),
+    *_core_checks(
+        "person_links.pco_person_id person_links.es_user_id person_engagement.person_id "
+        "roster_chains.current_person_local_id membership_windows.window_start village_dimension.church_code "
+        "gathering_facts.village_id gathering_facts.gathering_date attendance_facts.person_local_id "
+        "attendance_facts.attended village_trends.village_id village_trends.gathering_date "
+        "member_engagement.village_id member_engagement.status",
+        ("not_null",),
+    ),
+    Check("references", "gathering_facts", "village_id", parent="village_dimension", parent_key="village_id"),
+    Check("references", "attendance_facts", "person_local_id", parent="roster_chains", parent_key="person_local_id"),
+    Check("accepted", "member_engagement", "status", ("retired", "no_data", "drifting", "watch", "engaged")),
+)
+
+
+def count_failures(tables: dict[str, DataFrame], checks: Sequence[Check] = TABLE_CHECKS) -> DataFrame:
+    """One row per check: how many values fail it (for ``not_null``: how many rows), 0 if it passes.
+
+    All ``not_null`` checks of a table are counted in one pass over it.
+    """
+    parts = []
+    required: dict[str, list[str]] = {}
+    for check in checks:
+        if check.kind == "not_null":
+            required.setdefault(check.table, []).append(check.column)
+        else:
+            failing = _failures(check, tables).agg(F.count(F.lit(1)).alias("failures"))
+            parts.append(failing.select(F.lit(check.kind).alias("check_kind"), F.lit(check.table).alias("table_name"),
+                                        F.lit(check.column).alias("column_name"), "failures"))
+    for table, columns in required.items():
+        counts = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        parts.append(counts.unpivot([], columns, "column_name", "failures").select(
+            F.lit("not_null").alias("check_kind"), F.lit(table).alias("table_name"), "column_name", "failures"))
+    return reduce(DataFrame.unionByName, parts)

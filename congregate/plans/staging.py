@@ -3,9 +3,10 @@
 Three policies, one per kind of source:
 
 * **Envelopes** are typed *strictly*.  ``attributes`` and ``relationships`` are
-  each parsed once by ``from_json`` against a declared schema in FAILFAST mode,
-  so a value that does not fit its type fails the job instead of silently
-  becoming NULL.  A missing or null path is NULL.  No row is filtered or
+  each parsed once in FAILFAST mode; every leaf is taken as text and then cast, so
+  ``10`` and ``"10"`` are the same long, and a value that does not fit its type
+  fails the job instead of silently becoming NULL.  An object or array where text
+  is expected is NULL.  A missing or null path is NULL.  No row is filtered or
   de-duplicated: a record landed three times is staged three times.
 * **Flat exports** are conformed: snake-case names, ``ID`` as text, declared
   longs kept long, everything else text, nothing dropped.
@@ -31,7 +32,6 @@ _TYPES = {
     "bool": T.BooleanType(),
     "date": T.DateType(),
     "ts": T.TimestampType(),
-    "json": T.VariantType(),
 }
 
 
@@ -98,7 +98,7 @@ ENVELOPE_SPECS = {
         EnvelopeSpec(
             "FieldDatum",
             "pco_field_data_id",
-            _attrs("value>field_value:json file_name"),
+            _attrs("value>field_value file_name"),
             (("customizable", "pco_person_id"), ("field_definition", "pco_field_definition_id")),
         ),
         EnvelopeSpec(
@@ -139,6 +139,38 @@ ENVELOPE_SPECS = {
             _attrs("total:long " + _STAMPS),
             (("attendance_type", "pco_attendance_type_id"), ("event_time", "pco_event_time_id")),
         ),
+        EnvelopeSpec(
+            "Household",
+            "pco_household_id",
+            _attrs("name>household_name member_count:long primary_contact_id primary_contact_name " + _STAMPS),
+        ),
+        EnvelopeSpec(
+            "ServiceType",
+            "pco_service_type_id",
+            _attrs(
+                "name>service_type_name frequency sequence:long last_plan_from archived_at:ts deleted_at:ts " + _STAMPS
+            ),
+        ),
+        EnvelopeSpec(
+            "Team",
+            "pco_service_team_id",
+            _attrs(
+                "name>team_name rehearsal_team>is_rehearsal_team:bool sequence:long schedule_to default_status "
+                "secure_team>is_secure_team:bool assigned_directly:bool archived_at:ts deleted_at:ts " + _STAMPS
+            ),
+            (("service_type", "pco_service_type_id"),),
+        ),
+        EnvelopeSpec(
+            "Plan",
+            "pco_plan_id",
+            _attrs(
+                "title series_title dates short_dates sort_date:ts last_time_at:ts items_count:long "
+                "plan_people_count:long needed_positions_count:long service_time_count:long "
+                "rehearsal_time_count:long total_length:long multi_day>is_multi_day:bool public>is_public:bool "
+                + _STAMPS
+            ),
+            (("service_type", "pco_service_type_id"),),
+        ),
     )
 }
 
@@ -146,16 +178,19 @@ _RELATION = T.StructType([T.StructField("data", T.StructType([T.StructField("id"
 _STRICT = {"mode": "FAILFAST"}
 
 
-def json_leaf_text(v: Column) -> Column:
+def leaf_text(v: Column) -> Column:
     """Text of a JSON leaf: a string's characters, a number's or boolean's JSON text; objects and arrays NULL."""
+    text = F.variant_get(v, "$", "string")
     kind = F.schema_of_variant(v)
     nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    return F.when(~nested, F.variant_get(v, "$", "string"))
+    # Only text that opens like an object or array can be one, so few values need their kind looked up.
+    return F.when(text.startswith("{") | text.startswith("["), F.when(~nested, text)).otherwise(text)
 
 
 def flatten_envelope(records: DataFrame, spec: EnvelopeSpec) -> DataFrame:
     """Typed rows of one record type; strict: a value that does not fit its type fails the job."""
-    attr_schema = T.StructType([T.StructField(key, _TYPES[kind]) for key, _, kind in spec.attributes])
+    leaf = {key: T.VariantType() if kind == "string" else T.StringType() for key, _, kind in spec.attributes}
+    attr_schema = T.StructType([T.StructField(key, kind) for key, kind in leaf.items()])
     rel_schema = T.StructType([T.StructField(name, _RELATION) for name, _ in spec.relationships])
     parsed = records.select(
         "id",
@@ -167,15 +202,13 @@ def flatten_envelope(records: DataFrame, spec: EnvelopeSpec) -> DataFrame:
     columns = [F.col("id").alias(spec.id_column)]
     for key, column, kind in spec.attributes:
         value = F.col("a").getField(key)
-        columns.append((json_leaf_text(value) if kind == "json" else value).alias(column))
+        columns.append((leaf_text(value) if kind == "string" else value.cast(_TYPES[kind])).alias(column))
     for name, column in spec.relationships:
         columns.append(F.col("r").getField(name).getField("data").getField("id").alias(column))
     columns += [F.col("_raw_id").alias("raw_id"), F.col("_extracted_at").alias("extracted_at")]
     return parsed.select(*columns)
 
 
-
-
 # ---------------------------------------------------------------- flat exports
 
 # (source column, output column); ``ID`` becomes text, longs stay long.
@@ -217,6 +250,56 @@ FLAT_COLUMNS = {
         ("ParentLocations", "parent_locations"),
         ("LastUpdated", "last_updated"),
     ),
+    "es_teams": (
+        ("ID", "es_team_id"),
+        ("Name", "team_name"),
+        ("Type", "team_type_name"),
+        ("TeamType", "team_type"),
+        ("TeamTags", "team_tags"),
+        ("Description", "description"),
+        ("Leader", "leader"),
+        ("WeekDay", "weekday"),
+        ("Sites", "sites"),
+        ("ParentTeam", "parent_team"),
+        ("Visibility", "visibility"),
+        ("Disabled", "disabled"),
+        ("Created", "created"),
+        ("LastUpdated", "last_updated"),
+    ),
+    "es_courses": (
+        ("ID", "es_course_id"),
+        ("Name", "course_name"),
+        ("Body", "body"),
+        ("CourseType", "course_type"),
+        ("Tags", "tags"),
+        ("Sites", "sites"),
+        ("Moderators", "moderators"),
+        ("NumberOfModules", "number_of_modules"),
+        ("NumberOfTotalModules", "number_of_total_modules"),
+        ("NumberOfOptionalModules", "number_of_optional_modules"),
+        ("NumberOfEnrollments", "number_of_enrollments"),
+        ("CourseVisibility", "course_visibility"),
+        ("Disabled", "disabled"),
+        ("StartDate", "start_date"),
+        ("LastUpdated", "last_updated"),
+    ),
+    "es_events": (
+        ("ID", "es_event_id"),
+        ("Name", "event_name"),
+        ("Date", "event_date"),
+        ("StartTime", "start_time"),
+        ("Tags", "tags"),
+        ("Sites", "sites"),
+        ("Address", "address"),
+        ("EventLeaders", "event_leaders"),
+        ("Attendance", "attendance"),
+        ("AttendenceCounts", "attendance_counts"),
+        ("RosterSize", "roster_size"),
+        ("RosterPercent", "roster_percent"),
+        ("Visibility", "visibility"),
+        ("Created", "created"),
+        ("LastUpdated", "last_updated"),
+    ),
 }
 
 

@@ -2,22 +2,12 @@
 
 ``Warehouse(spark, root)`` reads the landed tables under ``root`` with their
 declared schemas and exposes staging tables, current (newest-landing) rows,
-identity, attendance and mart models as properties.  Nothing runs until a
-result is used.  Within one warehouse object each model is planned once, so
-a build that writes several tables reuses the same plan fragments; models
-that many others depend on can be pinned with :meth:`Warehouse.persist_core`,
-which writes them to the shared checkpoint folder and reads them back.
-
-Current input tables (each record type parsed and reduced to its newest
-landing) feed several identity models at once.  With ``materialize=True`` (the
-default) each is checkpointed once, to the shared checkpoint folder, on first
-use: the JSON is parsed and the newest landing chosen once per build, not once
-per consumer, and a lost executor re-reads the checkpoint instead of re-running
-the parse.  The same holds for the three attendance models that every other
-attendance model reads (resolved chains, resolved attendance, membership
-windows).  Typed workbook tabs are usually read once per query and are not
-pinned; build jobs write them and then read the written tables instead
-(:meth:`Warehouse.use_table`).
+identity, attendance and mart models.  Nothing is stored while a query is being
+planned, so filters and column pruning reach the scans; only correction chains,
+which are resolved in rounds, run jobs of their own.
+
+Builds write each shared table once and let later models read it:
+:meth:`Warehouse.store`.
 """
 
 from __future__ import annotations
@@ -31,9 +21,10 @@ from pyspark.sql import functions as F
 from congregate.functions import cells
 from congregate.operators.rows import ENVELOPE_ORDER, EXPORT_ORDER, newest_landing
 from congregate.plans import attendance, identity, marts
-from congregate.plans.staging import ENVELOPE_SPECS, clean_sheet, conform_export, flatten_envelope
-from congregate.session import checkpoint_root, configure
+from congregate.plans.staging import ENVELOPE_SPECS, FLAT_COLUMNS, SHEET_SPECS, clean_sheet, conform_export, flatten_envelope
+from congregate.session import configure
 from congregate.sources.landing import Landing
+from congregate.sources.tables import write_table
 
 AS_OF_ZONE = "America/Los_Angeles"
 
@@ -45,22 +36,14 @@ class Warehouse:
         root: str,
         fmt: str = "parquet",
         zone: str = cells.DEFAULT_ZONE,
-        materialize: bool = True,
     ):
         self.spark = configure(spark)
-        self.materialize = materialize
-        if materialize:
-            checkpoint_root(spark)
         self.landing = Landing(spark, root, fmt)
         self.zone = zone
         self._staged: dict[str, DataFrame] = {}
         self._current: dict[str, DataFrame] = {}
         self._sheets: dict[str, DataFrame] = {}
 
-    def _pin(self, df: DataFrame) -> DataFrame:
-        """Checkpoint an input table that several models read (see the module notes)."""
-        return df.checkpoint(eager=True) if self.materialize else df
-
     # ------------------------------------------------------------ staging
 
     def staged(self, record_type: str) -> DataFrame:
@@ -71,26 +54,20 @@ class Warehouse:
             )
         return self._staged[record_type]
 
-    def current(self, record_type: str) -> DataFrame:
-        """Each record of one type once, as its newest landing, strictly typed."""
-        if record_type not in self._current:
-            newest = newest_landing(self.landing.records(record_type), "id", ENVELOPE_ORDER)
-            self._current[record_type] = self._pin(flatten_envelope(newest, ENVELOPE_SPECS[record_type]))
-        return self._current[record_type]
+    def current(self, name: str) -> DataFrame:
+        """Each record of one type (or id of one export) once, as its newest landing, typed."""
+        if name not in self._current:
+            if name in ENVELOPE_SPECS:
+                newest = newest_landing(self.landing.records(name), "id", ENVELOPE_ORDER)
+                self._current[name] = flatten_envelope(newest, ENVELOPE_SPECS[name])
+            else:
+                self._current[name] = conform_export(newest_landing(self.landing.flat(name), "ID", EXPORT_ORDER), name)
+        return self._current[name]
 
     def export(self, name: str) -> DataFrame:
         """Every landed row of an export, conformed."""
         return conform_export(self.landing.flat(name), name)
 
-    def current_export(self, name: str) -> DataFrame:
-        """Each exported id once, as its newest landing, conformed."""
-        key = f"export:{name}"
-        if key not in self._current:
-            self._current[key] = self._pin(
-                conform_export(newest_landing(self.landing.flat(name), "ID", EXPORT_ORDER), name)
-            )
-        return self._current[key]
-
     def sheet(self, tab: str) -> DataFrame:
         """A workbook tab typed leniently, rows with a blank key dropped."""
         if tab not in self._sheets:
@@ -100,29 +77,32 @@ class Warehouse:
             )
         return self._sheets[tab]
 
-    def use_table(self, name: str, df: DataFrame) -> None:
-        """Make later models read ``df`` (typically a table just written) for ``name``.
+    def store(self, name: str, path: str) -> str:
+        """Write a model to ``path`` and make later models read the written table.
 
-        ``name`` is a workbook tab (``shep_roster``) or a model property name.
+        ``name`` is a record type, an export, a workbook tab or one of the models below.
         """
-        if name.startswith("shep_"):
-            self._sheets[name] = df
+        if name in ENVELOPE_SPECS or name in FLAT_COLUMNS:
+            self._current[name] = self.spark.read.parquet(write_table(self.current(name), path))
+        elif name in SHEET_SPECS:
+            self._sheets[name] = self.spark.read.parquet(write_table(self.sheet(name), path))
         else:
-            self.__dict__[name] = df
+            self.__dict__[name] = self.spark.read.parquet(write_table(getattr(self, name), path))
+        return path
 
     # ------------------------------------------------------------ identity
 
-    @cached_property
+    @property
     def persons(self) -> DataFrame:
         return self.current("Person")
 
-    @cached_property
+    @property
     def users(self) -> DataFrame:
-        return self.current_export("es_users")
+        return self.current("es_users")
 
     @cached_property
     def campus_dimension(self) -> DataFrame:
-        return identity.campus_dimension(self.current("Campus"), self.current_export("es_locations"))
+        return identity.campus_dimension(self.current("Campus"), self.current("es_locations"))
 
     @cached_property
     def person_custom_fields(self) -> DataFrame:
@@ -138,29 +118,35 @@ class Warehouse:
     def person_links(self) -> DataFrame:
         return identity.person_links(self.persons, self.current("Email"), self.users, self.campus_dimension)
 
+    @cached_property
+    def best_links(self) -> DataFrame:
+        return identity.best_links(self.persons, self.current("Email"), self.users, self.campus_dimension)
+
     @cached_property
     def person_dimension(self) -> DataFrame:
         return identity.person_dimension(
-            self.persons, self.users, self.person_links, self.latest_contacts, self.person_custom_fields
+            self.persons,
+            self.best_links,
+            identity.unlinked_users(self.persons, self.current("Email"), self.users),
+            self.latest_contacts,
+            self.person_custom_fields,
         )
 
     # ------------------------------------------------------------ attendance
 
     @cached_property
     def roster_chains(self) -> DataFrame:
-        return self._pin(attendance.roster_chains(self.sheet("shep_roster")))
+        return attendance.roster_chains(self.sheet("shep_roster"))
 
     @cached_property
     def attendance_resolved(self) -> DataFrame:
-        return self._pin(
-            attendance.attendance_resolved(
-                self.sheet("shep_attendance_log"), self.sheet("shep_submissions"), self.roster_chains
-            )
+        return attendance.attendance_resolved(
+            self.sheet("shep_attendance_log"), self.sheet("shep_submissions"), self.roster_chains
         )
 
     @cached_property
     def membership_windows(self) -> DataFrame:
-        return self._pin(attendance.membership_windows(self.roster_chains, self.attendance_resolved))
+        return attendance.membership_windows(self.roster_chains, self.attendance_resolved)
 
     @cached_property
     def village_dimension(self) -> DataFrame:
@@ -218,19 +204,3 @@ class Warehouse:
 
     def person_engagement(self, as_of: dt.date | str | None = None) -> DataFrame:
         return marts.person_engagement(self.person_dimension, self.current("CheckIn"), as_of or self.check_in_as_of())
-
-    # ------------------------------------------------------------ persistence
-
-    def persist_core(self, folder: str) -> dict[str, str]:
-        """Write the models many others read (chains, resolved attendance, windows) and read them back.
-
-        Cuts lineage at the points where the attendance plans fan out, so later
-        models re-read small stored tables instead of re-planning the chain.
-        """
-        paths = {}
-        for name in ("roster_chains", "attendance_resolved", "membership_windows"):
-            path = f"{folder}/{name}"
-            getattr(self, name).write.mode("overwrite").parquet(path)
-            self.use_table(name, self.spark.read.parquet(path))
-            paths[name] = path
-        return paths

@@ -38,6 +38,7 @@ ENVELOPE_TABLES = {
     "pco_people": ("Person",),
     "pco_person_details": ("Email", "PhoneNumber", "Address", "FieldDatum"),
     "pco_checkin_records": ("CheckIn", "Headcount"),
+    "pco_services": ("ServiceType", "Team", "Plan", "Household"),
 }
 
 
@@ -68,6 +69,23 @@ FLAT_SCHEMAS = {
         "_raw_id ID:long Name FullName Address Color Hidden Disabled Restricted ParentLocations LastUpdated "
         "_extracted_at:ts"
     ),
+    # Teams, courses and events in one table; ``Export`` tells them apart.
+    "es_activities": _flat(
+        "_raw_id Export ID:long Name Type TeamType TeamTags Tags Description Leader Address WeekDay Sites ParentTeam "
+        "Visibility:long UserTypeDefault Disabled DisableReports DisableAutomations DisableRegistrations "
+        "DisplayOnHomeScreen SignUpButtonText Created LastUpdated Body CourseType Moderators NumberOfModules:long "
+        "NumberOfTotalModules:long NumberOfOptionalModules:long NumberOfEnrollments:long CourseVisibility:long "
+        "SequenceModules HidePreview DisableAutoComplete DisableCourseNotifications HighlightCourseOnHomePage "
+        "StartDate Date StartTime EventLeaders Attendance AttendenceCounts RosterSize RosterPercent ExternalLink "
+        "LinkDescription IncludeEventTimeInDisplay _extracted_at:ts"
+    ),
+}
+
+# Exports landed together in one table: name to that table and its ``Export`` value.
+SHARED_EXPORTS = {
+    "es_teams": ("es_activities", "Team"),
+    "es_courses": ("es_activities", "Course"),
+    "es_events": ("es_activities", "Event"),
 }
 
 # Workbook tabs: every column is text, bound in this order under one header row.
@@ -88,7 +106,12 @@ SHEET_COLUMNS = {
         "attendee_count submitted_by submitted_at processed_at status"
     ).split(),
     "shep_attendance_log": "submission_id village_id person_local_id person_name attended_flag loaded_at".split(),
+    "shep_errors": "timestamp severity context church_code village_id message payload".split(),
 }
+# Lines added to the villages and submissions tabs after their export; ``tab`` says to which.
+SHEET_COLUMNS["shep_added"] = ["added_id", "tab"] + list(
+    dict.fromkeys(SHEET_COLUMNS["shep_villages"][1:] + SHEET_COLUMNS["shep_submissions"][1:])
+)
 
 LINE_COLUMN = "_line"
 
@@ -142,9 +165,10 @@ class Landing:
         self.spark = spark
         self.root = root
         self.fmt = fmt
+        self.elsewhere: dict[str, str] = {}
 
     def path(self, name: str) -> str:
-        return _path(self.root, name, self.fmt)
+        return self.elsewhere.get(name) or _path(self.root, name, self.fmt)
 
     def envelope(self, name: str) -> DataFrame:
         if name not in ENVELOPE_TABLES:
@@ -159,12 +183,24 @@ class Landing:
         raise KeyError(f"unknown record type {record_type!r}")
 
     def flat(self, name: str) -> DataFrame:
+        """Rows of one export, whether it has a table of its own or shares one."""
+        if name in SHARED_EXPORTS:
+            table, export = SHARED_EXPORTS[name]
+            return self.flat(table).filter(F.col("Export") == export)
         return read_flat(self.spark, self.path(name), FLAT_SCHEMAS[name], self.fmt)
 
+    def table(self, name: str) -> DataFrame:
+        """A landed table of an API source, of either kind."""
+        return self.envelope(name) if name in ENVELOPE_TABLES else self.flat(name)
+
     def sheet(self, name: str, with_line: bool = False) -> DataFrame:
         return read_sheet(self.spark, self.path(name), SHEET_COLUMNS[name], self.fmt, with_line)
 
-
+    def added_lines(self, tab: str) -> DataFrame:
+        """Lines added to the villages or submissions tab later, in that tab's columns."""
+        key, *rest = SHEET_COLUMNS[tab]
+        lines = self.sheet("shep_added").filter(F.col("tab") == tab.removeprefix("shep_"))
+        return lines.select(F.col("added_id").alias(key), *rest)
 
 
 def read_stream(spark: SparkSession, root: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:

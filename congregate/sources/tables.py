@@ -98,15 +98,19 @@ class VersionedTable:
         commit = self.latest_commit()
         return json.loads(commit["cursor"]) if commit and commit["cursor"] else None
 
-    def commit(self, df: DataFrame, version: int, cursor=None) -> DataFrame:
-        """Write ``df`` as ``version`` under a new path, then record the commit."""
+    def commit(self, df: DataFrame, version: int, cursor_column: str | None = None) -> DataFrame:
+        """Write ``df`` as ``version`` under a new path, then record the commit.
+
+        With ``cursor_column`` the greatest value written is saved as the cursor.
+        """
         path = f"{self.root}/v{version:08d}"
         df.write.mode("overwrite").parquet(path)
-        row = [(version, path, json.dumps(cursor, default=str))]
-        self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").json(
-            f"{self.root}/_commits/version={version:08d}"
-        )
-        return self.spark.read.parquet(path)
+        written = self.spark.read.schema(df.schema).parquet(path)
+        cursor = written.agg(F.max(cursor_column).cast("string")).first()[0] if cursor_column else None
+        self.spark.createDataFrame([(version, path, json.dumps(cursor))], _COMMIT_SCHEMA).coalesce(1).write.mode(
+            "overwrite"
+        ).json(f"{self.root}/_commits/version={version:08d}")
+        return written
 
     def merge(self, batch: DataFrame, version: int, cursor_column: str | None = None) -> DataFrame:
         """Merge ``batch`` into the version before ``version``: keep the newest row per key.
@@ -122,9 +126,4 @@ class VersionedTable:
             if saved is not None:
                 batch = batch.filter(F.col(cursor_column) >= F.lit(saved).cast(batch.schema[cursor_column].dataType))
         merged = batch if base is None else base.unionByName(batch.select(*base.columns))
-        newest = greatest_per_key(merged, self.keys, self.order)
-        cursor = None
-        if cursor_column:
-            top = newest.agg(F.max(cursor_column).cast("string")).first()[0]
-            cursor = top
-        return self.commit(newest, version, cursor)
+        return self.commit(greatest_per_key(merged, self.keys, self.order), version, cursor_column)

@@ -43,7 +43,7 @@ def inputs(spark):
     return persons, emails, users, campus_dim
 
 
-@pytest.fixture(scope="module", params=[None, 1])
+@pytest.fixture(scope="module", params=[4096, 1])
 def links(request, inputs):
     persons, emails, users, campus_dim = inputs
     return identity.person_links(persons, emails, users, campus_dim, rows_per_salt=request.param)
@@ -78,15 +78,24 @@ def test_best_link(links):
     assert best == {"1": "11", "2": "12", "3": "13", "4": "15", "5": "16"}
 
 
-def test_person_dimension(spark, inputs, links):
-    persons, emails, users, _ = inputs
+def test_best_links_are_found_without_pairs(inputs, links):
+    persons, emails, users, campus_dim = inputs
+    folded = identity.best_links(persons, emails, users, campus_dim)
+    picked = identity.best_link_per_person(links).select(folded.columns)
+    assert sorted(map(str, folded.collect())) == sorted(map(str, picked.collect()))
+
+
+def test_person_dimension(spark, inputs):
+    persons, emails, users, campus_dim = inputs
     contacts = identity.latest_contact_per_person(
         emails.withColumn("updated_at", F.lit(None).cast("timestamp")),
         spark.createDataFrame([], "pco_person_id string, updated_at timestamp, pco_phone_id string, phone_number string, carrier string, is_primary boolean"),
         spark.createDataFrame([], "pco_person_id string, updated_at timestamp, pco_address_id string, street_line_1 string, city string, state string, zip string, country_name string, is_primary boolean"),
     )
     fields = spark.createDataFrame([], "pco_person_id string, baptism_site string")
-    dim = identity.person_dimension(persons, users, links, contacts, fields).collect()
+    best = identity.best_links(persons, emails, users, campus_dim)
+    unlinked = identity.unlinked_users(persons, emails, users)
+    dim = identity.person_dimension(persons, best, unlinked, contacts, fields).collect()
     assert len(dim) == 7
     assert sorted((r["primary_source"], r["pco_person_id"] or r["es_user_id"]) for r in dim) == [
         ("es_only", "17"), ("pco", "1"), ("pco", "2"), ("pco", "3"), ("pco", "4"), ("pco", "5"), ("pco", "6"),

@@ -56,8 +56,7 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     right = [(f"u{i}", "hot" if i % 3 == 0 else f"k{rng.randrange(40)}") for i in range(300)]
     ldf = spark.createDataFrame(left, "pid string, key string")
     rdf = spark.createDataFrame(right, "uid string, key string")
-    stats = ldf.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    salted = salted_pair_join(ldf, rdf, ["key"], "pid", stats, "n", rows_per_salt=16)
+    salted = salted_pair_join(ldf, rdf, ["key"], "pid", "uid", rows_per_salt=16)
     plain = ldf.join(rdf, "key")
     cols = ["pid", "uid", "key"]
     assert sorted(map(tuple, salted.select(*cols).collect())) == sorted(map(tuple, plain.select(*cols).collect()))
