@@ -1,49 +1,3 @@
 -- Reference SQL (DuckDB) for the best_link_per_person job, over the landed tables registered as views.
 -- Each linked person's best user.
-WITH persons_raw AS (SELECT * FROM pco_people WHERE type = 'Person' QUALIFY row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC, _generation_id DESC, _raw_id DESC) = 1),
-persons AS (SELECT id AS pco_person_id, (attributes->>'first_name') AS first_name, (attributes->>'last_name') AS last_name, (attributes->>'name') AS full_name, (attributes->>'gender') AS gender, (attributes->>'membership') AS membership, (attributes->>'status') AS status, CAST((attributes->>'birthdate') AS DATE) AS birthdate, CAST((attributes->>'grade') AS BIGINT) AS grade, CAST((attributes->>'child') AS BOOLEAN) AS is_child, CAST((attributes->>'inactivated_at') AS TIMESTAMPTZ) AS inactivated_at, CAST((attributes->>'created_at') AS TIMESTAMPTZ) AS created_at, CAST((attributes->>'updated_at') AS TIMESTAMPTZ) AS updated_at, (relationships->'primary_campus'->'data'->>'id') AS pco_campus_id, _raw_id AS raw_id, _extracted_at AS extracted_at FROM persons_raw),
-emails_l_raw AS (SELECT * FROM pco_person_details WHERE type = 'Email' QUALIFY row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC, _generation_id DESC, _raw_id DESC) = 1),
-emails_l AS (SELECT id AS pco_email_id, (attributes->>'address') AS email_address, CAST((attributes->>'primary') AS BOOLEAN) AS is_primary, CAST((attributes->>'blocked') AS BOOLEAN) AS is_blocked, (attributes->>'location') AS location, CAST((attributes->>'created_at') AS TIMESTAMPTZ) AS created_at, CAST((attributes->>'updated_at') AS TIMESTAMPTZ) AS updated_at, (relationships->'person'->'data'->>'id') AS pco_person_id, _raw_id AS raw_id, _extracted_at AS extracted_at FROM emails_l_raw),
-users_raw AS (SELECT * FROM es_users QUALIFY row_number() OVER (PARTITION BY ID ORDER BY _extracted_at DESC, _raw_id DESC) = 1),
-users AS (SELECT CAST(ID AS VARCHAR) AS es_user_id, FirstName AS first_name, LastName AS last_name, UserName AS username, UserType AS user_type, Phone AS phone, City AS city, Site AS site, Tags AS tags, Demographic AS demographic, CurrentGroups AS current_groups, Group_Leader AS group_leader, LastUpdated AS last_updated, _raw_id AS raw_id, _extracted_at AS extracted_at FROM users_raw),
-campuses_raw AS (SELECT * FROM pco_reference WHERE type = 'Campus' QUALIFY row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC, _generation_id DESC, _raw_id DESC) = 1),
-campuses AS (SELECT id AS pco_campus_id, (attributes->>'name') AS campus_name, (attributes->>'city') AS city, (attributes->>'state') AS state, (attributes->>'country') AS country, (attributes->>'street') AS street, (attributes->>'zip') AS zip, (attributes->>'phone_number') AS phone_number, (attributes->>'contact_email_address') AS contact_email, (attributes->>'website') AS website, (attributes->>'time_zone') AS time_zone, CAST((attributes->>'latitude') AS DOUBLE) AS latitude, CAST((attributes->>'longitude') AS DOUBLE) AS longitude, CAST((attributes->>'church_center_enabled') AS BOOLEAN) AS church_center_enabled, CAST((attributes->>'created_at') AS TIMESTAMPTZ) AS created_at, CAST((attributes->>'updated_at') AS TIMESTAMPTZ) AS updated_at, _raw_id AS raw_id, _extracted_at AS extracted_at FROM campuses_raw),
-locations_raw AS (SELECT * FROM es_locations QUALIFY row_number() OVER (PARTITION BY ID ORDER BY _extracted_at DESC, _raw_id DESC) = 1),
-locations AS (SELECT CAST(ID AS VARCHAR) AS es_location_id, Name AS location_name, FullName AS full_name, Hidden AS hidden, Disabled AS disabled, ParentLocations AS parent_locations, LastUpdated AS last_updated, _raw_id AS raw_id, _extracted_at AS extracted_at FROM locations_raw),
-campus_dim AS (
-  SELECT c.pco_campus_id, c.campus_name, c.city, c.state, m.es_location_id
-  FROM campuses c LEFT JOIN (
-    SELECT DISTINCT c2.pco_campus_id, l.es_location_id FROM campuses c2 JOIN locations l
-      ON lower(c2.campus_name) = lower(l.location_name) OR (lower(c2.campus_name) = 'salt lake' AND lower(l.location_name) = 'salt lake city')
-  ) m ON m.pco_campus_id = c.pco_campus_id
-),
-pk AS (SELECT pco_person_id, pco_campus_id, lower(regexp_replace(first_name, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')) AS fk, lower(regexp_replace(last_name, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')) AS lk FROM persons),
-uk AS (SELECT es_user_id, site, lower(regexp_replace(first_name, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')) AS fk, lower(regexp_replace(last_name, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')) AS lk, lower(regexp_replace(username, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')) AS ek FROM users),
-qe AS (SELECT pco_person_id, lower(regexp_replace(email_address, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')) AS ek FROM emails_l WHERE is_primary AND NOT is_blocked AND lower(regexp_replace(email_address, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')) <> ''),
-email_links AS (
-  SELECT DISTINCT qe.pco_person_id, uk.es_user_id FROM qe JOIN uk ON uk.ek = qe.ek WHERE qe.pco_person_id IN (SELECT pco_person_id FROM persons)
-),
-pc AS (SELECT fk, lk, count(*) AS pco_count FROM pk GROUP BY ALL),
-ec AS (SELECT fk, lk, count(*) AS es_count FROM uk GROUP BY ALL),
-name_pairs AS (
-  SELECT p.pco_person_id, u.es_user_id, pc.pco_count, ec.es_count,
-    coalesce(EXISTS (SELECT 1 FROM campus_dim cd WHERE cd.pco_campus_id = p.pco_campus_id AND cd.es_location_id IS NOT NULL AND contains(u.site, cd.es_location_id)), false) AS campus_match
-  FROM pk p JOIN uk u ON u.fk = p.fk AND u.lk = p.lk
-  JOIN pc ON pc.fk = p.fk AND pc.lk = p.lk JOIN ec ON ec.fk = p.fk AND ec.lk = p.lk
-  WHERE p.pco_person_id NOT IN (SELECT pco_person_id FROM email_links) AND u.es_user_id NOT IN (SELECT es_user_id FROM email_links)
-),
-links AS (
-  SELECT pco_person_id, es_user_id, 'email' AS match_method, 'exact' AS match_confidence, CAST(NULL AS BOOLEAN) AS campus_match, CAST(NULL AS BIGINT) AS pco_count, CAST(NULL AS BIGINT) AS es_count FROM email_links
-  UNION ALL
-  SELECT pco_person_id, es_user_id, 'name',
-    CASE WHEN pco_count = 1 AND es_count = 1 THEN 'exact'
-         WHEN pco_count = 1 OR es_count = 1 THEN CASE WHEN campus_match THEN 'exact' ELSE 'likely' END
-         ELSE CASE WHEN campus_match THEN 'likely' ELSE 'ambiguous' END END,
-    campus_match, pco_count, es_count FROM name_pairs
-),
-best AS (
-  SELECT pco_person_id, es_user_id, match_method, match_confidence, campus_match FROM links
-  QUALIFY row_number() OVER (PARTITION BY pco_person_id ORDER BY CASE match_method WHEN 'email' THEN 0 ELSE 1 END,
-    CASE match_confidence WHEN 'exact' THEN 0 WHEN 'likely' THEN 1 ELSE 2 END, coalesce(campus_match, false) DESC, es_user_id DESC) = 1
-)
 SELECT * FROM best

@@ -1,145 +1,3 @@
 -- Reference SQL (DuckDB) for the campus_weekly_rate job, over the landed tables registered as views.
 -- Per church and week: villages, attendees, eligible, rate.
-WITH churches_t AS (SELECT nullif(regexp_replace(church_code, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS church_code, nullif(regexp_replace(church_name, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS church_name, nullif(regexp_replace(church_sk, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS church_sk, nullif(regexp_replace(workbook_id, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS workbook_id, nullif(regexp_replace(form_id, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS form_id, nullif(regexp_replace(church_email, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS church_email, nullif(regexp_replace(school_year_start_date, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS school_year_start_date, nullif(regexp_replace(last_response_at, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS last_response_at, nullif(regexp_replace(status, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS status, nullif(regexp_replace(created_at, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS created_at FROM shep_churches),
-stg_churches AS (
-  SELECT
-    church_code AS church_code,
-    church_name AS church_name,
-    CASE WHEN regexp_full_match(church_sk, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND abs(try_cast(church_sk AS DOUBLE)) < 9e18 THEN CAST(floor(try_cast(church_sk AS DOUBLE)) AS BIGINT) END AS church_sk,
-    workbook_id AS workbook_id,
-    form_id AS form_id,
-    church_email AS church_email,
-    CASE WHEN regexp_matches(school_year_start_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(substr(school_year_start_date, 1, 10), '%Y-%m-%d') AS DATE) WHEN regexp_matches(school_year_start_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(regexp_extract(school_year_start_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'), '%m/%d/%Y') AS DATE) WHEN regexp_matches(school_year_start_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}(\s|$)') THEN CAST(try_strptime((regexp_extract(school_year_start_date, '^([0-9]{1,2}/[0-9]{1,2}/)', 1) || CASE WHEN CAST(regexp_extract(school_year_start_date, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1) AS INTEGER) >= 69 THEN '19' ELSE '20' END || regexp_extract(school_year_start_date, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1)), '%m/%d/%Y') AS DATE) WHEN regexp_full_match(school_year_start_date, '[0-9]+(\.[0-9]+)?') AND floor(CAST(school_year_start_date AS DOUBLE)) <= 2958465 THEN DATE '1899-12-30' + CAST(floor(CAST(school_year_start_date AS DOUBLE)) AS INTEGER) END AS school_year_start_date,
-    timezone('America/Los_Angeles', CASE WHEN regexp_matches(last_response_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{1,2}:[0-9]{2}') THEN try_strptime(replace(last_response_at, 'T', ' '), '%Y-%m-%d %H:%M:%S') WHEN regexp_full_match(last_response_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(last_response_at, '%Y-%m-%d') WHEN regexp_matches(last_response_at, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\s+[0-9]{1,2}:[0-9]{2}') THEN try_strptime(regexp_replace(last_response_at, '\s+', ' ', 'g'), '%m/%d/%Y %H:%M:%S') WHEN regexp_full_match(last_response_at, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(last_response_at, '%m/%d/%Y') WHEN regexp_full_match(last_response_at, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}') THEN try_strptime((regexp_extract(last_response_at, '^([0-9]{1,2}/[0-9]{1,2}/)', 1) || CASE WHEN CAST(regexp_extract(last_response_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1) AS INTEGER) >= 69 THEN '19' ELSE '20' END || regexp_extract(last_response_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1)), '%m/%d/%Y') WHEN regexp_full_match(last_response_at, '[0-9]+(\.[0-9]+)?') AND round(CAST(last_response_at AS DOUBLE) * 86400) < 2958466 * 86400.0 THEN TIMESTAMP '1899-12-30 00:00:00' + to_seconds(CAST(round(CAST(last_response_at AS DOUBLE) * 86400) AS BIGINT)) END) AS last_response_at,
-    lower(status) AS status,
-    timezone('America/Los_Angeles', CASE WHEN regexp_matches(created_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{1,2}:[0-9]{2}') THEN try_strptime(replace(created_at, 'T', ' '), '%Y-%m-%d %H:%M:%S') WHEN regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(created_at, '%Y-%m-%d') WHEN regexp_matches(created_at, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\s+[0-9]{1,2}:[0-9]{2}') THEN try_strptime(regexp_replace(created_at, '\s+', ' ', 'g'), '%m/%d/%Y %H:%M:%S') WHEN regexp_full_match(created_at, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(created_at, '%m/%d/%Y') WHEN regexp_full_match(created_at, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}') THEN try_strptime((regexp_extract(created_at, '^([0-9]{1,2}/[0-9]{1,2}/)', 1) || CASE WHEN CAST(regexp_extract(created_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1) AS INTEGER) >= 69 THEN '19' ELSE '20' END || regexp_extract(created_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1)), '%m/%d/%Y') WHEN regexp_full_match(created_at, '[0-9]+(\.[0-9]+)?') AND round(CAST(created_at AS DOUBLE) * 86400) < 2958466 * 86400.0 THEN TIMESTAMP '1899-12-30 00:00:00' + to_seconds(CAST(round(CAST(created_at AS DOUBLE) * 86400) AS BIGINT)) END) AS created_at
-  FROM churches_t WHERE church_code IS NOT NULL
-),
-villages_t AS (SELECT nullif(regexp_replace(village_id, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS village_id, nullif(regexp_replace(church_code, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS church_code, nullif(regexp_replace(village_name, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS village_name, nullif(regexp_replace(tab_name, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS tab_name, nullif(regexp_replace(leader_names, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS leader_names, nullif(regexp_replace(status, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS status, nullif(regexp_replace(created_at, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS created_at, nullif(regexp_replace(academic_year, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS academic_year FROM shep_villages),
-stg_villages AS (
-  SELECT
-    village_id AS village_id,
-    church_code AS church_code,
-    village_name AS village_name,
-    tab_name AS tab_name,
-    leader_names AS leader_names,
-    lower(status) AS status,
-    CASE WHEN regexp_matches(created_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(substr(created_at, 1, 10), '%Y-%m-%d') AS DATE) WHEN regexp_matches(created_at, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(regexp_extract(created_at, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'), '%m/%d/%Y') AS DATE) WHEN regexp_matches(created_at, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}(\s|$)') THEN CAST(try_strptime((regexp_extract(created_at, '^([0-9]{1,2}/[0-9]{1,2}/)', 1) || CASE WHEN CAST(regexp_extract(created_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1) AS INTEGER) >= 69 THEN '19' ELSE '20' END || regexp_extract(created_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1)), '%m/%d/%Y') AS DATE) WHEN regexp_full_match(created_at, '[0-9]+(\.[0-9]+)?') AND floor(CAST(created_at AS DOUBLE)) <= 2958465 THEN DATE '1899-12-30' + CAST(floor(CAST(created_at AS DOUBLE)) AS INTEGER) END AS created_date,
-    academic_year AS academic_year
-  FROM villages_t WHERE village_id IS NOT NULL
-),
-roster_t AS (SELECT nullif(regexp_replace(village_id, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS village_id, nullif(regexp_replace(person_local_id, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS person_local_id, nullif(regexp_replace(display_name, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS display_name, nullif(regexp_replace(choice_label, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS choice_label, nullif(regexp_replace(completeness, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS completeness, nullif(regexp_replace(first_seen_at, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS first_seen_at, nullif(regexp_replace(retired_at, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS retired_at, nullif(regexp_replace(superseded_by, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS superseded_by FROM shep_roster),
-stg_roster AS (
-  SELECT
-    village_id AS village_id,
-    person_local_id AS person_local_id,
-    display_name AS display_name,
-    choice_label AS choice_label,
-    lower(completeness) AS name_completeness,
-    CASE WHEN regexp_matches(first_seen_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(substr(first_seen_at, 1, 10), '%Y-%m-%d') AS DATE) WHEN regexp_matches(first_seen_at, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(regexp_extract(first_seen_at, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'), '%m/%d/%Y') AS DATE) WHEN regexp_matches(first_seen_at, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}(\s|$)') THEN CAST(try_strptime((regexp_extract(first_seen_at, '^([0-9]{1,2}/[0-9]{1,2}/)', 1) || CASE WHEN CAST(regexp_extract(first_seen_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1) AS INTEGER) >= 69 THEN '19' ELSE '20' END || regexp_extract(first_seen_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1)), '%m/%d/%Y') AS DATE) WHEN regexp_full_match(first_seen_at, '[0-9]+(\.[0-9]+)?') AND floor(CAST(first_seen_at AS DOUBLE)) <= 2958465 THEN DATE '1899-12-30' + CAST(floor(CAST(first_seen_at AS DOUBLE)) AS INTEGER) END AS first_seen_date,
-    CASE WHEN regexp_matches(retired_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(substr(retired_at, 1, 10), '%Y-%m-%d') AS DATE) WHEN regexp_matches(retired_at, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(regexp_extract(retired_at, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'), '%m/%d/%Y') AS DATE) WHEN regexp_matches(retired_at, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}(\s|$)') THEN CAST(try_strptime((regexp_extract(retired_at, '^([0-9]{1,2}/[0-9]{1,2}/)', 1) || CASE WHEN CAST(regexp_extract(retired_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1) AS INTEGER) >= 69 THEN '19' ELSE '20' END || regexp_extract(retired_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1)), '%m/%d/%Y') AS DATE) WHEN regexp_full_match(retired_at, '[0-9]+(\.[0-9]+)?') AND floor(CAST(retired_at AS DOUBLE)) <= 2958465 THEN DATE '1899-12-30' + CAST(floor(CAST(retired_at AS DOUBLE)) AS INTEGER) END AS retired_date,
-    superseded_by AS superseded_by
-  FROM roster_t WHERE person_local_id IS NOT NULL
-),
-submissions_t AS (SELECT nullif(regexp_replace(submission_id, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS submission_id, nullif(regexp_replace(church_code, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS church_code, nullif(regexp_replace(village_id, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS village_id, nullif(regexp_replace(gathering_date, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS gathering_date, nullif(regexp_replace(gathering_type, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS gathering_type, nullif(regexp_replace(activity_label, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS activity_label, nullif(regexp_replace(guest_count, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS guest_count, nullif(regexp_replace(attendee_count, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS attendee_count, nullif(regexp_replace(submitted_by, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS submitted_by, nullif(regexp_replace(submitted_at, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS submitted_at, nullif(regexp_replace(processed_at, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS processed_at, nullif(regexp_replace(status, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS status FROM shep_submissions),
-stg_submissions AS (
-  SELECT
-    submission_id AS submission_id,
-    church_code AS church_code,
-    village_id AS village_id,
-    CASE WHEN regexp_matches(gathering_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(substr(gathering_date, 1, 10), '%Y-%m-%d') AS DATE) WHEN regexp_matches(gathering_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(regexp_extract(gathering_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'), '%m/%d/%Y') AS DATE) WHEN regexp_matches(gathering_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}(\s|$)') THEN CAST(try_strptime((regexp_extract(gathering_date, '^([0-9]{1,2}/[0-9]{1,2}/)', 1) || CASE WHEN CAST(regexp_extract(gathering_date, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1) AS INTEGER) >= 69 THEN '19' ELSE '20' END || regexp_extract(gathering_date, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1)), '%m/%d/%Y') AS DATE) WHEN regexp_full_match(gathering_date, '[0-9]+(\.[0-9]+)?') AND floor(CAST(gathering_date AS DOUBLE)) <= 2958465 THEN DATE '1899-12-30' + CAST(floor(CAST(gathering_date AS DOUBLE)) AS INTEGER) END AS gathering_date,
-    gathering_type AS gathering_type,
-    activity_label AS activity_label,
-    CASE WHEN regexp_full_match(guest_count, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND abs(try_cast(guest_count AS DOUBLE)) < 9e18 THEN CAST(floor(try_cast(guest_count AS DOUBLE)) AS BIGINT) END AS guest_count,
-    CASE WHEN regexp_full_match(attendee_count, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND abs(try_cast(attendee_count AS DOUBLE)) < 9e18 THEN CAST(floor(try_cast(attendee_count AS DOUBLE)) AS BIGINT) END AS reported_attendee_count,
-    lower(submitted_by) AS submitted_by,
-    timezone('America/Los_Angeles', CASE WHEN regexp_matches(submitted_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{1,2}:[0-9]{2}') THEN try_strptime(replace(submitted_at, 'T', ' '), '%Y-%m-%d %H:%M:%S') WHEN regexp_full_match(submitted_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(submitted_at, '%Y-%m-%d') WHEN regexp_matches(submitted_at, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\s+[0-9]{1,2}:[0-9]{2}') THEN try_strptime(regexp_replace(submitted_at, '\s+', ' ', 'g'), '%m/%d/%Y %H:%M:%S') WHEN regexp_full_match(submitted_at, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(submitted_at, '%m/%d/%Y') WHEN regexp_full_match(submitted_at, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}') THEN try_strptime((regexp_extract(submitted_at, '^([0-9]{1,2}/[0-9]{1,2}/)', 1) || CASE WHEN CAST(regexp_extract(submitted_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1) AS INTEGER) >= 69 THEN '19' ELSE '20' END || regexp_extract(submitted_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1)), '%m/%d/%Y') WHEN regexp_full_match(submitted_at, '[0-9]+(\.[0-9]+)?') AND round(CAST(submitted_at AS DOUBLE) * 86400) < 2958466 * 86400.0 THEN TIMESTAMP '1899-12-30 00:00:00' + to_seconds(CAST(round(CAST(submitted_at AS DOUBLE) * 86400) AS BIGINT)) END) AS submitted_at,
-    timezone('America/Los_Angeles', CASE WHEN regexp_matches(processed_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{1,2}:[0-9]{2}') THEN try_strptime(replace(processed_at, 'T', ' '), '%Y-%m-%d %H:%M:%S') WHEN regexp_full_match(processed_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(processed_at, '%Y-%m-%d') WHEN regexp_matches(processed_at, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\s+[0-9]{1,2}:[0-9]{2}') THEN try_strptime(regexp_replace(processed_at, '\s+', ' ', 'g'), '%m/%d/%Y %H:%M:%S') WHEN regexp_full_match(processed_at, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(processed_at, '%m/%d/%Y') WHEN regexp_full_match(processed_at, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}') THEN try_strptime((regexp_extract(processed_at, '^([0-9]{1,2}/[0-9]{1,2}/)', 1) || CASE WHEN CAST(regexp_extract(processed_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1) AS INTEGER) >= 69 THEN '19' ELSE '20' END || regexp_extract(processed_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1)), '%m/%d/%Y') WHEN regexp_full_match(processed_at, '[0-9]+(\.[0-9]+)?') AND round(CAST(processed_at AS DOUBLE) * 86400) < 2958466 * 86400.0 THEN TIMESTAMP '1899-12-30 00:00:00' + to_seconds(CAST(round(CAST(processed_at AS DOUBLE) * 86400) AS BIGINT)) END) AS processed_at,
-    lower(status) AS status
-  FROM submissions_t WHERE submission_id IS NOT NULL
-),
-log_t AS (SELECT nullif(regexp_replace(submission_id, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS submission_id, nullif(regexp_replace(village_id, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS village_id, nullif(regexp_replace(person_local_id, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS person_local_id, nullif(regexp_replace(person_name, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS person_name, nullif(regexp_replace(attended_flag, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS attended_flag, nullif(regexp_replace(loaded_at, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS loaded_at FROM shep_attendance_log),
-stg_log AS (
-  SELECT
-    submission_id AS submission_id,
-    village_id AS village_id,
-    person_local_id AS person_local_id,
-    person_name AS person_name_at_submission,
-    coalesce((CASE WHEN regexp_full_match(attended_flag, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND abs(try_cast(attended_flag AS DOUBLE)) < 9e18 THEN CAST(floor(try_cast(attended_flag AS DOUBLE)) AS BIGINT) END) = 1, false) AS attended_flag,
-    timezone('America/Los_Angeles', CASE WHEN regexp_matches(loaded_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{1,2}:[0-9]{2}') THEN try_strptime(replace(loaded_at, 'T', ' '), '%Y-%m-%d %H:%M:%S') WHEN regexp_full_match(loaded_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(loaded_at, '%Y-%m-%d') WHEN regexp_matches(loaded_at, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\s+[0-9]{1,2}:[0-9]{2}') THEN try_strptime(regexp_replace(loaded_at, '\s+', ' ', 'g'), '%m/%d/%Y %H:%M:%S') WHEN regexp_full_match(loaded_at, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(loaded_at, '%m/%d/%Y') WHEN regexp_full_match(loaded_at, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}') THEN try_strptime((regexp_extract(loaded_at, '^([0-9]{1,2}/[0-9]{1,2}/)', 1) || CASE WHEN CAST(regexp_extract(loaded_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1) AS INTEGER) >= 69 THEN '19' ELSE '20' END || regexp_extract(loaded_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1)), '%m/%d/%Y') WHEN regexp_full_match(loaded_at, '[0-9]+(\.[0-9]+)?') AND round(CAST(loaded_at AS DOUBLE) * 86400) < 2958466 * 86400.0 THEN TIMESTAMP '1899-12-30 00:00:00' + to_seconds(CAST(round(CAST(loaded_at AS DOUBLE) * 86400) AS BIGINT)) END) AS loaded_at
-  FROM log_t WHERE submission_id IS NOT NULL AND person_local_id IS NOT NULL
-),
-roster_rows AS (SELECT DISTINCT ON (person_local_id) * FROM stg_roster),
-walk AS (
-  WITH RECURSIVE w(start_id, cur_id, hops, path) AS (
-    SELECT person_local_id, person_local_id, 0, [person_local_id] FROM roster_rows
-    UNION ALL
-    SELECT w.start_id, r.superseded_by, w.hops + 1, list_append(w.path, r.superseded_by)
-    FROM w JOIN roster_rows r ON r.person_local_id = w.cur_id
-    WHERE r.superseded_by IS NOT NULL AND NOT list_contains(w.path, r.superseded_by)
-  )
-  SELECT * FROM w
-),
-ends AS (
-  SELECT w.start_id, w.cur_id, w.hops FROM walk w JOIN roster_rows r ON r.person_local_id = w.cur_id AND r.superseded_by IS NULL
-),
-chains AS (
-  SELECT r.person_local_id, r.village_id, coalesce(e.cur_id, r.person_local_id) AS current_person_local_id,
-         CAST(coalesce(e.hops, 0) AS BIGINT) AS hops, coalesce(e.cur_id, r.person_local_id) = r.person_local_id AS is_current,
-         r.retired_date, r.first_seen_date, r.superseded_by
-  FROM roster_rows r LEFT JOIN ends e ON e.start_id = r.person_local_id
-),
-usable AS (SELECT * FROM stg_submissions WHERE status = 'processed' AND gathering_date IS NOT NULL),
-resolved AS (
-  SELECT s.village_id, s.church_code, s.gathering_date, coalesce(c.current_person_local_id, l.person_local_id) AS person_local_id
-  FROM stg_log l JOIN usable s ON l.submission_id = s.submission_id
-  LEFT JOIN chains c ON c.person_local_id = l.person_local_id
-  WHERE l.attended_flag
-  GROUP BY ALL
-),
-windows AS (
-  SELECT m.person_local_id, m.village_id,
-    CASE WHEN seen.first_seen IS NULL THEN a.first_attended WHEN a.first_attended IS NULL THEN seen.first_seen ELSE least(seen.first_seen, a.first_attended) END AS window_start,
-    CASE WHEN m.retired_date IS NOT NULL THEN greatest(m.retired_date, coalesce(a.last_attended, m.retired_date)) END AS window_end,
-    a.first_attended, a.last_attended, CAST(coalesce(a.n, 0) AS BIGINT) AS attended_count, m.retired_date
-  FROM (SELECT * FROM chains WHERE is_current) m
-  LEFT JOIN (SELECT current_person_local_id AS pid, min(first_seen_date) AS first_seen FROM chains GROUP BY 1) seen ON seen.pid = m.person_local_id
-  LEFT JOIN (SELECT person_local_id AS pid, min(gathering_date) AS first_attended, max(gathering_date) AS last_attended, count(*) AS n FROM resolved GROUP BY 1) a ON a.pid = m.person_local_id
-),
-gatherings AS (
-  SELECT village_id, church_code, gathering_date,
-    CAST(sum(coalesce(guest_count, 0)) AS BIGINT) AS guest_total, max(reported_attendee_count) AS reported_max, CAST(count(*) AS BIGINT) AS submission_count,
-    md5(village_id || '|' || church_code || '|' || strftime(gathering_date, '%Y-%m-%d')) AS gathering_key
-  FROM usable GROUP BY 1, 2, 3
-),
-eligible_pairs AS (
-  SELECT g.gathering_key, g.village_id, g.church_code, g.gathering_date, w.person_local_id
-  FROM gatherings g JOIN windows w ON w.village_id = g.village_id
-   AND w.window_start <= g.gathering_date AND (w.window_end IS NULL OR g.gathering_date <= w.window_end)
-),
-gathering_facts AS (
-  SELECT g.gathering_key, g.village_id, g.church_code, g.gathering_date,
-    CAST(coalesce(a.n, 0) AS BIGINT) AS attendee_count, CAST(coalesce(e.n, 0) AS BIGINT) AS eligible_count,
-    CAST(coalesce(e.n, 0) - coalesce(a.n, 0) AS BIGINT) AS absent_count,
-    CASE WHEN coalesce(e.n, 0) > 0 THEN coalesce(a.n, 0) / e.n END AS attendance_rate,
-    g.guest_total, g.reported_max, g.submission_count,
-    CAST(isoyear(g.gathering_date) AS BIGINT) AS iso_year, CAST(weekofyear(g.gathering_date) AS BIGINT) AS iso_week,
-    CAST(date_trunc('week', g.gathering_date) AS DATE) AS week_start
-  FROM gatherings g
-  LEFT JOIN (SELECT village_id, church_code, gathering_date, count(DISTINCT person_local_id) AS n FROM resolved GROUP BY ALL) a
-    ON a.village_id IS NOT DISTINCT FROM g.village_id AND a.church_code IS NOT DISTINCT FROM g.church_code AND a.gathering_date = g.gathering_date
-  LEFT JOIN (SELECT village_id, gathering_date, count(DISTINCT person_local_id) AS n FROM
-               (SELECT DISTINCT g2.village_id, g2.gathering_date, w.person_local_id FROM (SELECT DISTINCT village_id, gathering_date FROM gatherings) g2
-                JOIN windows w ON w.village_id = g2.village_id AND w.window_start <= g2.gathering_date AND (w.window_end IS NULL OR g2.gathering_date <= w.window_end))
-             GROUP BY ALL) e
-    ON e.village_id = g.village_id AND e.gathering_date = g.gathering_date
-),
-attendance_facts AS (
-  SELECT md5(md5(village_id || '|' || church_code || '|' || strftime(gathering_date, '%Y-%m-%d')) || '|' || person_local_id) AS attendance_key,
-    md5(village_id || '|' || church_code || '|' || strftime(gathering_date, '%Y-%m-%d')) AS gathering_key,
-    village_id, church_code, gathering_date, person_local_id, bool_or(seen) AS attended
-  FROM (SELECT village_id, church_code, gathering_date, person_local_id, false AS seen FROM eligible_pairs
-        UNION ALL SELECT village_id, church_code, gathering_date, person_local_id, true FROM resolved)
-  GROUP BY village_id, church_code, gathering_date, person_local_id
-)
 SELECT church_code, week_start, count(DISTINCT village_id) AS villages, CAST(sum(attendee_count) AS BIGINT) AS attendees, CAST(sum(eligible_count) AS BIGINT) AS eligible, CASE WHEN sum(eligible_count) > 0 THEN sum(attendee_count) / sum(eligible_count) END AS rate FROM gathering_facts GROUP BY church_code, week_start

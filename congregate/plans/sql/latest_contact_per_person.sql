@@ -1,19 +1,3 @@
 -- Reference SQL (DuckDB) for the latest_contact_per_person job, over the landed tables registered as views.
 -- Each person's current primary email, phone and address.
-WITH emails_raw AS (SELECT * FROM pco_person_details WHERE type = 'Email' QUALIFY row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC, _generation_id DESC, _raw_id DESC) = 1),
-emails AS (SELECT id AS pco_email_id, (attributes->>'address') AS email_address, CAST((attributes->>'primary') AS BOOLEAN) AS is_primary, CAST((attributes->>'blocked') AS BOOLEAN) AS is_blocked, (attributes->>'location') AS location, CAST((attributes->>'created_at') AS TIMESTAMPTZ) AS created_at, CAST((attributes->>'updated_at') AS TIMESTAMPTZ) AS updated_at, (relationships->'person'->'data'->>'id') AS pco_person_id, _raw_id AS raw_id, _extracted_at AS extracted_at FROM emails_raw),
-phones_raw AS (SELECT * FROM pco_person_details WHERE type = 'PhoneNumber' QUALIFY row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC, _generation_id DESC, _raw_id DESC) = 1),
-phones AS (SELECT id AS pco_phone_id, (attributes->>'number') AS phone_number, (attributes->>'e164') AS phone_e164, (attributes->>'national') AS phone_national, (attributes->>'international') AS phone_international, CAST((attributes->>'primary') AS BOOLEAN) AS is_primary, (attributes->>'location') AS location, (attributes->>'carrier') AS carrier, (attributes->>'country_code') AS country_code, CAST((attributes->>'created_at') AS TIMESTAMPTZ) AS created_at, CAST((attributes->>'updated_at') AS TIMESTAMPTZ) AS updated_at, (relationships->'person'->'data'->>'id') AS pco_person_id, _raw_id AS raw_id, _extracted_at AS extracted_at FROM phones_raw),
-addresses_raw AS (SELECT * FROM pco_person_details WHERE type = 'Address' QUALIFY row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC, _generation_id DESC, _raw_id DESC) = 1),
-addresses AS (SELECT id AS pco_address_id, (attributes->>'street_line_1') AS street_line_1, (attributes->>'street_line_2') AS street_line_2, (attributes->>'city') AS city, (attributes->>'state') AS state, (attributes->>'zip') AS zip, (attributes->>'country_code') AS country_code, (attributes->>'country_name') AS country_name, CAST((attributes->>'primary') AS BOOLEAN) AS is_primary, (attributes->>'location') AS location, CAST((attributes->>'created_at') AS TIMESTAMPTZ) AS created_at, CAST((attributes->>'updated_at') AS TIMESTAMPTZ) AS updated_at, (relationships->'person'->'data'->>'id') AS pco_person_id, _raw_id AS raw_id, _extracted_at AS extracted_at FROM addresses_raw),
-e AS (SELECT pco_person_id, email_address FROM emails WHERE is_primary AND NOT is_blocked QUALIFY row_number() OVER (PARTITION BY pco_person_id ORDER BY updated_at DESC NULLS LAST, pco_email_id DESC) = 1),
-p AS (SELECT pco_person_id, phone_number, carrier AS phone_carrier FROM phones WHERE is_primary QUALIFY row_number() OVER (PARTITION BY pco_person_id ORDER BY updated_at DESC NULLS LAST, pco_phone_id DESC) = 1),
-a AS (SELECT pco_person_id, street_line_1 AS street, city, state, zip, country_name AS country FROM addresses WHERE is_primary QUALIFY row_number() OVER (PARTITION BY pco_person_id ORDER BY updated_at DESC NULLS LAST, pco_address_id DESC) = 1),
-ids AS (SELECT pco_person_id FROM e UNION SELECT pco_person_id FROM p UNION SELECT pco_person_id FROM a),
-contacts AS (
-  SELECT ids.pco_person_id, e.email_address, p.phone_number, p.phone_carrier, a.street, a.city, a.state, a.zip, a.country
-  FROM ids LEFT JOIN e ON e.pco_person_id IS NOT DISTINCT FROM ids.pco_person_id
-  LEFT JOIN p ON p.pco_person_id IS NOT DISTINCT FROM ids.pco_person_id
-  LEFT JOIN a ON a.pco_person_id IS NOT DISTINCT FROM ids.pco_person_id
-)
 SELECT * FROM contacts

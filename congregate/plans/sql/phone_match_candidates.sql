@@ -1,9 +1,5 @@
 -- Reference SQL (DuckDB) for the phone_match_candidates job, over the landed tables registered as views.
 -- Person-user pairs sharing a phone key.
-WITH phones_raw AS (SELECT * FROM pco_person_details WHERE type = 'PhoneNumber' QUALIFY row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC, _generation_id DESC, _raw_id DESC) = 1),
-phones AS (SELECT id AS pco_phone_id, (attributes->>'number') AS phone_number, (attributes->>'e164') AS phone_e164, (attributes->>'national') AS phone_national, (attributes->>'international') AS phone_international, CAST((attributes->>'primary') AS BOOLEAN) AS is_primary, (attributes->>'location') AS location, (attributes->>'carrier') AS carrier, (attributes->>'country_code') AS country_code, CAST((attributes->>'created_at') AS TIMESTAMPTZ) AS created_at, CAST((attributes->>'updated_at') AS TIMESTAMPTZ) AS updated_at, (relationships->'person'->'data'->>'id') AS pco_person_id, _raw_id AS raw_id, _extracted_at AS extracted_at FROM phones_raw),
-users_raw AS (SELECT * FROM es_users QUALIFY row_number() OVER (PARTITION BY ID ORDER BY _extracted_at DESC, _raw_id DESC) = 1),
-users AS (SELECT CAST(ID AS VARCHAR) AS es_user_id, FirstName AS first_name, LastName AS last_name, UserName AS username, UserType AS user_type, Phone AS phone, City AS city, Site AS site, Tags AS tags, Demographic AS demographic, CurrentGroups AS current_groups, Group_Leader AS group_leader, LastUpdated AS last_updated, _raw_id AS raw_id, _extracted_at AS extracted_at FROM users_raw),
-pkeys AS (SELECT DISTINCT pco_person_id, k AS phone_key FROM (SELECT pco_person_id, CASE WHEN length(regexp_replace(phone_number, '[^0-9]', '', 'g')) = 11 AND starts_with(regexp_replace(phone_number, '[^0-9]', '', 'g'), '1') THEN substr(regexp_replace(phone_number, '[^0-9]', '', 'g'), 2) ELSE regexp_replace(phone_number, '[^0-9]', '', 'g') END AS k FROM phones UNION ALL SELECT pco_person_id, CASE WHEN length(regexp_replace(phone_e164, '[^0-9]', '', 'g')) = 11 AND starts_with(regexp_replace(phone_e164, '[^0-9]', '', 'g'), '1') THEN substr(regexp_replace(phone_e164, '[^0-9]', '', 'g'), 2) ELSE regexp_replace(phone_e164, '[^0-9]', '', 'g') END FROM phones) WHERE pco_person_id IS NOT NULL AND length(k) >= 7),
+WITH pkeys AS (SELECT DISTINCT pco_person_id, k AS phone_key FROM (SELECT pco_person_id, CASE WHEN length(regexp_replace(phone_number, '[^0-9]', '', 'g')) = 11 AND starts_with(regexp_replace(phone_number, '[^0-9]', '', 'g'), '1') THEN substr(regexp_replace(phone_number, '[^0-9]', '', 'g'), 2) ELSE regexp_replace(phone_number, '[^0-9]', '', 'g') END AS k FROM phones UNION ALL SELECT pco_person_id, CASE WHEN length(regexp_replace(phone_e164, '[^0-9]', '', 'g')) = 11 AND starts_with(regexp_replace(phone_e164, '[^0-9]', '', 'g'), '1') THEN substr(regexp_replace(phone_e164, '[^0-9]', '', 'g'), 2) ELSE regexp_replace(phone_e164, '[^0-9]', '', 'g') END FROM phones) WHERE pco_person_id IS NOT NULL AND length(k) >= 7),
 ukeys AS (SELECT DISTINCT es_user_id, CASE WHEN length(regexp_replace(phone, '[^0-9]', '', 'g')) = 11 AND starts_with(regexp_replace(phone, '[^0-9]', '', 'g'), '1') THEN substr(regexp_replace(phone, '[^0-9]', '', 'g'), 2) ELSE regexp_replace(phone, '[^0-9]', '', 'g') END AS phone_key FROM users WHERE length(CASE WHEN length(regexp_replace(phone, '[^0-9]', '', 'g')) = 11 AND starts_with(regexp_replace(phone, '[^0-9]', '', 'g'), '1') THEN substr(regexp_replace(phone, '[^0-9]', '', 'g'), 2) ELSE regexp_replace(phone, '[^0-9]', '', 'g') END) >= 7)
 SELECT p.pco_person_id, u.es_user_id, p.phone_key FROM pkeys p JOIN ukeys u ON u.phone_key = p.phone_key

@@ -1,14 +1,3 @@
 -- Reference SQL (DuckDB) for the stage_sheet_attendance_log job, over the landed tables registered as views.
 -- The tab typed leniently, blank keys dropped.
-WITH log_t AS (SELECT nullif(regexp_replace(submission_id, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS submission_id, nullif(regexp_replace(village_id, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS village_id, nullif(regexp_replace(person_local_id, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS person_local_id, nullif(regexp_replace(person_name, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS person_name, nullif(regexp_replace(attended_flag, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS attended_flag, nullif(regexp_replace(loaded_at, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS loaded_at FROM shep_attendance_log),
-stg_log AS (
-  SELECT
-    submission_id AS submission_id,
-    village_id AS village_id,
-    person_local_id AS person_local_id,
-    person_name AS person_name_at_submission,
-    coalesce((CASE WHEN regexp_full_match(attended_flag, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND abs(try_cast(attended_flag AS DOUBLE)) < 9e18 THEN CAST(floor(try_cast(attended_flag AS DOUBLE)) AS BIGINT) END) = 1, false) AS attended_flag,
-    timezone('America/Los_Angeles', CASE WHEN regexp_matches(loaded_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{1,2}:[0-9]{2}') THEN try_strptime(replace(loaded_at, 'T', ' '), '%Y-%m-%d %H:%M:%S') WHEN regexp_full_match(loaded_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(loaded_at, '%Y-%m-%d') WHEN regexp_matches(loaded_at, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\s+[0-9]{1,2}:[0-9]{2}') THEN try_strptime(regexp_replace(loaded_at, '\s+', ' ', 'g'), '%m/%d/%Y %H:%M:%S') WHEN regexp_full_match(loaded_at, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(loaded_at, '%m/%d/%Y') WHEN regexp_full_match(loaded_at, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}') THEN try_strptime((regexp_extract(loaded_at, '^([0-9]{1,2}/[0-9]{1,2}/)', 1) || CASE WHEN CAST(regexp_extract(loaded_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1) AS INTEGER) >= 69 THEN '19' ELSE '20' END || regexp_extract(loaded_at, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2})', 1)), '%m/%d/%Y') WHEN regexp_full_match(loaded_at, '[0-9]+(\.[0-9]+)?') AND round(CAST(loaded_at AS DOUBLE) * 86400) < 2958466 * 86400.0 THEN TIMESTAMP '1899-12-30 00:00:00' + to_seconds(CAST(round(CAST(loaded_at AS DOUBLE) * 86400) AS BIGINT)) END) AS loaded_at
-  FROM log_t WHERE submission_id IS NOT NULL AND person_local_id IS NOT NULL
-)
 SELECT * FROM stg_log

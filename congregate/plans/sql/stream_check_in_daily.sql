@@ -1,8 +1,4 @@
 -- Reference SQL (DuckDB) for the stream_check_in_daily job, over the landed tables registered as views.
 -- Check-ins per campus and UTC day.
-WITH ci_raw AS (SELECT * FROM pco_checkin_records WHERE type = 'CheckIn' QUALIFY row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC, _generation_id DESC, _raw_id DESC) = 1),
-ci AS (SELECT id AS pco_check_in_id, (attributes->>'first_name') AS first_name, (attributes->>'last_name') AS last_name, (attributes->>'kind') AS kind, CAST((attributes->>'number') AS BIGINT) AS check_in_number, (attributes->>'security_code') AS security_code, CAST((attributes->>'one_time_guest') AS BOOLEAN) AS is_one_time_guest, (attributes->>'emergency_contact_name') AS emergency_contact_name, (attributes->>'emergency_contact_phone_number') AS emergency_contact_phone, CAST((attributes->>'confirmed_at') AS TIMESTAMPTZ) AS confirmed_at, CAST((attributes->>'checked_out_at') AS TIMESTAMPTZ) AS checked_out_at, CAST((attributes->>'created_at') AS TIMESTAMPTZ) AS created_at, CAST((attributes->>'updated_at') AS TIMESTAMPTZ) AS updated_at, (relationships->'person'->'data'->>'id') AS pco_person_id, (relationships->'event'->'data'->>'id') AS pco_event_id, (relationships->'event_period'->'data'->>'id') AS pco_event_period_id, _raw_id AS raw_id, _extracted_at AS extracted_at FROM ci_raw),
-persons_raw AS (SELECT * FROM pco_people WHERE type = 'Person' QUALIFY row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC, _generation_id DESC, _raw_id DESC) = 1),
-persons AS (SELECT id AS pco_person_id, (attributes->>'first_name') AS first_name, (attributes->>'last_name') AS last_name, (attributes->>'name') AS full_name, (attributes->>'gender') AS gender, (attributes->>'membership') AS membership, (attributes->>'status') AS status, CAST((attributes->>'birthdate') AS DATE) AS birthdate, CAST((attributes->>'grade') AS BIGINT) AS grade, CAST((attributes->>'child') AS BOOLEAN) AS is_child, CAST((attributes->>'inactivated_at') AS TIMESTAMPTZ) AS inactivated_at, CAST((attributes->>'created_at') AS TIMESTAMPTZ) AS created_at, CAST((attributes->>'updated_at') AS TIMESTAMPTZ) AS updated_at, (relationships->'primary_campus'->'data'->>'id') AS pco_campus_id, _raw_id AS raw_id, _extracted_at AS extracted_at FROM persons_raw)
 SELECT p.pco_campus_id, CAST(timezone('UTC', c.created_at) AS DATE) AS check_date, count(*) AS check_ins, count(DISTINCT c.pco_person_id) AS distinct_people
 FROM ci c LEFT JOIN persons p ON p.pco_person_id = c.pco_person_id GROUP BY 1, 2
