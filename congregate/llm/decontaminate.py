@@ -1,8 +1,9 @@
 """Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
 
 A document is suspected of holding a test item where the two share a seed: a run of words of the item
-that is rare in the corpus.  Every stretch of an item gives the rarest of its runs as a seed, so any
-copied stretch has one, while phrases that many documents share don't raise suspicion by themselves.
+that is rare in the corpus.  Copies of an item make its own runs common, so common runs count too if a
+document has a fair share of the item's; a phrase that many documents have doesn't raise suspicion by
+itself.  Runs that are common among the items as well give one seed per stretch of them.
 Around the seeds the document's words are aligned with the item's, which scores edited copies too:
 a match counts 2, a changed, missing or added word -1, and the best local alignment is divided by
 what the whole item would score.
@@ -22,8 +23,12 @@ from pyspark.sql import functions as F
 from congregate.llm.stored import written
 
 WORD = re.compile(r"\w+")
-#: Words per run, and runs per stretch that yields one seed.
+#: Words per run, and runs per stretch that yields one seed where all are common.
 SEED_WORDS, STRETCH = 4, 4
+#: A run is rare if at most so many passages have it; a common one is still looked up if at most so many items do.
+RARE, FEW_ITEMS = 1000, 16
+#: Least share of an item's runs that makes a passage suspect if all of them are common.
+COMMON_SHARE = 0.1
 #: Least share of the item's full score.
 LEAST_SCORE = 0.5
 MATCH, OTHER = 2, -1
@@ -145,6 +150,24 @@ def suspect_passages(docs: DataFrame, flags: np.ndarray, margin: int) -> DataFra
     return written(found.withColumn("passage", F.monotonically_increasing_id()), "suspect-passages")
 
 
+def seeds(grams: DataFrame, hits: DataFrame) -> DataFrame:
+    """item_id, runs (how many the item has), gram, and whether the gram is enough by itself (sure).
+
+    Only the choice among runs that are common everywhere leaves any out, and it goes by the items
+    alone: copies in the corpus don't change it.
+    """
+    spread = hits.groupBy("gram").agg(F.count("*").alias("passages"))
+    shared = grams.groupBy("gram").agg(F.count_distinct("item_id").alias("items"))
+    rare = F.col("passages") <= RARE
+    ranked = grams.join(spread, "gram").join(shared, "gram").withColumn("used", rare | (F.col("items") <= FEW_ITEMS))
+    stretch = Window.partitionBy("item_id").orderBy("place").rangeBetween(0, STRETCH - 1)
+    own = F.when(F.col("used"), F.struct("gram", rare.alias("sure")))
+    picked = F.min(F.struct("items", "gram")).over(stretch)["gram"]
+    common = F.when(~F.max("used").over(stretch), F.struct(picked.alias("gram"), F.lit(True).alias("sure")))
+    chosen = ranked.select("item_id", "runs", F.array_compact(F.array(own, common)).alias("chosen"))
+    return chosen.select("item_id", "runs", F.inline("chosen")).distinct()
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """Documents that hold a test item, copied or edited: doc_id, item_id, score and end_word.
 
@@ -154,15 +177,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
     null and empty texts hold nothing.
     """
     items = benchmark_words(benchmark)
-    grams = items.select("item_id", F.explode("grams").alias("g")).select("item_id", "g.place", "g.gram")
+    grams = items.select("item_id", F.size("grams").alias("runs"), F.explode("grams").alias("g")).select("item_id", "runs", "g.place", "g.gram")
     margin = items.agg(F.max(F.size("words"))).first()[0] or 0
     passages = suspect_passages(docs, gram_flags(grams), margin)
     hits = passages.select("passage", F.explode("grams").alias("g")).select("passage", "g.gram").distinct()
-    spread = hits.groupBy("gram").agg(F.count("*").alias("passages"))
-    ranked = grams.join(spread, "gram").withColumn("rank", F.struct("passages", "gram"))
-    stretch = Window.partitionBy("item_id").orderBy("place").rangeBetween(0, STRETCH - 1)
-    seeds = ranked.select("item_id", F.min("rank").over(stretch)["gram"].alias("gram")).distinct()
-    pairs = hits.join(seeds, "gram").select("passage", "item_id").distinct()
+    found = hits.join(seeds(grams, hits), "gram").groupBy("passage", "item_id")
+    found = found.agg(F.max("sure").alias("sure"), (F.count("*") / F.max("runs")).alias("share"))
+    pairs = found.where(F.col("sure") | (F.col("share") >= COMMON_SHARE)).select("passage", "item_id")
     pairs = pairs.join(passages.select("passage", "doc_id", "start", "words"), "passage")
     pairs = pairs.join(items.select("item_id", F.col("words").alias("item_words")), "item_id")
 

@@ -257,6 +257,19 @@ def test_copied_and_edited_items_are_caught(spark, no_docs):
     assert decontaminate.contaminated(df, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("rare", [decontaminate.RARE, 2])
+def test_edited_copies_are_caught_beside_exact_ones(spark, monkeypatch, rare):
+    monkeypatch.setattr(decontaminate, "RARE", rare)
+    rng = np.random.default_rng(5)
+    items = [["".join(rng.choice(list("abcdefghij"), 5)) for _ in range(30)] for _ in range(6)]
+    edited = [["changed" if i % step == step - 1 else w for i, w in enumerate(item)] for item in items for step in (5, 6, 7)]
+    texts = [" ".join(t) for t in edited + items * 3]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    df = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
+    got = {(r.doc_id, r.item_id) for r in decontaminate.contaminated(df, benchmark).collect()}
+    assert got == {(i, i // 3 if i < len(edited) else (i - len(edited)) % 6) for i in range(len(texts))}
+
+
 def test_licences_are_found_in_any_dress(spark, no_docs):
     mit = (licences.TEXTS / "MIT.txt").read_text().replace("<year> <copyright holders>", "2021 A. Nobody")
     wrapped = re.sub(r"(.{60}\S*) ", r"\1\n", mit.upper()).replace("LICENSE", "Licence")
