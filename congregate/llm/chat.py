@@ -69,7 +69,8 @@ def render(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[st
         if len(prefix) >= WINDOW and template(prefix[-2:]) == template(prefix[-2:-1]) + piece:
             prefix = prefix[-1:]
             before = template(prefix)
-    return "".join(pieces), places, False
+    whole = template(turns)
+    return (whole, places, False) if whole == "".join(pieces) else (whole, [], True)
 
 
 def format_conversations(rows: DataFrame, template: Callable[[list[Turn]], str] = chat_template) -> DataFrame:

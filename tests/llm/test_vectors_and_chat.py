@@ -65,3 +65,12 @@ def test_a_template_that_rewrites_history_is_noticed():
     turns = [("user", "a"), ("assistant", "b"), ("user", "c")]
     assert chat.render(turns, forgetful) == ("[user:...][assistant:b][user:c]", [], True)
     assert chat.render(turns, chat.chat_template)[2] is False
+
+
+def test_a_template_that_rewrites_only_long_histories_is_noticed():
+    def last_hundred(turns):
+        return chat.chat_template(turns[-100:])
+
+    turns = [("assistant" if i % 2 else "user", f"made up {i}") for i in range(150)]
+    assert chat.render(turns, last_hundred) == (last_hundred(turns), [], True)
+    assert chat.render(turns, chat.chat_template)[::2] == (chat.chat_template(turns), False)
