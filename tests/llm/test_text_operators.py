@@ -281,6 +281,25 @@ def test_licences_are_found_in_any_dress(spark, no_docs):
     assert licences.scan_licences(no_docs).count() == 0
 
 
+def test_common_licences_and_notices_are_known(spark):
+    text = lambda name: (licences.TEXTS / f"{name}.txt").read_text()
+    whole = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause"]
+    mit = text("MIT").replace("Copyright (c) <year> <copyright holders>", "Copyright Jane Doe\nAll rights reserved.")
+    stated = {
+        "# SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause", "Licensed under the MIT License": "MIT",
+        " * Licensed under the Apache License, Version 2.0 (the \"License\");": "Apache-2.0",
+        "This program is licensed under the GNU Lesser General Public License, version 2.1 or later.": "LGPL-2.1",
+    }
+    short = text("Apache-2.0").split("APPENDIX")[0]
+    texts = [*map(text, whole), mit, mit.replace("MIT License", "The MIT License (MIT)", 1), short, *(f"Code.\n{s}\nMore." for s in stated)]
+    df = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
+    got = [r for r in licences.scan_licences(df).orderBy("doc_id").collect()]
+    assert [r.whole_text for r in got] == [*whole, "MIT", "MIT", "Apache-2.0", *[None] * len(stated)]
+    assert [r.stated for r in got[-len(stated) :]] == [[s] for s in stated.values()]
+    known = licences.known_licences(spark)
+    assert known.count() == known.select("digest").distinct().count()
+
+
 def test_languages_are_told_apart(spark, data_dir, no_docs):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     train, test = docs.where("doc_id % 3 != 1"), docs.where("doc_id % 3 = 1 and lang is not null")
