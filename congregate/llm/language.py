@@ -3,9 +3,13 @@
 A text is the average of the embeddings of its byte 2- and 3-grams, hashed to buckets; white space
 takes part, so grams at word edges differ from those inside.  Embeddings and the softmax are trained
 together by stochastic gradient descent on a bounded sample of labelled documents.  A part of the sample
-is kept out of training: it sets the temperature that makes scores match how often they are right,
-and the score under which a prediction is rejected: half the lowest score among the texts kept out, or
-a little over chance if that is less, so that short texts of known languages stay.
+is kept out of training: it sets the temperature that makes scores match how often they are right.
+
+Softmax scores only compare the learned languages, so a text in none of them can score high.  A
+prediction is therefore accepted by how usual the text's grams are in the learned language most like it.  The
+least that is asked for is what all but ERROR_RATE of the sample's texts reach, whole and cut to several
+lengths, each held against frequencies counted without it; it depends on the length, so that short texts
+of known languages stay.
 """
 
 from __future__ import annotations
@@ -23,8 +27,12 @@ BUCKETS, DIMENSIONS = 1 << 13, 16
 #: Labelled documents per language to learn from, at most.
 SAMPLE_PER_LANGUAGE = 500
 EPOCHS, BATCH, RATE = 15, 64, 8.0
-#: A score this many times that of a blind guess is always accepted.
-NEAR_CHANCE = 1.1
+#: Share of texts in learned languages that may be rejected.
+ERROR_RATE = 0.002
+#: Numbers of grams from which on a text is held against longer ones; texts with fewer than the first are accepted.
+LENGTHS = 4 ** np.arange(1, 7)
+#: Grams of one text that count at most towards what is usual in its language.
+USUAL_GRAMS = 4096
 UNKNOWN = "und"
 
 
@@ -42,26 +50,39 @@ def gram_counts(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Weights per bucket and language, temperature included, and the least score that is accepted."""
+    """Weights (temperature included) and log frequency per bucket and language, and the least likeness accepted by length."""
 
     languages: tuple[str, ...]
     weights: np.ndarray
-    least: float
+    usual: np.ndarray
+    least: np.ndarray
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
         """Probability of each language, for rows of gram counts."""
         return softmax(counts @ self.weights / np.maximum(counts.sum(axis=-1, keepdims=True), 1))
 
+    def likeness(self, counts: np.ndarray) -> float:
+        """Mean log frequency of the text's grams in the language where it is highest."""
+        return float((counts @ self.usual).max() / max(counts.sum(), 1))
+
+    def accepts(self, counts: np.ndarray) -> bool:
+        return self.likeness(counts) >= self.least[length_class(counts)]
+
+
+def length_class(counts: np.ndarray) -> int:
+    return int(np.searchsorted(LENGTHS, counts.sum(), side="right"))
+
 
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=-1, keepdims=True))
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit(counts: np.ndarray, labels: np.ndarray, languages: tuple[str, ...], seed: int = 7) -> LanguageModel:
-    """Train on rows of gram counts; every fifth row is kept for calibration."""
+def fit(counts: np.ndarray, labels: np.ndarray, languages: tuple[str, ...], starts: list[str], seed: int = 7) -> LanguageModel:
+    """Train on rows of gram counts; every fifth row is kept to calibrate scores.  ``starts`` are the rows' texts or their starts."""
     rng = np.random.default_rng(seed)
-    x = (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+    sizes = counts.sum(axis=1)
+    x = (counts / np.maximum(sizes[:, None], 1)).astype(np.float32)
     kept = np.arange(len(x)) % 5 == 4
     train = np.flatnonzero(~kept)
     embed = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
@@ -77,13 +98,32 @@ def fit(counts: np.ndarray, labels: np.ndarray, languages: tuple[str, ...], seed
             out -= rate * 0.1 * (hidden.T @ error)
             embed -= rate * 10 * step
     weights = (embed @ out).astype(np.float64)
+
+    def frequencies(rows: np.ndarray) -> np.ndarray:
+        usual = np.full((BUCKETS, len(languages)), 0.5)
+        for i in range(len(languages)):
+            own = rows[labels[rows] == i]
+            usual[:, i] += np.minimum(sizes[own], USUAL_GRAMS) @ x[own]
+        return np.log(usual / usual.sum(axis=0))
+
+    every = np.arange(len(x))
+    usual = frequencies(every)
+    least = np.full(len(LENGTHS) + 1, -np.inf)
     if not kept.any():
-        return LanguageModel(languages, weights, 0.0)
+        return LanguageModel(languages, weights, usual, least)
     logits, right = x[kept] @ weights, labels[kept]
     scaled = {t: softmax(logits / t)[np.arange(len(right)), right] for t in np.geomspace(0.05, 5, 41)}
     temperature = min(scaled, key=lambda t: -np.log(np.maximum(scaled[t], 1e-9)).mean())
-    sure = softmax(logits / temperature).max(axis=1)
-    return LanguageModel(languages, weights / temperature, min(float(sure.min() / 2), NEAR_CHANCE / len(languages)))
+    reached: list[list[float]] = [[] for _ in least]
+    for fold in range(5):
+        others = LanguageModel(languages, weights, frequencies(every[every % 5 != fold]), least)
+        for row in every[fold::5]:
+            parts = [starts[row][: n // 2] for n in LENGTHS if n // 2 < len(starts[row])]
+            for part in (counts[row], *(gram_counts(p) for p in parts if any(map(str.isalpha, p)))):
+                reached[length_class(part)].append(others.likeness(part))
+    for size in range(1, len(least)):
+        least[size] = np.quantile(reached[size], ERROR_RATE) if reached[size] else least[size - 1]
+    return LanguageModel(languages, weights / temperature, usual, least)
 
 
 def train(labelled: DataFrame) -> LanguageModel | None:
@@ -101,16 +141,16 @@ def train(labelled: DataFrame) -> LanguageModel | None:
             for lang, text, pick in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 counts = gram_counts(text)
                 full = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_pydict({"lang": [lang], "pick": [pick], "bucket": [full.astype(np.int32)], "n": [counts[full]]})
+                yield pa.RecordBatch.from_pydict({"lang": [lang], "pick": [pick], "start": [text[: LENGTHS[-1]]], "bucket": [full.astype(np.int32)], "n": [counts[full]]})
 
-    rows = sample.mapInArrow(count, "lang string, pick long, bucket array<int>, n array<long>").toPandas().sort_values(["pick", "lang"])
+    rows = sample.mapInArrow(count, "lang string, pick long, start string, bucket array<int>, n array<long>").toPandas().sort_values(["pick", "lang"])
     if not len(rows):
         return None
     languages = tuple(sorted(set(rows["lang"])))
     counts = np.zeros((len(rows), BUCKETS), np.float32)
     for i, (bucket, n) in enumerate(zip(rows["bucket"], rows["n"], strict=True)):
         counts[i, bucket] = n
-    return fit(counts, np.array([languages.index(x) for x in rows["lang"]]), languages)
+    return fit(counts, np.array([languages.index(x) for x in rows["lang"]]), languages, list(rows["start"]))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -129,9 +169,10 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 if model is None or not lettered:
                     found.append((UNKNOWN, 0.0, False))
                     continue
-                scores = model.scores(gram_counts(text.as_py()))
+                counts = gram_counts(text.as_py())
+                scores = model.scores(counts)
                 best = int(scores.argmax())
-                found.append((model.languages[best], float(scores[best]), bool(scores[best] >= model.least)))
+                found.append((model.languages[best], float(scores[best]), bool(model.accepts(counts))))
             columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), (pa.string(), pa.float64(), pa.bool_()), strict=True)] if found else []
             if columns:
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*batch.schema.names[:-1], *added])

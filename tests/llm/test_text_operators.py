@@ -314,6 +314,19 @@ def test_languages_are_told_apart(spark, data_dir, no_docs):
     assert {r.lang_pred for r in language.identify(odd, None).collect()} == {"und"}
 
 
+def test_languages_not_learned_are_rejected(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang is not null and text rlike '[a-z]{2}'").select("doc_id", "text", "lang")
+    model = language.train(docs.where("lang <> 'fr' and doc_id % 3 != 1"))
+    share = lambda df: df.selectExpr("avg(int(accepted))").first()[0]
+    known = docs.where("lang <> 'fr' and doc_id % 3 = 1")
+    assert share(language.identify(docs.where("lang = 'fr'"), model)) < 0.1
+    for size in (10, 40, 200):
+        assert share(language.identify(known.selectExpr("doc_id", f"left(text, {size}) as text"), model)) > 0.98
+    rng = np.random.default_rng(6)
+    letters = [(i, "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz   "), 100)), None, None) for i in range(50)]
+    assert share(language.identify(spark.createDataFrame(letters, SCHEMA), model)) == 0
+
+
 def test_ids_that_are_no_text_decode_to_replacement_characters(tokenizer):
     with open(bpe.tokenizer_file(), encoding="utf-8") as file:
         pieces = bpe.byte_pieces(file.read())
