@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from congregate.llm import bpe, decontaminate, language, licences, secret_scan, sharding, simhash, token_store, vectors
+from congregate.llm import (
+    alignment, bpe, decontaminate, infilling, language, licences, mixing, secret_scan, sharding, simhash, token_store, vectors,
+)
 from congregate.session import configure, run_folder
 
 
@@ -84,3 +86,31 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the group of near duplicates it belongs to."""
     found = simhash.near_duplicates(table(spark, folder, "documents"), shingle_words=3, max_bits=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for infilling: its cuts, and digests of the output and of the text restored from it."""
+    found = infilling.fill_in_middle(table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        F.col("n_chars").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of two tokenizers aligned in every document: counts, how common the links are, and a digest of the groups."""
+    found = alignment.align_tokens(table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix of all sources, weighted 1, 2 and 3 in turn, takes from every document."""
+    docs = table(spark, folder, "documents")
+    planned = mixing.plan_mix(docs, mixing.cycled_weights(docs))
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
