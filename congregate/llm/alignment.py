@@ -32,7 +32,9 @@ from congregate.llm.stored import written
 #: How piece vocabularies write a blank.
 PIECE_BLANK = "▁"
 #: Words that each encoder of a Python worker remembers.
-CAPACITY = 600_000
+CAPACITY = 150_000
+#: UTF-8 bytes of text per block of documents.
+BLOCK_BYTES = 2 << 20
 TOKEN_COLUMNS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -237,7 +239,7 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | Non
         aligner = shared_aligner(tokenizer_json, proto)
         for batch in batches:
             at = 0
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], BLOCK_BYTES):
                 *ids, valid = aligner.tokenise(texts)
                 windows, text_windows = aligner.cut(*ids)
                 coded = windows.dictionary_encode()

@@ -77,13 +77,13 @@ def split_words(texts: pa.Array) -> Words:
     return Words([*keys, *literal], codes, starts)
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of consecutive texts, null ones empty, of up to SLICE_BYTES, or one longer text."""
+def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Runs of consecutive texts, null ones empty, of up to ``most`` bytes, or one longer text."""
     texts = texts.fill_null("")
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64))
     at = 0
     while at < len(texts):
-        until = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES, "right"))
+        until = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, "right"))
         yield texts[at : max(until, at + 1)]
         at = max(until, at + 1)
 
