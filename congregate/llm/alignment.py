@@ -130,6 +130,11 @@ class Aligner:
         self.lengths = pc.binary_length(both).to_numpy()
         self.spaced = np.array([p[:1] == b" " for p in both.to_pylist()])
 
+    def forget(self) -> None:
+        """Give back the memory of the words seen so far."""
+        self.first.ids, self.second.ids = {}, {}
+        pa.default_memory_pool().release_unused()
+
     def tokenise(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
         """Ids of both tokenizers for the texts that both give back byte for byte, and which texts these are."""
         kept = pc.greater(pc.binary_length(texts), 0)
@@ -259,6 +264,7 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | Non
                     "held": pa.array([held]),
                 })
                 at += len(texts)
+        aligner.forget()
 
     schema = "docs binary, codes binary, windows binary, pairs array<long>, held array<long>"
     blocks = docs.select("doc_id", "text").mapInArrow(tokenise, schema).withColumn("block", F.monotonically_increasing_id())
