@@ -200,17 +200,15 @@ def workbook_load(spark: SparkSession, source_dir: str, target_dir: str | None =
 def raw_incremental_merge(
     spark: SparkSession, source_dir: str, cutoff: str | dt.datetime | None = None, target_dir: str | None = None
 ) -> DataFrame:
-    """Merge the person records landed at or after ``cutoff`` into the table of those landed before it.
+    """Merge newly landed person records into the current table, keeping the newest landing per record.
 
-    The default cutoff is the midpoint of the landed extraction times.  Every
-    merge writes a new version, then commits it with its cursor.
+    Run again on the same ``target_dir``, it merges everything landed since its saved cursor.  A new table
+    takes the records before ``cutoff`` first (by default the midpoint of the landings), then the rest.
     """
-    wh = Warehouse(spark, source_dir)
-    records = wh.landing.envelope("pco_people").select("id", "_raw_id", "_extracted_at", "_generation_id")
-    current, batch = history.split_at(records, cutoff or _midpoint(records))
+    records = Warehouse(spark, source_dir).landing.envelope("pco_people").select("id", "_raw_id", "_extracted_at", "_generation_id")
     table = VersionedTable(spark, target_dir or run_folder(spark, "raw_incremental_merge"), ["id"],
                            ["_extracted_at", "_generation_id", "_raw_id"])
-    return history.incremental_merge(table, current, [batch])
+    return history.incremental_merge(table, records, cutoff or _midpoint(records))
 
 
 def _midpoint(records: DataFrame) -> dt.datetime | None:
@@ -222,8 +220,8 @@ def _midpoint(records: DataFrame) -> dt.datetime | None:
 def _merge_sources(wh: Warehouse, cutoff: str | dt.datetime | None, target: str) -> DataFrame:
     """Merge all API sources under ``target``, let ``wh`` read the merged tables and report on them."""
     landed = Landing(wh.spark, wh.landing.root, wh.landing.fmt)
-    tables = history.merge_current_state(landed, cutoff or _midpoint(landed.envelope("pco_people")), target)
-    wh.landing.elsewhere = {name: table.latest_commit()["path"] for name, table in tables.items()}
+    tables = history.merge_current_state(landed, target, cutoff)
+    wh.landing.elsewhere = {name: table.paths() for name, table in tables.items()}
     return history.current_state_report(landed, tables)
 
 
@@ -232,12 +230,12 @@ def current_state_load(
 ) -> DataFrame:
     """Merge the landings of every API source into current-state tables and rebuild the person dimension from them.
 
-    What landed before ``cutoff`` (by default the midpoint of the person landings) is merged first, the
-    rest as the new batch.  Run again on the same ``target_dir`` it resumes from the saved cursors.
+    Run again on the same ``target_dir``, it merges everything landed since the saved cursors.  New tables take
+    what landed before ``cutoff`` first (by default the midpoint of the person landings), then the rest.
     """
     wh = Warehouse(spark, source_dir)
     target = target_dir or run_folder(spark, "current_state_load")
-    report = _merge_sources(wh, cutoff, f"{target}/current")
+    report = _merge_sources(wh, cutoff or _midpoint(wh.landing.envelope("pco_people")), f"{target}/current")
     wh.store("person_dimension", f"{target}/person_dimension")
     return report
 

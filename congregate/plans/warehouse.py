@@ -23,7 +23,7 @@ from congregate.operators.rows import ENVELOPE_ORDER, EXPORT_ORDER, newest_landi
 from congregate.plans import attendance, identity, marts
 from congregate.plans.staging import ENVELOPE_SPECS, FLAT_COLUMNS, SHEET_SPECS, clean_sheet, conform_export, flatten_envelope
 from congregate.session import configure
-from congregate.sources.landing import Landing
+from congregate.sources.landing import LINE_COLUMN, Landing
 from congregate.sources.tables import write_table
 
 AS_OF_ZONE = "America/Los_Angeles"
@@ -80,10 +80,13 @@ class Warehouse:
     def store(self, name: str, path: str) -> str:
         """Write a model to ``path`` and make later models read the written table.
 
-        ``name`` is a record type, an export, a workbook tab or one of the models below.
+        ``name`` is a record type, an export, a workbook tab or one of the models below.  A tab whose line
+        order matters is still read from the landing, as written tables have no line numbers.
         """
         if name in ENVELOPE_SPECS or name in FLAT_COLUMNS:
             self._current[name] = self.spark.read.parquet(write_table(self.current(name), path))
+        elif name in SHEET_SPECS and LINE_COLUMN in self.sheet(name).columns:
+            write_table(self.sheet(name).drop(LINE_COLUMN), path)
         elif name in SHEET_SPECS:
             self._sheets[name] = self.spark.read.parquet(write_table(self.sheet(name), path))
         else:

@@ -120,7 +120,7 @@ def _path(root: str, name: str, fmt: str) -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_envelope(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_envelope(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
     """Landed JSON:API records with both payloads kept as JSON text."""
     reader = spark.read.schema(ENVELOPE_SCHEMA)
     if fmt == "json":
@@ -128,7 +128,7 @@ def read_envelope(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return reader.format(fmt).load(path)
 
 
-def read_flat(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def read_flat(spark: SparkSession, path: str | list[str], schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """A flat export read with its declared schema."""
     reader = spark.read.schema(schema)
     if fmt == "csv":
@@ -165,9 +165,10 @@ class Landing:
         self.spark = spark
         self.root = root
         self.fmt = fmt
-        self.elsewhere: dict[str, str] = {}
+        self.elsewhere: dict[str, list[str]] = {}
 
-    def path(self, name: str) -> str:
+    def path(self, name: str) -> str | list[str]:
+        """Where a table lies: in the landing folder, unless ``elsewhere`` names other folders for it."""
         return self.elsewhere.get(name) or _path(self.root, name, self.fmt)
 
     def envelope(self, name: str) -> DataFrame:
