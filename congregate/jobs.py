@@ -11,18 +11,19 @@ their tables under a fresh folder in the shared checkpoint folder
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from congregate.functions.cells import text
-from congregate.plans import followup, forecast, history, identity, marts, quality, reports
+from congregate.plans import followup, forecast, history, identity, marts, quality, reports, snapshots
 from congregate.plans.staging import SHEET_TAB_NAMES, clean_sheet, keys_present
 from congregate.plans.warehouse import Warehouse
 from congregate.session import run_folder
 from congregate.sources.landing import ENVELOPE_TABLES, Landing
-from congregate.sources.tables import VersionedTable, publish_views, write_table
+from congregate.sources.tables import VersionedTable, publish_views, replace_partitions, write_table
 from congregate.streaming import ingest
 
 # ---------------------------------------------------------------- staging
@@ -279,6 +280,20 @@ def person_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return Warehouse(spark, source_dir).person_dimension
 
 
+def person_snapshot_monthly(
+    spark: SparkSession, source_dir: str, months: Sequence[dt.date] | None = None, target_dir: str | None = None
+) -> DataFrame:
+    """Everyone known at each month end, with the account they were linked to then.
+
+    The table is partitioned by month.  Given ``months`` (last days), only these are built and replaced in
+    ``target_dir``; the other months there stay as they are.
+    """
+    wh = Warehouse(spark, source_dir)
+    people = snapshots.people_at_month_ends(wh.landing, wh.campus_dimension, months)
+    target = replace_partitions(people, target_dir or run_folder(spark, "person_snapshot_monthly"), [snapshots.MONTH])
+    return spark.read.schema(people.schema).parquet(target).select(people.columns)
+
+
 def fuzzy_name_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review list of person-user pairs with equal last names and first names one edit apart."""
     wh = Warehouse(spark, source_dir)

@@ -170,14 +170,15 @@ def latest_contact_per_person(emails: DataFrame, phones: DataFrame, addresses: D
 NAME = ["first_key", "last_key"]
 
 
-def _person_keys(persons: DataFrame) -> DataFrame:
+def _person_keys(persons: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return persons.select(
-        "pco_person_id", "pco_campus_id", normalise("first_name").alias("first_key"), normalise("last_name").alias("last_key")
+        *by, "pco_person_id", "pco_campus_id", normalise("first_name").alias("first_key"), normalise("last_name").alias("last_key")
     )
 
 
-def _user_keys(users: DataFrame) -> DataFrame:
+def _user_keys(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return users.select(
+        *by,
         "es_user_id",
         "site",
         normalise("first_name").alias("first_key"),
@@ -186,30 +187,30 @@ def _user_keys(users: DataFrame) -> DataFrame:
     )
 
 
-def _person_emails(persons: DataFrame, emails: DataFrame) -> DataFrame:
+def _person_emails(persons: DataFrame, emails: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Qualifying emails of persons that exist."""
-    return (
-        qualifying_emails(emails)
-        .select("pco_person_id", "email_key")
-        .distinct()
-        .join(persons.select("pco_person_id"), "pco_person_id", "left_semi")
-    )
+    person = [*by, "pco_person_id"]
+    return qualifying_emails(emails).select(*person, "email_key").distinct().join(persons.select(*person), person, "left_semi")
 
 
-def _for_name_pass(people: DataFrame, accounts: DataFrame, person_emails: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _for_name_pass(
+    people: DataFrame, accounts: DataFrame, person_emails: DataFrame, by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Persons and users without an email link."""
-    linked = person_emails.join(accounts.select("email_key"), "email_key", "left_semi")
+    person, email = [*by, "pco_person_id"], [*by, "email_key"]
+    linked = person_emails.join(accounts.select(*email), email, "left_semi")
     return (
-        people.join(linked.select("pco_person_id"), "pco_person_id", "left_anti"),
-        accounts.join(person_emails.select("email_key"), "email_key", "left_anti"),
+        people.join(linked.select(*person), person, "left_anti"),
+        accounts.join(person_emails.select(*email), email, "left_anti"),
     )
 
 
-def _name_counts(people: DataFrame, accounts: DataFrame) -> DataFrame:
+def _name_counts(people: DataFrame, accounts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many persons and how many users bear each name found on both sides."""
+    name = [*by, *NAME]
     return (
-        people.groupBy(*NAME).agg(F.count(F.lit(1)).alias("pco_count"))
-        .join(accounts.groupBy(*NAME).agg(F.count(F.lit(1)).alias("es_count")), NAME, "inner")
+        people.groupBy(*name).agg(F.count(F.lit(1)).alias("pco_count"))
+        .join(accounts.groupBy(*name).agg(F.count(F.lit(1)).alias("es_count")), name, "inner")
     )
 
 
@@ -282,19 +283,25 @@ def person_links(
     return email_links.unionByName(name_links)
 
 
-def best_links(persons: DataFrame, emails: DataFrame, users: DataFrame, campus_dim: DataFrame) -> DataFrame:
+def best_links(
+    persons: DataFrame, emails: DataFrame, users: DataFrame, campus_dim: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """What :func:`best_link_per_person` picks from all links, without forming them.
 
     All links of one name share its frequencies, so a user at the person's campus always ranks before
     one elsewhere.  It is enough to know the greatest user id per name and per name and campus.
+
+    With columns ``by`` on all three tables, rows are linked within equal values of these only.
     """
-    people, accounts = _person_keys(persons), _user_keys(users)
-    person_emails = _person_emails(persons, emails)
+    name = [*by, *NAME]
+    people, accounts = _person_keys(persons, by), _user_keys(users, by)
+    person_emails = _person_emails(persons, emails, by)
     by_email = (
-        person_emails.join(accounts.groupBy("email_key").agg(F.max("es_user_id").alias("user")), "email_key", "inner")
-        .groupBy("pco_person_id")
+        person_emails.join(accounts.groupBy(*by, "email_key").agg(F.max("es_user_id").alias("user")), [*by, "email_key"], "inner")
+        .groupBy(*by, "pco_person_id")
         .agg(F.max("user").alias("es_user_id"))
         .select(
+            *by,
             "pco_person_id",
             "es_user_id",
             F.lit("email").alias("match_method"),
@@ -302,21 +309,22 @@ def best_links(persons: DataFrame, emails: DataFrame, users: DataFrame, campus_d
             F.lit(None).cast("boolean").alias("campus_match"),
         )
     )
-    left, right = _for_name_pass(people, accounts, person_emails)
-    anywhere = right.groupBy(*NAME).agg(F.max("es_user_id").alias("any_user"))
+    left, right = _for_name_pass(people, accounts, person_emails, by)
+    anywhere = right.groupBy(*name).agg(F.max("es_user_id").alias("any_user"))
     places = campus_dim.filter(F.col("es_location_id").isNotNull()).select("pco_campus_id", "es_location_id")
     site_campus = containing(accounts, "site", places, "es_location_id").join(places, "es_location_id").select("site", "pco_campus_id").distinct()
     at_campus = (
-        right.groupBy(*NAME, "site").agg(F.max("es_user_id").alias("user"))
+        right.groupBy(*name, "site").agg(F.max("es_user_id").alias("user"))
         .join(site_campus, "site", "inner")
-        .groupBy(*NAME, "pco_campus_id")
+        .groupBy(*name, "pco_campus_id")
         .agg(F.max("user").alias("campus_user"))
     )
     by_name = (
-        left.join(anywhere.join(_name_counts(people, accounts), NAME, "inner"), NAME, "inner")
-        .join(at_campus, [*NAME, "pco_campus_id"], "left")
+        left.join(anywhere.join(_name_counts(people, accounts, by), name, "inner"), name, "inner")
+        .join(at_campus, [*name, "pco_campus_id"], "left")
         .withColumn("campus_match", F.col("campus_user").isNotNull())
         .select(
+            *by,
             "pco_person_id",
             F.coalesce("campus_user", "any_user").alias("es_user_id"),
             F.lit("name").alias("match_method"),
@@ -327,11 +335,12 @@ def best_links(persons: DataFrame, emails: DataFrame, users: DataFrame, campus_d
     return by_email.unionByName(by_name)
 
 
-def unlinked_users(persons: DataFrame, emails: DataFrame, users: DataFrame) -> DataFrame:
-    """Users that :func:`person_links` links to nobody."""
-    left, right = _for_name_pass(_person_keys(persons), _user_keys(users), _person_emails(persons, emails))
-    alone = right.join(left.select(*NAME), NAME, "left_anti")
-    return users.join(alone.select("es_user_id"), "es_user_id", "left_semi")
+def unlinked_users(persons: DataFrame, emails: DataFrame, users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Users that :func:`person_links` links to nobody (within equal values of ``by``)."""
+    name, user = [*by, *NAME], [*by, "es_user_id"]
+    left, right = _for_name_pass(_person_keys(persons, by), _user_keys(users, by), _person_emails(persons, emails, by), by)
+    alone = right.join(left.select(*name), name, "left_anti")
+    return users.join(alone.select(*user), user, "left_semi")
 
 
 def _rank(column: str, ranks: dict[str, int]) -> Column:

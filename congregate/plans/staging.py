@@ -17,6 +17,7 @@ Three policies, one per kind of source:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -187,8 +188,11 @@ def leaf_text(v: Column) -> Column:
     return F.when(text.startswith("{") | text.startswith("["), F.when(~nested, text)).otherwise(text)
 
 
-def flatten_envelope(records: DataFrame, spec: EnvelopeSpec) -> DataFrame:
-    """Typed rows of one record type; strict: a value that does not fit its type fails the job."""
+def flatten_envelope(records: DataFrame, spec: EnvelopeSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed rows of one record type, with the columns to ``keep`` as they are.
+
+    Strict: a value that does not fit its type fails the job.
+    """
     leaf = {key: T.VariantType() if kind == "string" else T.StringType() for key, _, kind in spec.attributes}
     attr_schema = T.StructType([T.StructField(key, kind) for key, kind in leaf.items()])
     rel_schema = T.StructType([T.StructField(name, _RELATION) for name, _ in spec.relationships])
@@ -196,6 +200,7 @@ def flatten_envelope(records: DataFrame, spec: EnvelopeSpec) -> DataFrame:
         "id",
         "_raw_id",
         "_extracted_at",
+        *keep,
         F.from_json("attributes", attr_schema, _STRICT).alias("a"),
         *([F.from_json("relationships", rel_schema, _STRICT).alias("r")] if spec.relationships else []),
     )
@@ -206,7 +211,7 @@ def flatten_envelope(records: DataFrame, spec: EnvelopeSpec) -> DataFrame:
     for name, column in spec.relationships:
         columns.append(F.col("r").getField(name).getField("data").getField("id").alias(column))
     columns += [F.col("_raw_id").alias("raw_id"), F.col("_extracted_at").alias("extracted_at")]
-    return parsed.select(*columns)
+    return parsed.select(*columns, *keep)
 
 
 # ---------------------------------------------------------------- flat exports
@@ -303,14 +308,14 @@ FLAT_COLUMNS = {
 }
 
 
-def conform_export(df: DataFrame, source: str) -> DataFrame:
-    """Snake-case staging rows of one export: ``ID`` as decimal text, nothing dropped."""
+def conform_export(df: DataFrame, source: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Snake-case staging rows of one export: ``ID`` as decimal text, no row dropped, the columns to ``keep`` as they are."""
     columns = []
     for src, out in FLAT_COLUMNS[source]:
         c = F.col(src)
         columns.append((c.cast("string") if src == "ID" else c).alias(out))
     columns += [F.col("_raw_id").alias("raw_id"), F.col("_extracted_at").alias("extracted_at")]
-    return df.select(*columns)
+    return df.select(*columns, *keep)
 
 
 # ---------------------------------------------------------------- sheet tabs

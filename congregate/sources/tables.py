@@ -46,6 +46,13 @@ def write_table(
     return path
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+    """Write ``df`` into the table at ``path``; of what is there, only partitions that ``df`` has rows for are replaced."""
+    rows = df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows.partitionBy(*partition_by).parquet(path)
+    return path
+
+
 def publish_views(spark: SparkSession, tables: dict[str, DataFrame | str]) -> list[str]:
     """Expose tables by name for SQL; a path is read lazily, so the view re-reads its source."""
     names = []
