@@ -67,6 +67,52 @@ def containing(texts: DataFrame, text: str, words: DataFrame, word: str) -> Data
     return pieces.distinct().join(words.select(word).distinct(), word).select(text, word)
 
 
+def join_like(texts: DataFrame, text: str, names: DataFrame, name: str) -> DataFrame:
+    """Distinct (text, name) pairs where the comma list ``text`` is ``LIKE '%name%'``, wildcards in the name included.
+
+    A match holds the name's longest part without comma or wildcard inside one item (or, for a name without
+    such a part, its commas), so pairs are found by equality of substrings of distinct items and only these
+    are compared as patterns.  Names of nothing but wildcards have no such part and are left out.
+    """
+    literal = F.array_sort(F.split(name, "[,%_]"), lambda a, b: F.length(b) - F.length(a))[0]
+    part = F.when(literal != "", literal).otherwise(F.regexp_substr(name, F.lit(",+")))
+    parts = names.select(name, part.alias("_part")).distinct()
+    items = F.array_union(F.split(text, ","), F.regexp_extract_all(text, F.lit(",+"), 0))
+    listed = texts.filter(F.col(text).isNotNull()).select(text).distinct().select(text, F.explode(items).alias("_item"))
+    found = containing(listed, "_item", parts, "_part").join(listed, "_item").select(text, "_part").distinct()
+    whole = F.col(name) == F.col("_part")
+    pattern = F.concat(F.lit("%"), escape_like(F.col(name)), F.lit("%"))
+    return found.join(parts, "_part").filter(whole | F.like(F.col(text), pattern)).select(text, name)
+
+
+def join_in_window(
+    points: DataFrame,
+    windows: DataFrame,
+    keys: Sequence[str],
+    date: str,
+    start: str,
+    end: str,
+    point_id: str,
+    window_id: str,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Pairs of a point and a window with equal ``keys`` where ``start <= date <= end``.
+
+    A null end is open; a null start or date matches nothing.  Windows are laid out over the months in which
+    their key has points, and joined on key and month: what is formed beyond the pairs put out are those of
+    a window's first and last month.
+    """
+    keys = list(keys)
+    known = points.groupBy(*keys).agg(F.min(date).alias("_first"), F.max(date).alias("_last"))
+    first, last = F.greatest(start, "_first"), F.least(end, "_last")
+    months = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))
+    spread = windows.join(known, keys).filter(F.col(start).isNotNull() & (first <= last)).withColumn("_month", F.explode(months))
+    dated = points.withColumn("_month", F.trunc(date, "month"))
+    pairs = salted_pair_join(spread.drop("_first", "_last"), dated, [*keys, "_month"], window_id, point_id, rows_per_salt)
+    inside = (F.col(start) <= F.col(date)) & (F.col(end).isNull() | (F.col(date) <= F.col(end)))
+    return pairs.filter(inside).drop("_month")
+
+
 def split_list(text: Column, sep: str = ",") -> Column:
     """A comma list as an array of trimmed items."""
     return F.transform(F.split(text, sep), lambda item: F.trim(item))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from congregate.functions.keys import week_start
-from congregate.operators.joins import containing, escape_like, first_list_item, split_list
+from congregate.operators.joins import first_list_item, join_like, split_list
 
 
 def _date(value: dt.date | str) -> Column:
@@ -72,10 +72,8 @@ def group_summary(groups: DataFrame, campus_dim: DataFrame, users: DataFrame, mo
 
     ``mode="like"`` (default) is SQL ``LIKE '%name%'`` on the users' group text,
     so ``Village A`` also matches ``Village A2`` and ``_``/``%`` in a name are
-    wildcards.  A name without a comma or wildcard lies within one item of the
-    list, so the substrings of each *distinct* item, of the lengths that names
-    have, are joined to the names by equality; only the other names are matched
-    as patterns.
+    wildcards (:func:`congregate.operators.joins.join_like`).  A name of nothing
+    but wildcards counts the users whose text is long enough.
     ``mode="token"`` splits each user's list on commas and equi-joins whole,
     trimmed names: exact membership, and a plain hash join on both sides.
     """
@@ -95,21 +93,16 @@ def group_summary(groups: DataFrame, campus_dim: DataFrame, users: DataFrame, mo
             .agg(F.count_distinct("es_user_id").alias("member_count"))
         )
     elif mode == "like":
-        distinct_texts = texts.select("current_groups").distinct()
-        as_pattern = F.col("group_name").rlike("[,%_]") | (F.col("group_name") == "")
-        plain, patterns = names.filter(~as_pattern), names.filter(as_pattern)
-        items = distinct_texts.select("current_groups", F.explode(F.array_distinct(F.split("current_groups", ","))).alias("item"))
-        by_item = containing(items, "item", plain, "group_name").join(plain, "group_name").select("item", "es_group_id").distinct()
-        pattern = F.concat(F.lit("%"), escape_like(F.col("group_name")), F.lit("%"))
-        text_matches = (
-            items.join(by_item, "item").select("current_groups", "es_group_id")
-            .unionByName(distinct_texts.join(patterns, F.like(F.col("current_groups"), pattern)).select("current_groups", "es_group_id"))
-            .distinct()
-        )
-        members = (
-            texts.join(text_matches, "current_groups", "inner")
-            .groupBy("es_group_id")
-            .agg(F.count_distinct("es_user_id").alias("member_count"))
+        open_name = F.regexp_replace("group_name", "[%_]", "") == ""
+        named, unnamed = names.filter(~open_name), names.filter(open_name)
+        matches = join_like(texts, "current_groups", named, "group_name")
+        by_name = texts.join(matches, "current_groups").groupBy("group_name").agg(F.count_distinct("es_user_id").alias("member_count"))
+        by_length = texts.groupBy(F.char_length("current_groups").alias("length")).agg(F.count_distinct("es_user_id").alias("users"))
+        asked = unnamed.select("es_group_id", F.regexp_count("group_name", F.lit("_")).alias("length"), F.lit(0).alias("users"))
+        longer = F.sum("users").over(Window.orderBy(F.desc("length")))
+        lengths = by_length.unionByName(asked, allowMissingColumns=True).withColumn("member_count", longer)
+        members = named.join(by_name, "group_name").select("es_group_id", "member_count").unionByName(
+            lengths.filter("es_group_id IS NOT NULL").select("es_group_id", "member_count")
         )
     else:
         raise ValueError(f"unknown membership mode {mode!r}")
