@@ -696,11 +696,11 @@ def quality_suite(spark: SparkSession, source_dir: str, warehouse: Warehouse | N
     if warehouse is None:
         attendance_build(spark, source_dir, warehouse=wh)
     extra = {
-        "campus_resolved": lambda: quality.check_campus_resolved(wh.village_dimension),
-        "within_window": lambda: quality.check_within_window(wh.attendance_resolved, wh.membership_windows),
-        "log_unique": lambda: quality.check_log_unique(wh.sheet("shep_attendance_log")),
-        "attendance_grain": lambda: quality.check_attendance_grain(wh.attendance_facts),
-        "rate_bounds": lambda: quality.check_rate_bounds(wh.gathering_facts),
+        "campus_resolved": quality.check_campus_resolved(wh.village_dimension),
+        "within_window": quality.check_within_window(wh.attendance_resolved, wh.membership_windows),
+        "log_unique": quality.check_log_unique(wh.sheet("shep_attendance_log")),
+        "attendance_grain": quality.check_attendance_grain(wh.attendance_facts),
+        "rate_bounds": quality.check_rate_bounds(wh.gathering_facts),
     }
     return quality.run_checks(_check_tables(wh), extra=extra)
 

@@ -2,17 +2,17 @@
 
 The generic checks (unique, not NULL, accepted values, references) take a
 table and column names, so the declared checks of the warehouse are data
-(:data:`DECLARED_CHECKS`) and :func:`run_checks` evaluates them all as one
-union of small aggregates.
+(:data:`DECLARED_CHECKS`) and :func:`run_checks` evaluates them all in one
+aggregation that reads every table once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -166,48 +166,58 @@ DECLARED_CHECKS = (
 )
 
 
-def _failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
-    """Failing rows of one declared check as (value, occurrences)."""
-    df = tables[check.table]
-    if check.kind == "unique":
-        return check_unique(df, check.column)
-    if check.kind == "not_null":
-        return df.filter(F.col(check.column).isNull()).agg(F.count(F.lit(1)).alias("occurrences")).filter(
-            F.col("occurrences") > 0
-        ).select(F.lit(None).cast("string").alias("value"), "occurrences")
-    if check.kind == "accepted":
-        return check_accepted(df, check.column, check.values)
-    if check.kind == "references":
-        return check_references(df, check.column, tables[check.parent], check.parent_key)
-    raise ValueError(f"unknown check kind {check.kind!r}")
+def failing_values(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Values that fail each check, as (place in ``checks``, value, occurrences).
+
+    Every table is read once: its rows are laid out as the values that each check counts, and one aggregation
+    over all tables counts them.  Parent keys take part with no rows of their own, so a value fails a reference
+    check if none of them came with it.  A check on a table that is not in ``tables`` is an error.
+    """
+    marks: dict[str, list[Column]] = {}
+
+    def mark(table: str, column: str, place: int, counted: Column, known: bool = False) -> None:
+        entry = F.struct(
+            F.lit(place).alias("place"),
+            F.col(column).cast("string").alias("value"),
+            F.lit(int(not known)).cast("long").alias("rows"),
+            F.lit(known).alias("known"),
+        )
+        marks.setdefault(table, []).append(F.when(counted, entry))
+
+    for place, check in enumerate(checks):
+        value = F.col(check.column)
+        counted = {
+            "unique": value.isNotNull(),
+            "not_null": value.isNull(),
+            "accepted": value.isNotNull() & ~value.isin(list(check.values)),
+            "references": value.isNotNull(),
+        }[check.kind]
+        mark(check.table, check.column, place, counted)
+        if check.kind == "references":
+            mark(check.parent, check.parent_key, place, F.col(check.parent_key).isNotNull(), known=True)
+    laid_out = [tables[t].select(F.inline(F.array_compact(F.array(*entries)))) for t, entries in marks.items()]
+    counts = reduce(DataFrame.unionByName, laid_out).groupBy("place", "value").agg(F.sum("rows").alias("occurrences"), F.max("known").alias("known"))
+    allowed = F.col("place").isin([i for i, c in enumerate(checks) if c.kind == "unique"]).cast("int")
+    return counts.filter(~F.col("known") & (F.col("occurrences") > allowed)).select("place", "value", "occurrences")
 
 
 def run_checks(
     tables: dict[str, DataFrame],
     checks: Sequence[Check] = DECLARED_CHECKS,
-    extra: dict[str, Callable[[], DataFrame]] | None = None,
+    extra: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Every failing value of every check, and one row with 0 occurrences for each check that passes.
 
-    ``extra`` adds named custom checks whose failing rows are counted.  A check
-    on a table that is not in ``tables`` is an error.
+    ``extra`` names further checks by their failing rows, which are counted.
     """
-    parts = []
-    for check in checks:
-        parts.append(_failures(check, tables).select(F.lit(check.label).alias("check"), "value", "occurrences"))
-    for name, build in (extra or {}).items():
-        parts.append(
-            build()
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .filter(F.col("occurrences") > 0)
-            .select(F.lit(name).alias("check"), F.lit(None).cast("string").alias("value"), "occurrences")
-        )
-    failed = parts[0]
-    for part in parts[1:]:
-        failed = failed.unionByName(part)
-    names = [(name,) for name in dict.fromkeys([*[c.label for c in checks], *(extra or {})])]
-    every = failed.sparkSession.createDataFrame(names, "check string")
-    return every.join(failed, "check", "left").select(
+    names = [*[c.label for c in checks], *(extra or {})]
+    spark = next(iter(tables.values())).sparkSession
+    every = spark.createDataFrame(list(enumerate(names)), "place int, check string")
+    failed = [failing_values(tables, checks)]
+    for place, rows in enumerate((extra or {}).values(), len(checks)):
+        counted = rows.agg(F.count(F.lit(1)).alias("occurrences")).filter("occurrences > 0")
+        failed.append(counted.select(F.lit(place).alias("place"), F.lit(None).cast("string").alias("value"), "occurrences"))
+    return every.join(reduce(DataFrame.unionByName, failed), "place", "left").select(
         "check", "value", F.coalesce("occurrences", F.lit(0)).cast("bigint").alias("occurrences")
     )
 
@@ -240,21 +250,10 @@ TABLE_CHECKS = (
 
 
 def count_failures(tables: dict[str, DataFrame], checks: Sequence[Check] = TABLE_CHECKS) -> DataFrame:
-    """One row per check: how many values fail it (for ``not_null``: how many rows), 0 if it passes.
-
-    All ``not_null`` checks of a table are counted in one pass over it.
-    """
-    parts = []
-    required: dict[str, list[str]] = {}
-    for check in checks:
-        if check.kind == "not_null":
-            required.setdefault(check.table, []).append(check.column)
-        else:
-            failing = _failures(check, tables).agg(F.count(F.lit(1)).alias("failures"))
-            parts.append(failing.select(F.lit(check.kind).alias("check_kind"), F.lit(check.table).alias("table_name"),
-                                        F.lit(check.column).alias("column_name"), "failures"))
-    for table, columns in required.items():
-        counts = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-        parts.append(counts.unpivot([], columns, "column_name", "failures").select(
-            F.lit("not_null").alias("check_kind"), F.lit(table).alias("table_name"), "column_name", "failures"))
-    return reduce(DataFrame.unionByName, parts)
+    """One row per check: how many values fail it (for ``not_null``: how many rows), 0 if it passes."""
+    spark = next(iter(tables.values())).sparkSession
+    listed = [(place, c.kind, c.table, c.column) for place, c in enumerate(checks)]
+    every = spark.createDataFrame(listed, "place int, check_kind string, table_name string, column_name string")
+    failed = failing_values(tables, checks).groupBy("place").agg(F.count(F.lit(1)).alias("values"), F.sum("occurrences").alias("rows"))
+    failures = F.coalesce(F.when(F.col("check_kind") == "not_null", F.col("rows")).otherwise(F.col("values")), F.lit(0))
+    return every.join(failed, "place", "left").select("check_kind", "table_name", "column_name", failures.alias("failures"))
