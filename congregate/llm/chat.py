@@ -47,8 +47,11 @@ def chat_template(turns: list[Turn]) -> str:
     return "".join(f"{START}{escape(role).replace(NEWLINE, ESCAPED_NEWLINE)}{NEWLINE}{escape(text)}{END}{NEWLINE}" for role, text in turns)
 
 
-def render(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[str, list[tuple[int, int]], bool]:
-    """The formatted conversation, the places of the assistant's texts in it, and whether the template rewrote history."""
+def by_prefixes(turns: list[Turn], template: Callable[[list[Turn]], str], window: int) -> tuple[str, list[tuple[int, int]]] | None:
+    """The joined pieces that each turn adds, and the places of the assistant's texts; None if a turn changes what was there.
+
+    A prefix that reaches ``window`` turns is cut to its last one if the template is seen not to need more.
+    """
     prefix: list[Turn] = []
     before = template(prefix)
     pieces, places, at = [before], [], len(before)
@@ -56,7 +59,7 @@ def render(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[st
         prefix.append((role, text))
         now = template(prefix)
         if not now.startswith(before):
-            return template(turns), [], True
+            return None
         piece = now[len(before) :]
         if role == "assistant":
             probed = template([*prefix[:-1], (role, PROBE)])[len(before) :]
@@ -66,11 +69,23 @@ def render(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[st
         pieces.append(piece)
         at += len(piece)
         before = now
-        if len(prefix) >= WINDOW and template(prefix[-2:]) == template(prefix[-2:-1]) + piece:
+        if len(prefix) >= window and template(prefix[-2:]) == template(prefix[-2:-1]) + piece:
             prefix = prefix[-1:]
             before = template(prefix)
+    return "".join(pieces), places
+
+
+def render(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[str, list[tuple[int, int]], bool]:
+    """The formatted conversation, the places of the assistant's texts in it, and whether the template rewrote history.
+
+    Where cut prefixes don't add up to the whole conversation, whole prefixes decide.
+    """
     whole = template(turns)
-    return (whole, places, False) if whole == "".join(pieces) else (whole, [], True)
+    for window in (WINDOW, len(turns) + 1):
+        found = by_prefixes(turns, template, window)
+        if found and found[0] == whole:
+            return whole, found[1], False
+    return whole, [], True
 
 
 def format_conversations(rows: DataFrame, template: Callable[[list[Turn]], str] = chat_template) -> DataFrame:

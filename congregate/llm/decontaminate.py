@@ -1,12 +1,12 @@
 """Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
 
-A document is suspected of holding a test item where the two share a seed: a run of words of the item
-that is rare in the corpus.  Copies of an item make its own runs common, so common runs count too if a
-document has a fair share of the item's; a phrase that many documents have doesn't raise suspicion by
-itself.  Runs that are common among the items as well give one seed per stretch of them.
-Around the seeds the document's words are aligned with the item's, which scores edited copies too:
-a match counts 2, a changed, missing or added word -1, and the best local alignment is divided by
-what the whole item would score.
+A document is suspected of holding a test item where the two share a seed: a run of words that few
+items have.  Where an item has only runs that many items share, one in each stretch of them is its seed.
+Seeds are chosen by the items alone, so neither copies in the corpus nor its size change what is found.
+A suspected passage that has too few of the item's words to reach the score is passed over; in the
+others the words are aligned with the item's, which scores edited copies too: a match counts 2, a
+changed, missing or added word -1, and the best local alignment is divided by what the whole item
+would score.
 """
 
 from __future__ import annotations
@@ -24,11 +24,9 @@ from congregate.llm.stored import written
 
 WORD = re.compile(r"\w+")
 #: Words per run, and runs per stretch that yields one seed where all are common.
-SEED_WORDS, STRETCH = 4, 4
-#: A run is rare if at most so many passages have it; a common one is still looked up if at most so many items do.
-RARE, FEW_ITEMS = 1000, 16
-#: Least share of an item's runs that makes a passage suspect if all of them are common.
-COMMON_SHARE = 0.1
+SEED_WORDS, STRETCH = 3, 4
+#: A run is rare if at most so many items have it.
+FEW_ITEMS = 16
 #: Least share of the item's full score.
 LEAST_SCORE = 0.5
 MATCH, OTHER = 2, -1
@@ -80,7 +78,7 @@ def align(doc: np.ndarray, item: np.ndarray) -> tuple[int, int]:
 
 
 def benchmark_words(benchmark: DataFrame) -> DataFrame:
-    """item_id, words (hashes) and grams (place and hash of each run) of every item."""
+    """item (a number of its own), item_id, words (hashes) and grams (place and hash of each run) of every item."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -98,7 +96,8 @@ def benchmark_words(benchmark: DataFrame) -> DataFrame:
                 )
 
     rows = benchmark.select(F.col("item_id").cast("long"), "text")
-    return written(rows.mapInArrow(hashed, f"item_id long, words array<long>, grams {GRAMS}"), "benchmark-words")
+    items = rows.mapInArrow(hashed, f"item_id long, words array<long>, grams {GRAMS}")
+    return written(items.withColumn("item", F.monotonically_increasing_id()), "benchmark-words")
 
 
 def gram_flags(grams: DataFrame) -> np.ndarray:
@@ -150,22 +149,14 @@ def suspect_passages(docs: DataFrame, flags: np.ndarray, margin: int) -> DataFra
     return written(found.withColumn("passage", F.monotonically_increasing_id()), "suspect-passages")
 
 
-def seeds(grams: DataFrame, hits: DataFrame) -> DataFrame:
-    """item_id, runs (how many the item has), gram, and whether the gram is enough by itself (sure).
-
-    Only the choice among runs that are common everywhere leaves any out, and it goes by the items
-    alone: copies in the corpus don't change it.
-    """
-    spread = hits.groupBy("gram").agg(F.count("*").alias("passages"))
-    shared = grams.groupBy("gram").agg(F.count_distinct("item_id").alias("items"))
-    rare = F.col("passages") <= RARE
-    ranked = grams.join(spread, "gram").join(shared, "gram").withColumn("used", rare | (F.col("items") <= FEW_ITEMS))
-    stretch = Window.partitionBy("item_id").orderBy("place").rangeBetween(0, STRETCH - 1)
-    own = F.when(F.col("used"), F.struct("gram", rare.alias("sure")))
-    picked = F.min(F.struct("items", "gram")).over(stretch)["gram"]
-    common = F.when(~F.max("used").over(stretch), F.struct(picked.alias("gram"), F.lit(True).alias("sure")))
-    chosen = ranked.select("item_id", "runs", F.array_compact(F.array(own, common)).alias("chosen"))
-    return chosen.select("item_id", "runs", F.inline("chosen")).distinct()
+def seeds(grams: DataFrame) -> DataFrame:
+    """item and gram: the runs that are looked for in documents."""
+    shared = grams.groupBy("gram").agg(F.count_distinct("item").alias("items"))
+    rare = F.col("items") <= FEW_ITEMS
+    stretch = Window.partitionBy("item").orderBy("place").rangeBetween(0, STRETCH - 1)
+    common = F.when(~F.max(rare).over(stretch), F.min(F.struct("items", "gram")).over(stretch)["gram"])
+    chosen = F.array_compact(F.array(F.when(rare, F.col("gram")), common))
+    return grams.join(shared, "gram").select("item", chosen.alias("chosen")).select("item", F.explode("chosen").alias("gram")).distinct()
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
@@ -173,26 +164,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
 
     ``score`` is the item's best alignment as a share of its full score and is at least
     ``least_score``; ``end_word`` is where in the document it ends.  There is one row per document and
-    item.  Items of fewer than SEED_WORDS words can't be told from chance and are never reported;
-    null and empty texts hold nothing.
+    item.  A copy is sure to be found if it reaches that score and keeps SEED_WORDS words in a row that at
+    most FEW_ITEMS items have, or SEED_WORDS + STRETCH - 1 words of any kind; one with every third word
+    changed keeps neither.  Items of fewer than SEED_WORDS words can't be told from chance and are never
+    reported; null and empty texts hold nothing.  Documents that share a doc_id, null included, count as one,
+    and so do items that share an item_id.
     """
     items = benchmark_words(benchmark)
-    grams = items.select("item_id", F.size("grams").alias("runs"), F.explode("grams").alias("g")).select("item_id", "runs", "g.place", "g.gram")
+    grams = items.select("item", F.explode("grams").alias("g")).select("item", "g.place", "g.gram")
     margin = items.agg(F.max(F.size("words"))).first()[0] or 0
     passages = suspect_passages(docs, gram_flags(grams), margin)
-    hits = passages.select("passage", F.explode("grams").alias("g")).select("passage", "g.gram").distinct()
-    found = hits.join(seeds(grams, hits), "gram").groupBy("passage", "item_id")
-    found = found.agg(F.max("sure").alias("sure"), (F.count("*") / F.max("runs")).alias("share"))
-    pairs = found.where(F.col("sure") | (F.col("share") >= COMMON_SHARE)).select("passage", "item_id")
+    hits = passages.select("passage", F.explode("grams").alias("g")).select("passage", "g.gram")
+    pairs = hits.join(seeds(grams), "gram").select("passage", "item").distinct()
     pairs = pairs.join(passages.select("passage", "doc_id", "start", "words"), "passage")
-    pairs = pairs.join(items.select("item_id", F.col("words").alias("item_words")), "item_id")
+    pairs = pairs.join(items.select("item", "item_id", F.col("words").alias("item_words")), "item")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores, ends = [], []
             for start, words, item in zip(*(batch.column(c) for c in ("start", "words", "item_words")), strict=True):
-                item = item.values.to_numpy()
-                best, end = align(words.values.to_numpy(), item)
+                words, item = words.values.to_numpy(), item.values.to_numpy()
+                best, end = align(words, item) if np.isin(item, words).mean() >= least_score else (0, 0)
                 scores.append(best / (MATCH * len(item)))
                 ends.append(start.as_py() + end)
             yield pa.RecordBatch.from_arrays(

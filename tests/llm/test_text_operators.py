@@ -257,17 +257,34 @@ def test_copied_and_edited_items_are_caught(spark, no_docs):
     assert decontaminate.contaminated(df, benchmark.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("rare", [decontaminate.RARE, 2])
-def test_edited_copies_are_caught_beside_exact_ones(spark, monkeypatch, rare):
-    monkeypatch.setattr(decontaminate, "RARE", rare)
+def test_edited_copies_are_caught_beside_any_number_of_exact_ones(spark):
     rng = np.random.default_rng(5)
     items = [["".join(rng.choice(list("abcdefghij"), 5)) for _ in range(30)] for _ in range(6)]
-    edited = [["changed" if i % step == step - 1 else w for i, w in enumerate(item)] for item in items for step in (5, 6, 7)]
-    texts = [" ".join(t) for t in edited + items * 3]
+    edited = [["changed" if i % step == step - 1 else w for i, w in enumerate(item)] for item in items for step in (4, 5, 6, 7)]
+    texts = [" ".join(t) for t in edited + items * 200]
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
     df = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
     got = {(r.doc_id, r.item_id) for r in decontaminate.contaminated(df, benchmark).collect()}
-    assert got == {(i, i // 3 if i < len(edited) else (i - len(edited)) % 6) for i in range(len(texts))}
+    assert got == {(i, i // 4 if i < len(edited) else (i - len(edited)) % 6) for i in range(len(texts))}
+
+
+def test_leaks_equal_those_of_aligning_everything(spark):
+    rng = np.random.default_rng(6)
+    say = lambda n: [str(w) for w in rng.choice(["".join(rng.choice(list("abcdefgh"), 3)) for _ in range(60)], n)]
+    phrase = say(6)  # begins every item and comes in many documents
+    items = [phrase + say(int(n)) for n in rng.integers(8, 30, 25)]
+    docs = [say(int(n)) + phrase + say(int(n)) for n in rng.integers(1, 40, 40)]
+    for i, item in enumerate(items):
+        copy = [w for k, w in enumerate(item) if k % (4 + i % 5)]
+        docs.append(say(20) + copy + say(20))
+        docs.append(say(5) + ["changed" if k % (4 + i % 5) == 3 else w for k, w in enumerate(item)])
+    benchmark = spark.createDataFrame([(i if i else None, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    df = spark.createDataFrame([(i, " ".join(t), None, None) for i, t in enumerate(docs)], SCHEMA)
+    got = {(r.doc_id, r.item_id): r.score for r in decontaminate.contaminated(df, benchmark).collect()}
+    known = decontaminate.WordHashes()
+    hashed = lambda words: decontaminate.word_hashes(" ".join(words), known)
+    scores = {(d, i if i else None): decontaminate.align(hashed(doc), hashed(item))[0] / (2 * len(item)) for d, doc in enumerate(docs) for i, item in enumerate(items)}
+    assert got == {pair: score for pair, score in scores.items() if score >= decontaminate.LEAST_SCORE}
 
 
 def test_licences_are_found_in_any_dress(spark, no_docs):

@@ -74,3 +74,15 @@ def test_a_template_that_rewrites_only_long_histories_is_noticed():
     turns = [("assistant" if i % 2 else "user", f"made up {i}") for i in range(150)]
     assert chat.render(turns, last_hundred) == (last_hundred(turns), [], True)
     assert chat.render(turns, chat.chat_template)[::2] == (chat.chat_template(turns), False)
+
+
+@pytest.mark.parametrize("length", [99, 150])
+def test_a_note_after_many_turns_keeps_the_loss_mask(length):
+    def noted(turns):
+        pieces = [chat.chat_template([t]) + ("(a long talk)" if i == 100 else "") for i, t in enumerate(turns)]
+        return "".join(pieces)
+
+    turns = [("assistant" if i % 2 else "user", f"made up {i}") for i in range(length)]
+    text, places, rewritten = chat.render(turns, noted)
+    assert (text, rewritten) == (noted(turns), False)
+    assert [text[a:b] for a, b in places] == [t for role, t in turns if role == "assistant"]
