@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from congregate.llm.stored import unused_name
+
 BUCKETS, DIMENSIONS = 1 << 13, 16
 #: Labelled documents per language to learn from, at most.
 SAMPLE_PER_LANGUAGE = 500
@@ -180,4 +182,4 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     types = (T.StringType(), T.DoubleType(), T.BooleanType())
     schema = T.StructType([*docs.schema.fields, *[T.StructField(n, t) for n, t in zip(added, types, strict=True)]])
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.withColumn("has_letter_", lettered).mapInArrow(predict, schema)
+    return docs.select(*docs.columns, lettered.alias(unused_name(docs, "has_letter"))).mapInArrow(predict, schema)

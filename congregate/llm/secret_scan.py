@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from congregate.llm.stored import written
+from congregate.llm.stored import unused_name, written
 
 
 @dataclass(frozen=True)
@@ -138,6 +138,7 @@ def masked(text: str, found: str) -> Column:
 def mask_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with all secrets in column text masked, other columns and rows as they are."""
     found, _ = scan_texts(docs)
-    named = docs.withColumn("blob_", blob()).join(found.select(F.col("blob").alias("blob_"), F.col("found").alias("found_")), "blob_", "left")
-    text = F.when(F.col("found_").isNull(), F.col("text")).otherwise(masked("text", "found_"))
+    key, spans = unused_name(docs, "blob"), unused_name(docs, "found")
+    named = docs.withColumn(key, blob()).join(found.select(F.col("blob").alias(key), F.col("found").alias(spans)), key, "left")
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(masked("text", spans))
     return named.withColumn("text", text).select(docs.columns)

@@ -350,3 +350,10 @@ def test_ids_that_are_no_text_decode_to_replacement_characters(tokenizer):
     rows = [[], list(range(120, 260)), [50256], tokenizer.encode("東").ids[:1]]
     ids = pa.array([np.array(r, "<u4").tobytes() for r in rows], pa.large_binary())
     assert bpe.decode_ids(ids, pieces).to_pylist() == [tokenizer.decode(r, skip_special_tokens=False) for r in rows]
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ["has_letter", "has_letter_", "blob", "blob_", "found", "found_"]
+    df = spark.createDataFrame([(1, "token: abcdef1 here", *names)], ["doc_id", "text", *names])
+    assert secret_scan.mask_documents(df).collect() == [(1, "[SECRET] here", *names)]
+    assert language.identify(df, None).select(names).first() == tuple(names)
