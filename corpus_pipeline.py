@@ -24,22 +24,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return language.identify(docs, model).where("accepted").select(COLUMNS)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id.
+def by_text(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs`` with the address of their text as doc_id, so that a verdict on a text meets all rows that hold it."""
+    return docs.select(secret_scan.blob().alias("doc_id"), "text")
 
-    Rows without a doc_id can't be told apart; they stay if any of them does.
-    """
-    docs = docs.select(COLUMNS)
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One row of each group of near duplicates: the one with the smallest doc_id, or without one if none has any."""
+    docs = docs.select(*COLUMNS, secret_scan.blob().alias("blob"))
+    groups = simhash.near_duplicates(by_text(docs), shingle_words=3, max_bits=2)
+    groups = groups.select(F.col("doc_id").alias("blob"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "blob")).alias("first")
+    kept = docs.select("doc_id", "blob").join(groups, "blob").groupBy("component_id").agg(first)
+    kept = kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.blob").alias("kept_blob"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("blob") == F.col("kept_blob"))
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "blob"]).select(COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    docs = docs.select(COLUMNS)
-    leaks = decontaminate.contaminated(docs, table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Documents whose text holds no benchmark item."""
+    docs = docs.select(*COLUMNS, secret_scan.blob().alias("blob"))
+    leaks = decontaminate.contaminated(by_text(docs), table(spark, folder, "benchmark"))
+    return docs.join(leaks.select(F.col("doc_id").alias("blob")).distinct(), "blob", "left_anti").select(COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
