@@ -32,9 +32,9 @@ from congregate.llm.stored import written
 #: How piece vocabularies write a blank.
 PIECE_BLANK = "▁"
 #: Words that each encoder of a Python worker remembers.
-CAPACITY = 150_000
+CAPACITY = 60_000
 #: UTF-8 bytes of text per block of documents.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 TOKEN_COLUMNS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -255,7 +255,7 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | Non
                 windows_of[valid] = np.diff(text_windows)
                 payload = [
                     pa.table({"doc_id": batch["doc_id"][at : at + len(texts)], "windows": windows_of}),
-                    pa.table({"code": codes}),
+                    pa.table({"code": codes.astype(np.min_scalar_type(len(coded.dictionary)))}),
                     pa.table({"window": coded.dictionary}),
                 ]
                 yield pa.RecordBatch.from_pydict({
