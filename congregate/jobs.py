@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from congregate.functions.cells import text
-from congregate.plans import followup, forecast, history, identity, marts, quality, reports, snapshots
-from congregate.plans.staging import SHEET_TAB_NAMES, clean_sheet, keys_present
+from congregate.operators.rows import EXPORT_ORDER, newest_landing
+from congregate.plans import directory, followup, forecast, history, identity, marts, quality, reports, scorecard, snapshots
+from congregate.plans.staging import SHEET_TAB_NAMES, clean_sheet, keys_present, rejected_cells
 from congregate.plans.warehouse import Warehouse
 from congregate.session import run_folder
 from congregate.sources.landing import ENVELOPE_TABLES, Landing
@@ -594,6 +595,27 @@ def error_log_review(spark: SparkSession, source_dir: str) -> DataFrame:
     return followup.error_log_review(Warehouse(spark, source_dir).landing.sheet("shep_errors"))
 
 
+def workbook_rejected_cells(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Workbook cells that are filled in but unreadable, written to a quarantine table for staff to correct."""
+    landing = Warehouse(spark, source_dir).landing
+    rejected = reduce(DataFrame.unionByName, [rejected_cells(landing.sheet(tab), tab) for tab in SHEET_TAB_NAMES])
+    return spark.read.parquet(write_table(rejected, target_dir or run_folder(spark, "workbook_rejected_cells")))
+
+
+def contact_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One usable email, phone and postal address per person, for mailings and calls."""
+    wh = Warehouse(spark, source_dir)
+    users = newest_landing(wh.landing.flat("es_users"), "ID", EXPORT_ORDER)
+    return directory.contact_directory(wh.person_dimension, wh.latest_contacts, users, wh.current("Email"))
+
+
+def campus_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campuses and the whole network compared per week, month and year."""
+    wh = Warehouse(spark, source_dir)
+    milestones = followup.person_milestones(wh.persons, wh.current("CheckIn"), wh.person_custom_fields)
+    return scorecard.campus_scorecard(wh.persons, wh.current("CheckIn"), milestones, wh.gathering_facts, wh.village_dimension)
+
+
 def member_drift_forecast(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Probability that each current member will be drifting within four weeks, learnt from past periods."""
     wh = Warehouse(spark, source_dir)

@@ -423,3 +423,24 @@ def clean_sheet(raw: DataFrame, tab: str, zone: str = cells.DEFAULT_ZONE, keep_l
     trimmed = raw.select(*[cells.text(c).alias(c) for c in sources], *extra)
     kept = trimmed.filter(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
     return kept.select(*[cells.typed(kind, F.col(src), zone).alias(out) for src, out, kind in columns], *extra)
+
+
+def rejected_cells(raw: DataFrame, tab: str) -> DataFrame:
+    """Cells of a tab that are filled in but can't be read as their column's type, with the number of lines holding each.
+
+    A flag that isn't a number counts as false in the typed tab, and is listed here all the same.  Lines
+    with a blank key are left out, as the typed tab has no such line.
+    """
+    keys, columns = SHEET_SPECS[tab]
+    checked = {src: "int" if kind == "flag" else kind for src, _, kind in columns if kind not in ("string", "lower")}
+    trimmed = raw.filter(keys_present(tab)).select(*[cells.text(c).alias(c) for c in dict.fromkeys([*keys, *checked])])
+    found = [
+        F.when(F.col(src).isNotNull() & cells.typed(kind, F.col(src)).isNull(), F.struct(F.lit(src).alias("column_name"), F.col(src).alias("cell")))
+        for src, kind in checked.items()
+    ]
+    rejected = trimmed.select(F.concat_ws("|", *keys).alias("line_key"), F.inline(F.array_compact(F.array(*found))))
+    return (
+        rejected.groupBy("line_key", "column_name", "cell")
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .select(F.lit(SHEET_TAB_NAMES[tab]).alias("tab"), "line_key", "column_name", "cell", "lines")
+    )
