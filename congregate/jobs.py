@@ -735,6 +735,14 @@ def person_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.person_history(Warehouse(spark, source_dir).landing.envelope("pco_people"))
 
 
+def record_change_log(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Every changed field of every API record, written as a log."""
+    landing = Warehouse(spark, source_dir).landing
+    landings = [history.landed_fields(landing, name) for name in history.CURRENT_KEYS]
+    changes = history.record_change_log(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), landings))
+    return spark.read.parquet(write_table(changes, target_dir or run_folder(spark, "record_change_log")))
+
+
 FRESHNESS_TABLES = ("pco_people", "pco_person_details", "pco_checkin_records", "es_users", "es_groups")
 
 
