@@ -609,6 +609,16 @@ def contact_directory(spark: SparkSession, source_dir: str) -> DataFrame:
     return directory.contact_directory(wh.person_dimension, wh.latest_contacts, users, wh.current("Email"))
 
 
+def unmatched_people_queue(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Everyone the sources mention who is no known person, written as the work queue for linking them."""
+    wh = Warehouse(spark, source_dir)
+    queue = followup.unmatched_people_queue(
+        wh.persons, identity.unlinked_users(wh.persons, wh.current("Email"), wh.users), wh.current("CheckIn"),
+        wh.roster_chains, wh.village_dimension, wh.campus_dimension,
+    )
+    return spark.read.parquet(write_table(queue, target_dir or run_folder(spark, "unmatched_people_queue")))
+
+
 def campus_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Campuses and the whole network compared per week, month and year."""
     wh = Warehouse(spark, source_dir)

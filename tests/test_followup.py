@@ -107,3 +107,31 @@ def test_every_table_check_gives_one_row(spark):
               check("references", "t", "k", parent="p", parent_key="k")]
     got = {tuple(r) for r in quality.count_failures({"t": table, "p": table.limit(0)}, checks).collect()}
     assert got == {("unique", "t", "k", 1), ("not_null", "t", "k", 1), ("not_null", "t", "n", 1), ("accepted", "t", "k", 0), ("references", "t", "k", 1)}
+
+
+def test_everyone_who_is_no_known_person_is_queued(spark):
+    # Made-up people, accounts and roster lines.
+    persons = spark.createDataFrame([("1", "Ann", "van Lee"), ("2", "Bo", None)], "pco_person_id string, first_name string, last_name string")
+    users = spark.createDataFrame(
+        [("10", "Cy", "Orr", "cy@example.org", "555", " 7 ,8"), ("11", None, "Orr", None, None, None)],
+        "es_user_id string, first_name string, last_name string, username string, phone string, site string",
+    )
+    check_ins = spark.createDataFrame(
+        [("a", "1", "Ann", "Lee"), ("b", None, "Di", "Fox"), ("c", "9", "Ed", None)],
+        "pco_check_in_id string, pco_person_id string, first_name string, last_name string",
+    )
+    chains = spark.createDataFrame(
+        [("m1", "v1", "ANN  van Lee", "full", True), ("m2", "v1", "Ann van Lee", "partial", True), ("m3", "gone", "Ann van Lee", "full", True),
+         ("m4", "v1", "Bo", "full", True), ("m5", "v1", "Flo Ray", "full", False), ("m6", None, None, None, True)],
+        "person_local_id string, village_id string, display_name string, name_completeness string, is_current boolean",
+    )
+    villages = spark.createDataFrame([("v1", "c2"), ("v1", "c10")], "village_id string, pco_campus_id string")
+    campuses = spark.createDataFrame([("c3", "7"), ("c2", "8"), ("c1", None)], "pco_campus_id string, es_location_id string")
+    rows = followup.unmatched_people_queue(persons, users, check_ins, chains, villages, campuses).collect()
+    assert {tuple(r) for r in rows} == {
+        ("es_user", "10", "Cy Orr", "cy@example.org", "555", "c3"), ("es_user", "11", None, None, None, None),
+        ("check_in", "b", "Di Fox", None, None, None), ("check_in", "c", None, None, None, None),
+        ("roster", "m2", "Ann van Lee", None, None, "c10"), ("roster", "m3", "Ann van Lee", None, None, None),
+        ("roster", "m4", "Bo", None, None, "c10"), ("roster", "m6", None, None, None, None),
+    }
+    assert len(rows) == 8
