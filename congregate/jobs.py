@@ -24,7 +24,7 @@ from congregate.plans.staging import SHEET_TAB_NAMES, clean_sheet, keys_present,
 from congregate.plans.warehouse import Warehouse
 from congregate.session import run_folder
 from congregate.sources.landing import ENVELOPE_TABLES, Landing
-from congregate.sources.tables import VersionedTable, publish_views, replace_partitions, write_table
+from congregate.sources.tables import VersionedTable, publish_views, replace_partitions, save_views, write_table
 from congregate.streaming import ingest
 
 # ---------------------------------------------------------------- staging
@@ -777,11 +777,16 @@ def _row_counts(spark: SparkSession, names: list[str], name_column: str, count_c
 
 
 def report_views_publish(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Store the typed villages tab and the village dimension and publish them as views; list these with row counts."""
+    """Store the typed villages tab and the village dimension and publish them as views; list these with row counts.
+
+    A later session publishes them again with ``sources.tables.publish_saved_views`` and the folder ``views`` of the target.
+    """
     wh = Warehouse(spark, source_dir)
     target = target_dir or run_folder(spark, "report_views_publish")
     models = {"villages": "shep_villages", "village_dimension": "village_dimension"}
-    names = publish_views(spark, {name: wh.store(model, f"{target}/{name}") for name, model in models.items()})
+    tables = {name: wh.store(model, f"{target}/{name}") for name, model in models.items()}
+    save_views(spark, tables, f"{target}/views")
+    names = publish_views(spark, tables)
     return _row_counts(spark, names, "view_name", "rows")
 
 
@@ -809,7 +814,9 @@ def core_tables_publish(spark: SparkSession, source_dir: str, target_dir: str |
     """
     target = target_dir or run_folder(spark, "core_tables_publish")
     _build_all(spark, source_dir, Warehouse(spark, source_dir), target)
-    names = publish_views(spark, {t: f"{target}/{folder}/{t}" for folder, tables in PUBLISHED.items() for t in tables})
+    tables = {t: f"{target}/{folder}/{t}" for folder, names in PUBLISHED.items() for t in names}
+    save_views(spark, tables, f"{target}/views")
+    names = publish_views(spark, tables)
     return _row_counts(spark, [n for n in names if n != "village_member_dimension"], "table_name", "row_count")
 
 
@@ -836,7 +843,9 @@ def daily_refresh(spark: SparkSession, source_dir: str, target_dir: str | None =
     _merge_sources(wh, None, f"{target}/current")
     loaded = _report_of({name: wh.store(name, f"{target}/sources/{name}") for name in OTHER_SOURCES}, spark)
     built = _build_all(spark, source_dir, wh, target)
-    publish_views(spark, {t: f"{target}/{folder}/{t}" for folder, tables in PUBLISHED.items() for t in tables})
+    tables = {t: f"{target}/{folder}/{t}" for folder, names in PUBLISHED.items() for t in names}
+    save_views(spark, tables, f"{target}/views")
+    publish_views(spark, tables)
     checks = write_table(quality_suite(spark, source_dir, wh), f"{target}/quality")
     failures = spark.read.parquet(checks).filter("occurrences > 0").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("quality_failures").alias("table_name"), "rows", F.lit(checks).alias("path")

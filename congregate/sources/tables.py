@@ -63,6 +63,17 @@ def publish_views(spark: SparkSession, tables: dict[str, DataFrame | str]) -> li
     return names
 
 
+def save_views(spark: SparkSession, tables: dict[str, str], path: str) -> None:
+    """Keep the names and paths of written tables at ``path``, so that later sessions can publish them again."""
+    spark.createDataFrame(list(tables.items()), "name string, path string").coalesce(1).write.mode("overwrite").json(path)
+
+
+def publish_saved_views(spark: SparkSession, path: str) -> list[str]:
+    """Expose all tables that :func:`save_views` listed at ``path``; returns their names."""
+    saved = spark.read.schema("name string, path string").json(path)
+    return publish_views(spark, {row.name: row.path for row in saved.collect()})
+
+
 PART = "_part"
 #: Rows per part of a new table; a table that outgrows its parts is dealt anew.
 PART_ROWS = 2_000_000
