@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from congregate.operators.joins import join_in_window, join_like
+from congregate.operators.joins import folded_pair_join, join_in_window, join_like, unfold_pairs
 from congregate.plans import marts
 
 NAMES = ["Village A", "Village A2", "A, B", "A_B", "%lage", "V%2", "a\\b", ",", "_,", " B", "é", "A", "Oak, Elm", "%_A%B_%", "x"]
@@ -59,3 +59,14 @@ def test_points_meet_the_windows_that_hold_them(spark, rows_per_salt):
         if k == j and at and a and a <= at and (b is None or at <= b)
     }
     assert sorted(map(tuple, found.select("point", "member").collect())) == sorted(want)
+
+
+def test_folded_pairs_are_those_of_a_plain_join_and_spread_over_tasks(spark):
+    # Made-up ids: many share one key, some are null, and rows of a key differ in another column.
+    left = spark.range(60).selectExpr("if(id = 7, null, id) AS a", "if(id < 50, 'x', 'y') AS k", "id % 3 AS p")
+    right = spark.range(40).selectExpr("if(id = 3, null, id) AS b", "if(id < 30, 'x', 'z') AS k", "id % 2 AS q")
+    pairs = unfold_pairs(folded_pair_join(left, right, ["k"], "a", "b", rows_per_salt=5), "a", "b")
+    columns = ["k", "p", "q", "a", "b"]
+    want = left.join(right, "k").select(columns)
+    assert pairs.select(columns).exceptAll(want).isEmpty() and want.exceptAll(pairs.select(columns)).isEmpty()
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 4
