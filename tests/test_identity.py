@@ -175,3 +175,15 @@ def test_group_membership_like_and_token(spark):
     assert like == {"1": ("Seven", 2), "2": (None, 1), "3": (None, 1)}
     token = {r[0]: r[3] for r in marts.group_summary(groups, campus_dim, users, mode="token").collect()}
     assert token == {"1": 1, "2": 1, "3": 0}
+
+
+def test_ambiguous_links_come_with_names_and_counts_in_order(inputs):
+    found = identity.ambiguous_links(*inputs)
+    assert [tuple(r) for r in found.collect()] == [
+        ("4", "16", "di", "wu", 2, 2),
+        ("5", "15", "di", "wu", 2, 2),
+        ("5", "16", "di", "wu", 2, 2),
+    ]
+    # Nothing is joined to the pairs once they are formed.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[: plan.index("Generate inline")]
