@@ -171,9 +171,11 @@ def failing_values(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Dat
 
     Every table is read once: its rows are laid out as the values that each check counts, and one aggregation
     over all tables counts them.  Parent keys take part with no rows of their own, so a value fails a reference
-    check if none of them came with it.  A check on a table that is not in ``tables`` is an error.
+    check if none of them came with it.  A check on a table that is not in ``tables`` is an error.  Rows that no
+    check counts are filtered out first, so stored tables are searched for nulls by their statistics.
     """
     marks: dict[str, list[Column]] = {}
+    wanted: dict[str, Column] = {}
 
     def mark(table: str, column: str, place: int, counted: Column, known: bool = False) -> None:
         entry = F.struct(
@@ -183,6 +185,7 @@ def failing_values(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Dat
             F.lit(known).alias("known"),
         )
         marks.setdefault(table, []).append(F.when(counted, entry))
+        wanted[table] = wanted[table] | counted if table in wanted else counted
 
     for place, check in enumerate(checks):
         value = F.col(check.column)
@@ -195,7 +198,7 @@ def failing_values(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Dat
         mark(check.table, check.column, place, counted)
         if check.kind == "references":
             mark(check.parent, check.parent_key, place, F.col(check.parent_key).isNotNull(), known=True)
-    laid_out = [tables[t].select(F.inline(F.array_compact(F.array(*entries)))) for t, entries in marks.items()]
+    laid_out = [tables[t].filter(wanted[t]).select(F.inline(F.array_compact(F.array(*entries)))) for t, entries in marks.items()]
     counts = reduce(DataFrame.unionByName, laid_out).groupBy("place", "value").agg(F.sum("rows").alias("occurrences"), F.max("known").alias("known"))
     allowed = F.col("place").isin([i for i, c in enumerate(checks) if c.kind == "unique"]).cast("int")
     return counts.filter(~F.col("known") & (F.col("occurrences") > allowed)).select("place", "value", "occurrences")

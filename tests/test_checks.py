@@ -73,3 +73,10 @@ def test_all_checks_read_every_table_once(spark):
     )
     counted = [r.failures for r in quality.count_failures(tables, checks).orderBy("table_name", "check_kind", "column_name").collect()]
     assert counted == [1, 0, 1, 2, 1, 1, 1, 1]
+
+
+def test_stored_tables_are_searched_for_nulls_by_their_statistics(spark, tmp_path):
+    spark.createDataFrame([("1",), (None,)], "id string").write.parquet(str(tmp_path / "t"))
+    failed = quality.failing_values({"t": spark.read.parquet(str(tmp_path / "t"))}, [quality.Check("not_null", "t", "id")])
+    assert [tuple(r) for r in failed.collect()] == [(0, None, 1)]
+    assert "PushedFilters: [IsNull(id)]" in failed._jdf.queryExecution().toString()
