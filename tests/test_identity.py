@@ -187,3 +187,17 @@ def test_ambiguous_links_come_with_names_and_counts_in_order(inputs):
     # Nothing is joined to the pairs once they are formed.
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan[: plan.index("Generate inline")]
+
+
+def test_links_by_a_shared_email_are_formed_once_and_spread_over_tasks(spark, inputs):
+    # Made-up people and users who all give the same address, some of them under two spellings.
+    persons = spark.range(60).selectExpr("string(id) AS pco_person_id", "concat('P', id) AS first_name", "'A' AS last_name", "'c1' AS pco_campus_id")
+    emails = spark.range(90).selectExpr(
+        "string(id % 60) AS pco_person_id", "if(id < 60, 'all@example.org', ' ALL@example.org ') AS email_address", "true AS is_primary", "false AS is_blocked"
+    )
+    users = spark.range(40).selectExpr(
+        "string(id) AS es_user_id", "concat('U', id) AS first_name", "'B' AS last_name", "if(id < 9, 'All@Example.org', 'all@example.org') AS username", "'70' AS site"
+    )
+    links = identity.person_links(persons, emails, users, inputs[3], rows_per_salt=5)
+    assert links.count() == links.select("pco_person_id", "es_user_id").distinct().count() == 60 * 40
+    assert links.select(F.spark_partition_id()).distinct().count() > 4
