@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from congregate import jobs
 from congregate.plans import identity
+from congregate.sources.landing import ENVELOPE_SCHEMA, FLAT_SCHEMAS
+from congregate.sources.tables import publish_saved_views, save_views
 
 
 @pytest.fixture(scope="module")
@@ -201,3 +204,26 @@ def test_links_by_a_shared_email_are_formed_once_and_spread_over_tasks(spark, in
     links = identity.person_links(persons, emails, users, inputs[3], rows_per_salt=5)
     assert links.count() == links.select("pco_person_id", "es_user_id").distinct().count() == 60 * 40
     assert links.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_stored_links_of_a_common_name_grow_with_the_people_not_the_pairs(spark, tmp_path):
+    # Made-up landings: 300 people and 200 users of one name.
+    def landed(name, schema, rows):
+        spark.createDataFrame([], schema).unionByName(rows, allowMissingColumns=True).write.parquet(str(tmp_path / "in" / f"{name}.parquet"))
+
+    stamp = "timestamp'2025-01-01' AS _extracted_at"
+    person = ["'Person' AS type", "string(id) AS id", """'{"first_name": "Ann", "last_name": "Lee"}' AS attributes""", "'{}' AS relationships"]
+    landed("pco_people", ENVELOPE_SCHEMA, spark.range(300).selectExpr(*person, stamp))
+    landed("es_users", FLAT_SCHEMAS["es_users"], spark.range(200).selectExpr("id AS ID", "'ann' AS FirstName", "'LEE' AS LastName", stamp))
+    landed("es_locations", FLAT_SCHEMAS["es_locations"], spark.range(1).selectExpr("id AS ID", "'Alder' AS Name", stamp))
+    for name in ("pco_reference", "pco_person_details"):
+        landed(name, ENVELOPE_SCHEMA, spark.range(0).selectExpr("string(id) AS id"))
+
+    report = {r.table_name: r for r in jobs.identity_build(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()}
+    assert report["person_links"].rows == 300 * 200
+    assert spark.read.parquet(report["person_links"].path).count() < 300
+    save_views(spark, {"ann_links": report["person_links"].path}, str(tmp_path / "views"))
+    publish_saved_views(spark, str(tmp_path / "views"))
+    links = spark.table("ann_links")
+    assert links.columns == ["pco_person_id", "es_user_id", "match_method", "match_confidence", "campus_match", "pco_count", "es_count"]
+    assert links.count() == links.select("pco_person_id", "es_user_id").distinct().count() == 300 * 200

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from congregate.operators.joins import folded_pair_join, join_in_window, join_like, unfold_pairs
+from congregate.operators.joins import folded_pair_join, join_in_window, join_like, pair_count, unfold_pairs
 from congregate.plans import marts
 
 NAMES = ["Village A", "Village A2", "A, B", "A_B", "%lage", "V%2", "a\\b", ",", "_,", " B", "é", "A", "Oak, Elm", "%_A%B_%", "x"]
