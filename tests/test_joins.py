@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from congregate.operators.joins import folded_pair_join, join_in_window, join_like, pair_count, unfold_pairs
+from congregate.operators.joins import folded_pair_join, join_in_window, join_like, pair_count, pairs_without_id, unfold_pairs
 from congregate.plans import marts
 
 NAMES = ["Village A", "Village A2", "A, B", "A_B", "%lage", "V%2", "a\\b", ",", "_,", " B", "é", "A", "Oak, Elm", "%_A%B_%", "x"]
@@ -70,3 +70,16 @@ def test_folded_pairs_are_those_of_a_plain_join_and_spread_over_tasks(spark):
     want = left.join(right, "k").select(columns)
     assert pairs.select(columns).exceptAll(want).isEmpty() and want.exceptAll(pairs.select(columns)).isEmpty()
     assert pairs.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_folded_pairs_are_counted_and_searched_for_null_ids_without_forming_them(spark):
+    # Made-up ids, one of them null on either side.
+    left = spark.range(30).selectExpr("if(id = 7, null, id) AS a", "if(id < 20, 'x', 'y') AS k")
+    right = spark.range(20).selectExpr("if(id = 3, null, id) AS b", "if(id < 15, 'x', 'z') AS k")
+    folded = folded_pair_join(left, right, ["k"], "a", "b", rows_per_salt=5)
+    assert folded.agg(pair_count(folded)).first()[0] == 20 * 15
+    assert folded.filter("false").agg(pair_count(folded)).first()[0] == 0
+    assert left.agg(pair_count(left)).first()[0] == 30
+    want = left.join(right, "k").filter("a IS NULL OR b IS NULL").select("a", "b", "k")
+    found = pairs_without_id(folded, "a", "b").select("a", "b", "k")
+    assert found.count() == 20 + 15 - 1 and found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
