@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from congregate.functions import cells
 
@@ -59,3 +60,13 @@ def test_text_trims_unicode_whitespace_and_blanks_to_null(spark):
     df = spark.createDataFrame([("  Avel \t",), ("   ",), ("x",)], "v string")
     assert [r[0] for r in df.select(cells.text("v")).collect()] == ["Avel", None, "x"]
     assert [r[0] for r in df.select(cells.lower_text("v")).collect()] == ["avel", None, "x"]
+
+
+def test_cells_are_trimmed_of_every_unicode_blank_without_a_pattern(spark):
+    codes = spark.range(1, 0x10000).filter("id < 55296 OR id > 57343")  # without surrogates
+    char = F.decode(F.unhex(F.lpad(F.hex("id"), 4, "0")), "UTF-16BE")
+    padded = codes.select(F.concat(char, F.lit(" a"), char, F.lit("b "), char, char).alias("cell"))
+    by_pattern = F.regexp_replace("cell", r"(?U)^\s+|\s+$", "")
+    assert padded.filter(cells.trim_all("cell") != by_pattern).count() == 0
+    assert padded.filter(F.length(cells.trim_all("cell")) < 7).count() == len(cells.WHITESPACE) == 25
+    assert "regexp" not in str(cells.trim_all("cell"))
